@@ -9,6 +9,7 @@ from actuaria.operators import fraud as FR
 from actuaria.operators import marts as M
 from actuaria.operators.geography import attach_region
 from actuaria.plans.book import Book
+from actuaria.plans.reference_sql import current_cte
 
 
 def scores(book: Book) -> DataFrame:
@@ -70,3 +71,47 @@ def customer_geography(spark: SparkSession, base: str) -> DataFrame:
         "customer_id", "state_code", "state_name", "region")
 
 
+# DuckDB restatement of the value / churn matrix (tests compare it with the Spark job).
+VALUE_CHURN_MATRIX_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, {current_cte("policies", "policy_id")},
+{current_cte("claims", "claim_id")},
+pr AS (
+  SELECT customer_id,
+         coalesce(sum(annual_premium) FILTER (WHERE policy_status = 'Active'), 0) AS annual_premium,
+         sum(annual_premium) AS lifetime_premium,
+         count(*) FILTER (WHERE policy_status = 'Lapsed') AS lapsed,
+         count(*) FILTER (WHERE policy_status = 'Cancelled') AS cancelled,
+         count(*) FILTER (WHERE lower(regexp_replace(policy_type, '\\s+', '', 'g')) = 'auto') AS n_auto,
+         count(*) FILTER (WHERE lower(regexp_replace(policy_type, '\\s+', '', 'g')) = 'home') AS n_home,
+         count(*) FILTER (WHERE lower(regexp_replace(policy_type, '\\s+', '', 'g')) = 'life') AS n_life,
+         count(*) FILTER (WHERE lower(regexp_replace(policy_type, '\\s+', '', 'g')) = 'health') AS n_health
+  FROM cur_policies WHERE customer_id IS NOT NULL GROUP BY customer_id),
+cr AS (
+  SELECT customer_id, count(*) AS n_claims, sum(paid_amount) AS paid, max(loss_date) AS last_loss
+  FROM cur_claims WHERE customer_id IS NOT NULL GROUP BY customer_id),
+base AS (
+  SELECT c.customer_id, c.customer_status, c.customer_segment,
+         coalesce(pr.annual_premium, 0) AS annual_premium, coalesce(pr.lifetime_premium, 0) AS lifetime_premium,
+         coalesce(cr.paid, 0) AS paid, coalesce(pr.lapsed, 0) AS lapsed, coalesce(pr.cancelled, 0) AS cancelled,
+         coalesce(pr.n_auto, 0) AS n_auto, coalesce(pr.n_home, 0) AS n_home, coalesce(pr.n_life, 0) AS n_life,
+         coalesce(pr.n_health, 0) AS n_health, coalesce(cr.n_claims, 0) AS n_claims, cr.last_loss
+  FROM cur_policyholders c LEFT JOIN pr USING (customer_id) LEFT JOIN cr USING (customer_id)),
+scored AS (
+  SELECT *, lifetime_premium - paid AS clv,
+         round((CASE WHEN lapsed > 0 THEN 0.30 ELSE 0 END + CASE WHEN cancelled > 0 THEN 0.25 ELSE 0 END
+                + CASE WHEN n_claims > 3 THEN 0.15 ELSE 0 END
+                + CASE WHEN customer_status = 'Inactive' THEN 0.20 ELSE 0 END
+                + CASE WHEN date_diff('day', last_loss::DATE, DATE '2025-01-01') < 90 THEN 0.10 ELSE 0 END)::DOUBLE,
+               4) AS churn_score,
+         ((CASE WHEN n_auto = 0 THEN 20 ELSE 0 END + CASE WHEN n_home = 0 THEN 20 ELSE 0 END
+           + CASE WHEN n_life = 0 THEN 15 ELSE 0 END + CASE WHEN n_health = 0 THEN 15 ELSE 0 END)
+          * CASE WHEN customer_segment IN ('Platinum', 'Gold') THEN 1.5 ELSE 1.0 END)::DOUBLE AS cross_sell_score
+  FROM base)
+SELECT CASE WHEN clv > 50000 THEN 'High Value' WHEN clv > 20000 THEN 'Medium Value' ELSE 'Low Value' END
+           AS value_tier,
+       CASE WHEN churn_score > 0.60 THEN 'High' WHEN churn_score > 0.30 THEN 'Medium' ELSE 'Low' END
+           AS churn_category,
+       count(*) AS customer_count, avg(annual_premium::DOUBLE) AS avg_annual_premium, avg(clv::DOUBLE) AS avg_clv,
+       avg(cross_sell_score) AS avg_cross_sell_score
+FROM scored GROUP BY ALL
+"""

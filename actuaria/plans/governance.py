@@ -117,3 +117,11 @@ def phi_violations(spark: SparkSession, base: str) -> DataFrame:
     return AU.phi_violations(book.raw("access_log"), book.as_of)
 
 
+# DuckDB restatement of the monthly audit summary (tests compare it with the Spark job).
+AUDIT_SUMMARY_SQL = """
+SELECT date_trunc('month', access_timestamp)::DATE AS month, count(*) AS operations,
+       count(DISTINCT user_id) AS users, count(*) FILTER (WHERE data_type IN ('PII', 'PHI')) AS pii_accesses,
+       count(*) FILTER (WHERE operation_status IS DISTINCT FROM 'SUCCESS') AS failures,
+       avg(execution_time_ms::DOUBLE) AS avg_execution_ms
+FROM access_log GROUP BY 1
+"""

@@ -45,3 +45,21 @@ def metric_summary(spark: SparkSession, base: str) -> DataFrame:
     """Summary of runtime metrics: job durations and cluster sizes, data-access latency and volume."""
     book = Book(spark, base)
     return OP.metric_summary(OP.runtime_metrics(book.raw("job_runs"), book.raw("access_log")))
+
+
+# DuckDB restatement of the job statistics (tests compare it with the Spark job).
+JOB_RUN_STATS_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN life_cycle_state IN ('PENDING', 'RUNNING', 'TERMINATING') THEN 'RUNNING'
+                 WHEN result_state = 'SUCCESS' THEN 'SUCCESS'
+                 WHEN result_state IN ('FAILED', 'TIMEDOUT', 'CANCELED') OR life_cycle_state = 'INTERNAL_ERROR'
+                     THEN 'FAILED'
+                 ELSE 'UNKNOWN' END AS status
+  FROM job_runs)
+SELECT job_name, count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCESS') AS successes,
+       count(*) FILTER (WHERE status = 'FAILED') AS failures,
+       100.0 * count(*) FILTER (WHERE status = 'SUCCESS') / count(*) AS success_rate,
+       avg(duration_seconds / 60) AS avg_minutes, min(duration_seconds / 60) AS min_minutes,
+       max(duration_seconds / 60) AS max_minutes
+FROM s GROUP BY job_name
+"""

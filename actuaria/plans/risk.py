@@ -12,6 +12,7 @@ from actuaria.operators import models as ML
 from actuaria.operators import pricing as PR
 from actuaria.operators import underwriting as UW
 from actuaria.plans.book import Book
+from actuaria.plans.reference_sql import current_cte
 from actuaria.plans.telematics import driver_scores_frame
 
 
@@ -212,3 +213,19 @@ def fraud_fallback_score(spark: SparkSession, base: str) -> DataFrame:
 def evaluate_fraud_rules(spark: SparkSession, base: str) -> DataFrame:
     scored = ML.fraud_fallback_score(fraud_feature_frame(Book(spark, base)))
     return ML.evaluate_classifier(scored, "fallback_score", "label", 50.0)
+
+
+# DuckDB restatement of the claim lifecycle fields (tests compare it with the Spark job).
+CLAIM_LIFECYCLE_SQL = f"""
+WITH {current_cte("claims", "claim_id")}
+SELECT claim_id, date_diff('day', report_date::DATE, DATE '2025-01-01') AS claim_age_days,
+       date_diff('day', loss_date::DATE, report_date::DATE) AS days_to_report,
+       coalesce(claim_status = 'Closed', false) AS is_closed,
+       coalesce(claim_status IN ('Reported', 'Under Investigation'), false) AS is_pending,
+       CASE WHEN claimed_amount >= 50000 THEN 'Large' WHEN claimed_amount >= 10000 THEN 'Medium' ELSE 'Small' END
+           AS amount_band,
+       CASE WHEN fraud_score / 100 >= 0.7 THEN 'High' WHEN fraud_score / 100 >= 0.4 THEN 'Medium' ELSE 'Low' END
+           AS fraud_band,
+       CASE WHEN claimed_amount > 0 THEN (paid_amount / claimed_amount)::DOUBLE END AS settlement_ratio
+FROM cur_claims
+"""

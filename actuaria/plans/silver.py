@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from actuaria.functions.dates import DEFAULT_AS_OF, as_of_date, as_of_ts
 from actuaria.operators import expectations as X
 from actuaria.operators import silver as S
+from actuaria.functions.text import EMAIL_PATTERN
 from actuaria.plans.book import Book
+from actuaria.plans.reference_sql import current_cte
 from actuaria.sources.changefeed import distinct_changes, snapshot_at
 
 CUSTOMER_HISTORY_COLUMNS = ["customer_id", "record_version", "effective_start", "effective_end", "is_current",
@@ -137,3 +139,46 @@ def enrich_customers(spark: SparkSession, base: str) -> DataFrame:
         "is_active", "credit_tier", "income_band")
 
 
+# DuckDB restatements of the side metrics (tests compare them with the Spark jobs).
+POLICY_METRICS_SQL = f"""
+WITH {current_cte("policies", "policy_id")}
+SELECT policy_type, policy_status, count(*) AS policy_count, sum(annual_premium) AS total_premium,
+       avg(annual_premium::DOUBLE) AS avg_premium, sum(coverage_amount) AS total_coverage,
+       count(DISTINCT customer_id) AS distinct_customers
+FROM cur_policies GROUP BY ALL
+"""
+
+CLAIM_METRICS_SQL = f"""
+WITH {current_cte("claims", "claim_id")}
+SELECT claim_type, claim_status, count(*) AS claim_count, sum(claimed_amount) AS total_claimed,
+       sum(paid_amount) AS total_paid, avg(fraud_score::DOUBLE) AS avg_fraud_score,
+       count(*) FILTER (WHERE fraud_score > 70 OR date_diff('day', loss_date::DATE, report_date::DATE) > 30
+                        OR claimed_amount > 100000) AS suspicious_count,
+       avg(CASE WHEN claim_status = 'Closed' THEN date_diff('day', report_date::DATE, closed_date::DATE) END)
+           AS avg_days_to_close
+FROM cur_claims GROUP BY ALL
+"""
+
+PAYMENT_METRICS_SQL = f"""
+WITH {current_cte("payments", "payment_id")},
+fees AS (
+  SELECT *, CASE lower(trim(payment_method))
+              WHEN 'credit card' THEN round(payment_amount * 0.029 + 0.30, 2)
+              WHEN 'debit card' THEN round(payment_amount * 0.019 + 0.20, 2)
+              WHEN 'bank transfer' THEN 0.25 ELSE 0 END AS fee,
+            CASE WHEN days_overdue > 30 THEN 50 WHEN days_overdue > 15 THEN 25 WHEN days_overdue > 0 THEN 10
+                 ELSE 0 END AS late_fee
+  FROM cur_payments)
+SELECT payment_method, payment_status, count(*) AS payment_count, sum(payment_amount) AS gross,
+       sum(fee) AS total_fees, sum(payment_amount) - sum(fee) AS net, avg(payment_amount::DOUBLE) AS avg_amount,
+       count(*) FILTER (WHERE days_overdue > 0) AS late_count, sum(late_fee) AS total_late_fees
+FROM fees GROUP BY ALL
+"""
+
+CUSTOMER_QUALITY_METRICS_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}
+SELECT count(*) AS total_rows, count(email) AS with_email, count(DISTINCT customer_id) AS distinct_ids,
+       avg(credit_score::DOUBLE) AS avg_credit_score, avg(annual_income::DOUBLE) AS avg_annual_income,
+       count(*) FILTER (WHERE regexp_full_match(trim(email), '{EMAIL_PATTERN}')) AS valid_email_rows
+FROM cur_policyholders
+"""
