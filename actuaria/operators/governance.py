@@ -123,20 +123,27 @@ def filter_rows_by_role(customers: DataFrame, principals: DataFrame, user_id: st
 
 
 def discover_pii(name: str, df: DataFrame) -> DataFrame:
-    """Classify every string column of one table in a single aggregate pass."""
+    """Classify every string column of one table.
+
+    Rows are stacked to (column, trimmed value) pairs inside the scan stage;
+    one grouped aggregate counts values and pattern matches per column, and
+    distinct values are counted per (column, value) after map-side
+    de-duplication.  Expressions stay small, so code generation holds.
+    """
     cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    aggs = []
-    for c in cols:
-        v = F.trim(F.col(f"`{c}`"))
-        aggs.append(F.struct(
-            F.count(F.lit(1)).alias("row_count"), F.count_distinct(v).alias("distinct_count"),
-            F.count_if(v.isNull()).alias("null_count"), F.count(v).alias("non_null"),
-            F.count_if(v.rlike(SSN_PATTERN)).alias("ssn"), F.count_if(v.rlike(LOOSE_EMAIL_PATTERN)).alias("email"),
-            F.count_if(v.rlike(PHONE_PATTERN)).alias("phone"), F.count_if(v.rlike(CARD_PATTERN)).alias("card"))
-            .alias(c))
-    agg = df.agg(*aggs)
-    long = agg.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("s"))
-                                          for c in cols])).alias("x")).select("x.column_name", "x.s.*")
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                  F.trim(F.col(f"`{c}`")).alias("v")) for c in cols])).alias("x")) \
+        .select("x.column_name", "x.v")
+    v = F.col("v")
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if(v.isNull()).alias("null_count"),
+        F.count(v).alias("non_null"),
+        F.count_if(v.rlike(SSN_PATTERN)).alias("ssn"), F.count_if(v.rlike(LOOSE_EMAIL_PATTERN)).alias("email"),
+        F.count_if(v.rlike(PHONE_PATTERN)).alias("phone"), F.count_if(v.rlike(CARD_PATTERN)).alias("card"))
+    distinct = (long.filter(v.isNotNull()).select("column_name", "v").distinct()
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    joined = stats.join(distinct, "column_name", "left") \
+        .withColumn("distinct_count", F.coalesce("distinct_count", F.lit(0)).cast("bigint"))
     half = F.col("non_null") / 2
     lname = F.lower(F.col("column_name"))
     kinds = [(F.col("ssn") > half, "SSN", 95), (F.col("email") > half, "EMAIL", 90),
@@ -144,10 +151,10 @@ def discover_pii(name: str, df: DataFrame) -> DataFrame:
              (lname.contains("birth") | lname.contains("dob"), "DATE_OF_BIRTH", 85),
              (lname.contains("address") | lname.contains("street"), "ADDRESS", 80),
              (lname.contains("name"), "NAME", 75)]
-    return long.select(F.lit(name).alias("table_name"), "column_name",
-                       R.first_match([(c, k) for c, k, _ in kinds], "NONE").alias("pii_type"),
-                       R.first_match([(c, s) for c, _, s in kinds], 0).cast("int").alias("confidence"),
-                       "row_count", "distinct_count", "null_count")
+    return joined.select(F.lit(name).alias("table_name"), "column_name",
+                         R.first_match([(c, k) for c, k, _ in kinds], "NONE").alias("pii_type"),
+                         R.first_match([(c, s) for c, _, s in kinds], 0).cast("int").alias("confidence"),
+                         "row_count", "distinct_count", "null_count")
 
 
 def pii_inventory_by_table(discovered: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ def _claims_per_policy(claims: DataFrame) -> DataFrame:
 def policy_performance(policies: DataFrame, claims: DataFrame, states: DataFrame) -> DataFrame:
     ptype = F.concat(F.upper(F.substring(F.trim(F.col("policy_type")), 1, 1)),
                      F.lower(F.expr("substring(trim(policy_type), 2)")))
-    df = (attach_region(policies, states).drop("state_name")
-          .withColumn("region", F.when(F.col("region").isNull(), "Other").otherwise(F.col("region")))
+    # region from the lookup only; codes missing from it report as 'Other'
+    df = (attach_region(policies, states)
+          .withColumn("region", F.when(F.col("state_name").isNull(), "Other").otherwise(F.col("region")))
+          .drop("state_name")
           .join(_claims_per_policy(claims), "policy_id", "left"))
     return (df.groupBy(F.date_trunc("month", "effective_date").cast("date").alias("month"), ptype.alias("policy_type"),
                        "region")
