@@ -8,7 +8,7 @@ replayed, so repeats of one (key, change type, version) count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHANGE_COLS = ("_change_type", "_commit_version", "_commit_timestamp")
@@ -23,16 +23,20 @@ def distinct_changes(feed: DataFrame, key: str) -> DataFrame:
 def latest_changes(feed: DataFrame, key: str, before: Column | None = None) -> DataFrame:
     """The highest-version non-pre-image change of each key (delete rows included).
 
-    Implemented as one grouped ``max_by`` over a struct, which Spark partially
-    aggregates before the shuffle; no per-key sort of all history is needed.
+    Expressed as ``row_number() = 1`` per key: Catalyst prunes unused columns
+    through the window down to the Parquet scan, and Spark applies the
+    per-key limit within each partition before the shuffle.  Replayed copies
+    of a change are interchangeable; ties are broken by ingestion time where
+    the feed has one, so the choice is deterministic.
     """
     rows = feed.filter(F.col("_change_type") != "update_preimage")
     if before is not None:
         rows = rows.filter(before)
-    others = [c for c in feed.columns if c != key]
-    return (rows.groupBy(key)
-            .agg(F.max_by(F.struct(*others), F.col("_commit_version")).alias("_latest"))
-            .select(key, "_latest.*"))
+    order = [F.col("_commit_version").desc()]
+    if "ingestion_timestamp" in feed.columns:
+        order.append(F.col("ingestion_timestamp").asc())
+    w = Window.partitionBy(key).orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def current_state(feed: DataFrame, key: str) -> DataFrame:
