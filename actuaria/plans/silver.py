@@ -182,3 +182,110 @@ SELECT count(*) AS total_rows, count(email) AS with_email, count(DISTINCT custom
        count(*) FILTER (WHERE regexp_full_match(trim(email), '{EMAIL_PATTERN}')) AS valid_email_rows
 FROM cur_policyholders
 """
+
+POLICIES_BRONZE_TO_SILVER_SQL = f"""
+WITH {current_cte("policies", "policy_id")},
+kept AS (SELECT * FROM cur_policies WHERE policy_id IS NOT NULL AND policy_number IS NOT NULL
+         AND customer_id IS NOT NULL AND policy_type IS NOT NULL AND state_code IS NOT NULL),
+d AS (SELECT *, date_diff('day', effective_date, DATE '2025-01-01') AS days_in_force FROM kept)
+SELECT policy_id, customer_id, policy_type, policy_status, annual_premium, days_in_force,
+       CASE WHEN annual_premium IS NULL THEN NULL
+            WHEN policy_status = 'Active'
+                THEN round(annual_premium * least(greatest(days_in_force, 0), 365)::DECIMAL(10,0) / 365, 2)
+            ELSE 0 END::DECIMAL(38,2) AS earned_premium,
+       (annual_premium - CASE WHEN annual_premium IS NULL THEN NULL
+            WHEN policy_status = 'Active'
+                THEN round(annual_premium * least(greatest(days_in_force, 0), 365)::DECIMAL(10,0) / 365, 2)
+            ELSE 0 END)::DECIMAL(38,2) AS unearned_premium,
+       CASE policy_status WHEN 'Active' THEN 1 WHEN 'Lapsed' THEN 2 WHEN 'Cancelled' THEN 3 WHEN 'Pending' THEN 4
+            ELSE 0 END AS status_code,
+       CASE WHEN cancellation_reason IS NULL THEN NULL
+            WHEN lower(cancellation_reason) LIKE '%non-payment%' THEN 'Non-Payment'
+            WHEN lower(cancellation_reason) LIKE '%sold%' THEN 'Vehicle Sold'
+            WHEN lower(cancellation_reason) LIKE '%better rate%' THEN 'Competitive Rate' ELSE 'Other' END
+           AS cancellation_category,
+       CASE WHEN annual_premium >= 5000 THEN 'High' WHEN annual_premium >= 2000 THEN 'Medium' ELSE 'Low' END
+           AS premium_tier
+FROM d
+"""
+
+CLAIMS_BRONZE_TO_SILVER_SQL = f"""
+WITH {current_cte("claims", "claim_id")},
+kept AS (SELECT *, upper(regexp_replace(loss_type, '\\s+', '', 'g')) AS lt,
+                date_diff('day', loss_date::DATE, report_date::DATE) AS d2r
+         FROM cur_claims WHERE claim_id IS NOT NULL AND claim_number IS NOT NULL AND policy_id IS NOT NULL
+         AND claim_type IS NOT NULL)
+SELECT claim_id, policy_id, claim_status, d2r AS days_to_report,
+       date_diff('day', report_date::DATE, coalesce(closed_date::DATE, DATE '2025-01-01')) AS days_to_close,
+       (claimed_amount - coalesce(paid_amount, 0))::DECIMAL(38,2) AS outstanding,
+       CASE WHEN claimed_amount > 50000 THEN 'Critical' WHEN claimed_amount > 25000 THEN 'High'
+            WHEN claimed_amount > 10000 THEN 'Medium' ELSE 'Low' END AS severity,
+       CASE WHEN lt LIKE '%TOTALLOSS%' THEN 'Total Loss' WHEN lt LIKE '%THEFT%' THEN 'Theft'
+            WHEN lt LIKE '%COLLISION%' THEN 'Collision' WHEN lt LIKE '%FIRE%' THEN 'Fire'
+            WHEN lt LIKE '%WEATHER%' THEN 'Weather' ELSE 'Other' END AS loss_category,
+       CASE WHEN claimed_amount > 0 THEN (paid_amount / claimed_amount)::DOUBLE ELSE 0 END AS payment_ratio,
+       coalesce(fraud_score > 70, false) OR coalesce(d2r > 30, false) OR coalesce(claimed_amount > 100000, false)
+           AS is_suspicious
+FROM kept
+"""
+
+AGENTS_BRONZE_TO_SILVER_SQL = f"""
+WITH {current_cte("agents", "agent_id")},
+kept AS (SELECT * FROM cur_agents WHERE agent_id IS NOT NULL AND (first_name IS NOT NULL OR last_name IS NOT NULL))
+SELECT agent_id, concat_ws(' ', trim(first_name), trim(last_name)) AS agent_name, agent_status,
+       floor(((year(DATE '2025-01-01') - year(hire_date)) * 12 + month(DATE '2025-01-01') - month(hire_date)
+              - CASE WHEN day(DATE '2025-01-01') < day(hire_date) THEN 1 ELSE 0 END) / 12)::INT AS experience_years,
+       CASE WHEN performance_rating >= 4.5 THEN 'Excellent' WHEN performance_rating >= 3.5 THEN 'Good'
+            WHEN performance_rating >= 2.5 THEN 'Average' ELSE 'Needs Improvement' END AS rating_band,
+       CASE WHEN commission_rate >= 0.15 THEN 'High' WHEN commission_rate >= 0.10 THEN 'Standard' ELSE 'Low' END
+           AS commission_band,
+       CASE WHEN licensed_states IS NULL THEN 0
+            ELSE len(list_filter(list_transform(string_split(licensed_states, ','), lambda x: trim(x)), lambda x: x <> ''))
+       END::INT AS license_count,
+       split_part(territory_code, '-', 1) AS territory_prefix,
+       CASE WHEN upper(territory_type) LIKE '%SUBURBAN%' THEN 'Suburban' WHEN upper(territory_type) LIKE '%URBAN%'
+            THEN 'Urban' WHEN upper(territory_type) LIKE '%RURAL%' THEN 'Rural' ELSE 'Mixed' END AS territory_class
+FROM kept
+"""
+
+PAYMENTS_BRONZE_TO_SILVER_SQL = f"""
+WITH {current_cte("payments", "payment_id")},
+kept AS (SELECT *, CASE lower(trim(payment_method))
+                     WHEN 'credit card' THEN round(payment_amount * 0.029 + 0.30, 2)
+                     WHEN 'debit card' THEN round(payment_amount * 0.019 + 0.20, 2)
+                     WHEN 'bank transfer' THEN 0.25 ELSE 0 END::DECIMAL(15,2) AS fee
+         FROM cur_payments WHERE payment_id IS NOT NULL AND policy_id IS NOT NULL AND customer_id IS NOT NULL)
+SELECT payment_id, policy_id, payment_amount, fee, (payment_amount - fee)::DECIMAL(15,2) AS net_amount,
+       coalesce(days_overdue > 0, false) AS is_late,
+       (CASE WHEN days_overdue > 30 THEN 50 WHEN days_overdue > 15 THEN 25 WHEN days_overdue > 0 THEN 10
+             ELSE 0 END)::DECIMAL(15,2) AS late_fee,
+       CASE WHEN payment_amount >= 1000 THEN 'Large' WHEN payment_amount >= 500 THEN 'Medium' ELSE 'Small' END
+           AS size_band,
+       CASE payment_status WHEN 'Completed' THEN 1 WHEN 'Pending' THEN 2 WHEN 'Failed' THEN 3 WHEN 'Refunded' THEN 4
+            ELSE 0 END AS status_code,
+       CASE WHEN lower(payment_reason) LIKE '%premium%' THEN 'Premium' WHEN lower(payment_reason) LIKE '%claim%'
+            THEN 'Claim' WHEN lower(payment_reason) LIKE '%refund%' THEN 'Refund'
+            WHEN lower(payment_reason) LIKE '%fee%' THEN 'Fee' ELSE 'Other' END AS payment_type
+FROM kept
+"""
+
+ENRICH_CUSTOMERS_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")},
+m AS (SELECT *,
+        (2025 - year(date_of_birth)) * 12 + 1 - month(date_of_birth)
+            - CASE WHEN 1 < day(date_of_birth) THEN 1 ELSE 0 END AS age_months,
+        (2025 - year(customer_since_date)) * 12 + 1 - month(customer_since_date)
+            - CASE WHEN 1 < day(customer_since_date) THEN 1 ELSE 0 END AS tenure_m,
+        regexp_replace(ssn, '[^0-9]', '', 'g') AS ssn_d, regexp_replace(phone, '[^0-9]', '', 'g') AS phone_d
+      FROM cur_policyholders)
+SELECT customer_id, concat_ws(' ', first_name, last_name) AS full_name, floor(age_months / 12)::INT AS age,
+       tenure_m::INT AS tenure_months, right(ssn_d, 4) AS ssn_last4, right(phone_d, 4) AS phone_last4,
+       CASE WHEN contains(email, '@') THEN lower(split_part(email, '@', -1)) END AS email_domain,
+       coalesce(customer_status = 'Active', false) AS is_active,
+       CASE WHEN credit_score >= 750 THEN 'Excellent' WHEN credit_score >= 700 THEN 'Good'
+            WHEN credit_score >= 650 THEN 'Fair' ELSE 'Poor' END AS credit_tier,
+       CASE WHEN annual_income >= 100000 THEN '$100K+' WHEN annual_income >= 75000 THEN '$75K-$100K'
+            WHEN annual_income >= 50000 THEN '$50K-$75K' WHEN annual_income >= 30000 THEN '$30K-$50K'
+            ELSE 'Under $30K' END AS income_band
+FROM m
+"""
