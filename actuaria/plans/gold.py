@@ -115,3 +115,46 @@ SELECT CASE WHEN clv > 50000 THEN 'High Value' WHEN clv > 20000 THEN 'Medium Val
        avg(cross_sell_score) AS avg_cross_sell_score
 FROM scored GROUP BY ALL
 """
+
+CUSTOMER_VALUE_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, {current_cte("policies", "policy_id")},
+{current_cte("claims", "claim_id")},
+pr AS (SELECT customer_id, sum(annual_premium) AS lp FROM cur_policies GROUP BY customer_id),
+cr AS (SELECT customer_id, sum(paid_amount) AS paid, count(*) AS n FROM cur_claims GROUP BY customer_id),
+b AS (SELECT c.customer_id, coalesce(pr.lp, 0) AS lifetime_premium, coalesce(cr.paid, 0) AS total_paid,
+             coalesce(cr.n, 0) AS total_claims
+      FROM cur_policyholders c LEFT JOIN pr USING (customer_id) LEFT JOIN cr USING (customer_id))
+SELECT customer_id, lifetime_premium::DECIMAL(38,2) AS lifetime_premium, total_paid::DECIMAL(38,2) AS total_paid,
+       CASE WHEN lifetime_premium <> 0 THEN round(total_paid / lifetime_premium, 4) ELSE 0 END::DOUBLE AS loss_ratio,
+       (lifetime_premium - total_paid)::DECIMAL(38,2) AS clv,
+       CASE WHEN lifetime_premium - total_paid > 50000 THEN 'High Value'
+            WHEN lifetime_premium - total_paid > 20000 THEN 'Medium Value' ELSE 'Low Value' END AS value_tier,
+       (0.7 * lifetime_premium - total_paid)::DECIMAL(38,2) AS profit, total_claims
+FROM b
+"""
+
+FRAUD_DETECTION_MART_SQL = f"""
+WITH {current_cte("claims", "claim_id")}, {current_cte("policies", "policy_id")},
+cc AS (SELECT customer_id, count(*) AS n FROM cur_claims WHERE customer_id IS NOT NULL GROUP BY customer_id),
+j AS (SELECT c.*, p.coverage_amount, p.state_code AS policy_state, coalesce(cc.n, 0) AS n_cust,
+             date_diff('day', c.loss_date::DATE, c.report_date::DATE) AS d2r
+      FROM cur_claims c LEFT JOIN cur_policies p USING (policy_id) LEFT JOIN cc ON cc.customer_id = c.customer_id),
+f AS (SELECT *,
+        coalesce(d2r > 7, false)::INT AS f1,
+        coalesce(claimed_amount > 0.8 * coverage_amount, false)::INT AS f2,
+        coalesce(loss_location_state <> policy_state, false)::INT AS f3,
+        coalesce(n_cust > 3, false)::INT AS f4,
+        coalesce(claim_type = 'Health' AND claimed_amount > 30000, false)::INT AS f5,
+        coalesce(claim_type = 'Auto' AND claimed_amount > 20000 AND d2r > 5, false)::INT AS f6 FROM j),
+s AS (SELECT *, (f1 + f2 + f3 + f4 + f5 + f6) AS flag_count,
+             (15 * f1 + 20 * f2 + 10 * f3 + 20 * f4 + 15 * f5 + 20 * f6) AS rule_score FROM f),
+o AS (SELECT *, 35 + 5 * flag_count AS beh,
+             round(0.5 * rule_score + 0.3 * (35 + 5 * flag_count) + 0.2 * 20, 2)::DOUBLE AS overall_score FROM s)
+SELECT claim_id, customer_id, flag_count::INT AS flag_count, rule_score::INT AS rule_score, overall_score,
+       CASE WHEN overall_score >= 80 THEN 'Critical' WHEN overall_score >= 60 THEN 'High'
+            WHEN overall_score >= 40 THEN 'Medium' ELSE 'Low' END AS category,
+       CASE WHEN overall_score >= 80 THEN 'Refer to SIU' WHEN overall_score >= 60 THEN 'Investigate'
+            WHEN overall_score >= 40 THEN 'Additional Review' ELSE 'Approve' END AS action,
+       claimed_amount::DOUBLE * round((0.4 * rule_score + 0.3 * beh + 0.3 * 20) / 100, 4)::DOUBLE AS exposure
+FROM o
+"""

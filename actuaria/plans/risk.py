@@ -229,3 +229,85 @@ SELECT claim_id, date_diff('day', report_date::DATE, DATE '2025-01-01') AS claim
        CASE WHEN claimed_amount > 0 THEN (paid_amount / claimed_amount)::DOUBLE END AS settlement_ratio
 FROM cur_claims
 """
+
+CLAIM_INTAKE_FLAGS_SQL = f"""
+WITH {current_cte("claims", "claim_id")}, {current_cte("policies", "policy_id")},
+cc AS (SELECT customer_id, count(*) AS n FROM cur_claims WHERE customer_id IS NOT NULL GROUP BY customer_id),
+j AS (SELECT c.*, p.effective_date AS eff, coalesce(cc.n, 0) AS n_cust
+      FROM cur_claims c LEFT JOIN cur_policies p USING (policy_id) LEFT JOIN cc ON cc.customer_id = c.customer_id),
+f AS (SELECT claim_id, fraud_score,
+        coalesce(claimed_amount > 100000, false) AS flag_large,
+        coalesce(date_diff('day', loss_date::DATE, report_date::DATE) > 30, false) AS flag_late,
+        coalesce(dayofweek(loss_date) IN (0, 6), false) AS flag_weekend,
+        coalesce(n_cust > 3, false) AS flag_frequent,
+        coalesce(loss_date < (eff + INTERVAL 6 MONTH)::TIMESTAMPTZ, false) AS flag_new_policy,
+        coalesce(claimed_amount > 0 AND claimed_amount % 1000 = 0, false) AS flag_round
+      FROM j)
+SELECT claim_id, flag_large, flag_late, flag_weekend, flag_frequent, flag_new_policy, flag_round,
+       (flag_large::INT + flag_late::INT + flag_weekend::INT + flag_frequent::INT + flag_new_policy::INT
+        + flag_round::INT)::INT AS flag_total,
+       (0.7 * coalesce(fraud_score, 0) + 5 * (flag_large::INT + flag_late::INT + flag_weekend::INT
+        + flag_frequent::INT + flag_new_policy::INT + flag_round::INT))::DOUBLE AS enhanced_score
+FROM f
+"""
+
+PRICE_QUOTES_SQL = f"""
+WITH {current_cte("policies", "policy_id")},
+b AS (SELECT policy_id, CASE WHEN lower(trim(policy_type)) = 'auto' AND vehicle_year < 2010
+                             THEN 0.02 * coverage_amount * 1.2 ELSE 0.02 * coverage_amount END AS amt
+      FROM cur_policies WHERE coverage_amount IS NOT NULL),
+q AS (SELECT policy_id, round(CASE WHEN amt > 2000 THEN amt * 0.90 ELSE amt * 0.95 END, 2)::DECIMAL(20,2) AS annual_quote
+      FROM b)
+SELECT policy_id, annual_quote, round(annual_quote / 12, 2)::DECIMAL(20,2) AS monthly_quote FROM q
+"""
+
+ROUTE_CLAIMS_SQL = f"""
+WITH {current_cte("claims", "claim_id")}
+SELECT claim_id,
+       CASE WHEN coalesce(claimed_amount > 25000, false) OR coalesce(injury_count > 0, false) THEN 'SENIOR_ADJUSTER'
+            WHEN coalesce(claimed_amount > 10000, false) THEN 'EXPERIENCED_ADJUSTER' ELSE 'STANDARD_ADJUSTER' END
+           AS adjuster_level,
+       CASE WHEN coalesce(claimed_amount > 25000, false) OR coalesce(injury_count > 0, false) THEN 21
+            WHEN coalesce(claimed_amount > 10000, false) THEN 14 ELSE 7 END AS resolution_days,
+       (0.85 * claimed_amount)::DECIMAL(20,2) AS estimated_payout
+FROM cur_claims WHERE claim_status IN ('Reported', 'Under Investigation')
+"""
+
+REPRICE_RENEWALS_SQL = f"""
+WITH {current_cte("policies", "policy_id")}, {current_cte("policyholders", "customer_id")},
+{current_cte("claims", "claim_id")},
+cc AS (SELECT customer_id, count(*) AS n FROM cur_claims WHERE customer_id IS NOT NULL GROUP BY customer_id),
+j AS (SELECT p.policy_id, p.annual_premium, h.credit_score, coalesce(cc.n, 0) AS n,
+             floor(((2025 - year(h.customer_since_date)) * 12 + 1 - month(h.customer_since_date)
+                    - CASE WHEN 1 < day(h.customer_since_date) THEN 1 ELSE 0 END) / 12) AS tenure
+      FROM cur_policies p LEFT JOIN cur_policyholders h USING (customer_id) LEFT JOIN cc USING (customer_id)
+      WHERE p.policy_status = 'Active' AND p.annual_premium IS NOT NULL AND p.annual_premium <> 0),
+a AS (SELECT *, round(annual_premium * (CASE WHEN tenure > 5 THEN 0.90 WHEN tenure > 3 THEN 0.95 ELSE 1.00 END)
+                      * (CASE WHEN n > 2 THEN 1.15 WHEN n = 0 THEN 0.90 ELSE 1.00 END)
+                      * (CASE WHEN credit_score > 750 THEN 0.92 ELSE 1.00 END), 2)::DECIMAL(20,2) AS recommended
+      FROM j)
+SELECT policy_id, annual_premium AS current_premium, recommended,
+       round((100 * (recommended - annual_premium) / annual_premium)::DOUBLE, 2) AS change_pct,
+       CASE WHEN abs(round((100 * (recommended - annual_premium) / annual_premium)::DOUBLE, 2)) < 5 THEN 'NEUTRAL'
+            WHEN recommended < annual_premium THEN 'POSITIVE' ELSE 'AT_RISK' END AS impact
+FROM a
+"""
+
+POLICY_RISK_SQL = f"""
+WITH {current_cte("policies", "policy_id")}, {current_cte("policyholders", "customer_id")},
+{current_cte("claims", "claim_id")},
+pc AS (SELECT policy_id, count(*) AS n, sum(paid_amount) AS paid, avg(fraud_score::DOUBLE / 100) AS af
+       FROM cur_claims WHERE policy_id IS NOT NULL GROUP BY policy_id),
+j AS (SELECT p.*, date_diff('day', p.effective_date, DATE '2025-01-01') AS age_days, coalesce(pc.n, 0) AS claim_count,
+             coalesce(pc.paid, 0)::DOUBLE AS total_paid, coalesce(pc.af, 0) AS avg_fraud, h.credit_score AS cs
+      FROM cur_policies p LEFT JOIN pc USING (policy_id) LEFT JOIN cur_policyholders h USING (customer_id)
+      WHERE p.policy_status = 'Active'),
+l AS (SELECT *, CASE WHEN annual_premium > 0 AND age_days > 0
+                     THEN total_paid / (annual_premium::DOUBLE * age_days / 365) ELSE 0 END AS loss_ratio FROM j)
+SELECT policy_id, customer_id, policy_type, state_code, annual_premium, age_days::INT AS age_days, claim_count,
+       loss_ratio,
+       least(100.0, 40 * loss_ratio + 15 * claim_count + 20 * avg_fraud
+             + CASE WHEN cs >= 750 THEN 0 WHEN cs >= 700 THEN 5 WHEN cs >= 650 THEN 15 ELSE 25 END)::DOUBLE
+           AS risk_score
+FROM l
+"""
