@@ -11,6 +11,7 @@ from actuaria.operators import governance as G
 from actuaria.operators import privacy as P
 from actuaria.operators import quality as Q
 from actuaria.plans.book import Book
+from actuaria.plans.reference_sql import current_cte
 from actuaria.plans.silver import customer_history
 
 ENTITY_TABLES = ["policyholders", "policies", "claims", "payments", "agents"]
@@ -125,3 +126,72 @@ SELECT date_trunc('month', access_timestamp)::DATE AS month, count(*) AS operati
        avg(execution_time_ms::DOUBLE) AS avg_execution_ms
 FROM access_log GROUP BY 1
 """
+
+SCORE_ACCESS_LOG_SQL = """
+SELECT access_id, user_id, coalesce(data_type IN ('PII', 'PHI'), false) AS sensitive,
+       CASE WHEN coalesce(data_type IN ('PII', 'PHI'), false)
+                 AND (hour(access_timestamp) < 6 OR hour(access_timestamp) > 22) THEN 90
+            WHEN record_count > 10000 AND NOT coalesce(user_role IN ('ADMIN', 'AUDITOR'), false) THEN 80
+            WHEN coalesce(data_type IN ('PII', 'PHI'), false) AND record_count > 1000 THEN 70
+            WHEN coalesce(data_type IN ('PII', 'PHI'), false) THEN 50 ELSE 20 END AS risk_score
+FROM access_log
+"""
+
+PHI_VIOLATIONS_SQL = """
+WITH phi AS (SELECT * FROM access_log WHERE data_type = 'PHI'),
+ex AS (SELECT user_id, user_role, 'EXCESSIVE_PHI_ACCESS' AS violation_type, count(*) AS access_count,
+              sum(record_count) AS record_total
+       FROM phi WHERE access_timestamp >= TIMESTAMPTZ '2024-12-31 00:00:00+00'
+                  AND access_timestamp < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+       GROUP BY ALL HAVING count(*) > 100 OR sum(record_count) > 10000),
+mj AS (SELECT user_id, user_role, 'MISSING_JUSTIFICATION' AS violation_type, count(*) AS access_count,
+              sum(record_count) AS record_total
+       FROM phi WHERE access_purpose IS NULL OR trim(access_purpose) = '' GROUP BY ALL)
+SELECT * FROM ex UNION ALL SELECT * FROM mj
+"""
+
+PRIVACY_REQUEST_SLA_SQL = """
+SELECT request_id, upper(trim(request_type)) AS request_type, data_subject_id,
+       date_diff('day', DATE '2025-01-01', due_date) AS days_left,
+       CASE WHEN date_diff('day', DATE '2025-01-01', due_date) < 0 THEN 'OVERDUE'
+            WHEN date_diff('day', DATE '2025-01-01', due_date) <= 5 THEN 'URGENT'
+            WHEN date_diff('day', DATE '2025-01-01', due_date) <= 10 THEN 'WARNING' ELSE 'ON_TRACK' END AS sla_status
+FROM privacy_requests WHERE status IN ('PENDING', 'IN_PROGRESS')
+"""
+
+PRIVACY_REQUEST_METRICS_SQL = """
+SELECT date_trunc('month', request_date)::DATE AS month, upper(trim(request_type)) AS request_type,
+       count(*) AS total, count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
+       count(*) FILTER (WHERE status = 'REJECTED') AS rejected,
+       count(*) FILTER (WHERE status = 'COMPLETED' AND completion_date::DATE <= due_date) AS on_time,
+       avg(CASE WHEN status = 'COMPLETED' THEN date_diff('day', request_date::DATE, completion_date::DATE) END)
+           AS avg_days,
+       100.0 * count(*) FILTER (WHERE status = 'COMPLETED' AND completion_date::DATE <= due_date) / count(*)
+           AS on_time_pct
+FROM privacy_requests GROUP BY ALL
+"""
+
+RESOLVE_PRINCIPALS_SQL = """
+WITH v AS (SELECT * FROM role_grants WHERE coalesce(is_active, false) AND effective_date <= DATE '2025-01-01'
+                                      AND (expiration_date IS NULL OR expiration_date >= DATE '2025-01-01')),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY effective_date DESC,
+                                                     grant_id DESC) AS rn FROM v) WHERE rn = 1),
+users AS (SELECT DISTINCT user_id FROM role_grants)
+SELECT u.user_id, coalesce(b.role, 'GUEST') AS role, b.region, b.state_code, b.branch_id, b.agent_id, b.grant_id
+FROM users u LEFT JOIN best b USING (user_id)
+"""
+
+MASK_PII_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}
+SELECT customer_id,
+       left(first_name, 1) || repeat('*', greatest(length(first_name) - 1, 0)) AS first_name,
+       left(last_name, 1) || repeat('*', greatest(length(last_name) - 1, 0)) AS last_name,
+       CASE WHEN NOT contains(email, '@') THEN repeat('*', length(email))
+            ELSE repeat('*', strpos(email, '@') - 1) || substr(email, strpos(email, '@')) END AS email,
+       'XXX-XXX-' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 4) AS phone,
+       'XXX-XX-' || right(ssn, 4) AS ssn,
+       CASE WHEN address_line1 IS NOT NULL THEN '****' END AS address_line1,
+       CASE WHEN address_line2 IS NOT NULL THEN '****' END AS address_line2,
+       year(date_of_birth)::VARCHAR || '-XX-XX' AS date_of_birth, state_code
+FROM cur_policyholders
+"""

@@ -63,3 +63,32 @@ SELECT job_name, count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCESS') AS
        max(duration_seconds / 60) AS max_minutes
 FROM s GROUP BY job_name
 """
+
+JOB_HEALTH_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN life_cycle_state IN ('PENDING', 'RUNNING', 'TERMINATING') THEN 'RUNNING'
+                 WHEN result_state = 'SUCCESS' THEN 'SUCCESS'
+                 WHEN result_state IN ('FAILED', 'TIMEDOUT', 'CANCELED') OR life_cycle_state = 'INTERNAL_ERROR'
+                     THEN 'FAILED' ELSE 'UNKNOWN' END AS status
+  FROM job_runs),
+g AS (SELECT job_name, arg_max(status, (start_time, run_id)) AS latest_status,
+             count(*) FILTER (WHERE start_time >= TIMESTAMPTZ '2024-12-31 00:00:00+00'
+                              AND start_time < TIMESTAMPTZ '2025-01-01 00:00:00+00') AS runs_24h,
+             count(*) FILTER (WHERE status = 'FAILED' AND start_time >= TIMESTAMPTZ '2024-12-25 00:00:00+00'
+                              AND start_time < TIMESTAMPTZ '2025-01-01 00:00:00+00') AS failures_7d
+      FROM s GROUP BY job_name)
+SELECT job_name, latest_status,
+       CASE latest_status WHEN 'FAILED' THEN 'UNHEALTHY' WHEN 'RUNNING' THEN 'RUNNING' WHEN 'SUCCESS' THEN 'HEALTHY'
+            ELSE 'UNKNOWN' END AS health, runs_24h, failures_7d
+FROM g
+"""
+
+JOB_COSTS_SQL = """
+SELECT run_id, job_name, split_part(job_name, '_', 1) AS layer,
+       CASE WHEN life_cycle_state IN ('PENDING', 'RUNNING', 'TERMINATING') THEN 'RUNNING'
+            WHEN result_state = 'SUCCESS' THEN 'SUCCESS'
+            WHEN result_state IN ('FAILED', 'TIMEDOUT', 'CANCELED') OR life_cycle_state = 'INTERNAL_ERROR'
+                THEN 'FAILED' ELSE 'UNKNOWN' END AS status,
+       duration_seconds / 3600 AS hours, duration_seconds / 3600 * (num_workers + 1) * 0.55 AS cost
+FROM job_runs WHERE duration_seconds IS NOT NULL
+"""
