@@ -158,3 +158,78 @@ SELECT claim_id, customer_id, flag_count::INT AS flag_count, rule_score::INT AS
        claimed_amount::DOUBLE * round((0.4 * rule_score + 0.3 * beh + 0.3 * 20) / 100, 4)::DOUBLE AS exposure
 FROM o
 """
+
+CUSTOMER_POLICY_ROLLUP_SQL = f"""
+WITH {current_cte("policies", "policy_id")},
+t AS (SELECT *, lower(regexp_replace(policy_type, '\\s+', '', 'g')) AS pt FROM cur_policies
+      WHERE customer_id IS NOT NULL)
+SELECT customer_id, count(*) AS total_policies,
+       count(*) FILTER (WHERE policy_status = 'Active') AS active_policies,
+       count(*) FILTER (WHERE policy_status = 'Lapsed') AS lapsed_policies,
+       count(*) FILTER (WHERE policy_status = 'Cancelled') AS cancelled_policies,
+       count(*) FILTER (WHERE pt = 'auto') AS auto_policies, count(*) FILTER (WHERE pt = 'home') AS home_policies,
+       count(*) FILTER (WHERE pt = 'life') AS life_policies, count(*) FILTER (WHERE pt = 'health') AS health_policies,
+       count(*) FILTER (WHERE pt = 'commercial') AS commercial_policies,
+       coalesce(sum(annual_premium) FILTER (WHERE policy_status = 'Active'), 0)::DECIMAL(38,2) AS annual_premium,
+       sum(annual_premium)::DECIMAL(38,2) AS lifetime_premium, avg(annual_premium::DOUBLE) AS avg_premium
+FROM t GROUP BY customer_id
+"""
+
+CHURN_RULE_SCORE_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, {current_cte("policies", "policy_id")},
+{current_cte("claims", "claim_id")},
+pr AS (SELECT customer_id, count(*) FILTER (WHERE policy_status = 'Lapsed') AS lapsed,
+              count(*) FILTER (WHERE policy_status = 'Cancelled') AS cancelled FROM cur_policies GROUP BY 1),
+cr AS (SELECT customer_id, count(*) AS n, max(loss_date) AS last_loss FROM cur_claims GROUP BY 1),
+s AS (SELECT c.customer_id,
+             round((CASE WHEN coalesce(pr.lapsed, 0) > 0 THEN 0.30 ELSE 0 END
+                    + CASE WHEN coalesce(pr.cancelled, 0) > 0 THEN 0.25 ELSE 0 END
+                    + CASE WHEN coalesce(cr.n, 0) > 3 THEN 0.15 ELSE 0 END
+                    + CASE WHEN c.customer_status = 'Inactive' THEN 0.20 ELSE 0 END
+                    + CASE WHEN date_diff('day', cr.last_loss::DATE, DATE '2025-01-01') < 90 THEN 0.10 ELSE 0 END
+                   )::DOUBLE, 4) AS churn_score
+      FROM cur_policyholders c LEFT JOIN pr USING (customer_id) LEFT JOIN cr USING (customer_id))
+SELECT customer_id, churn_score,
+       CASE WHEN churn_score > 0.60 THEN 'High' WHEN churn_score > 0.30 THEN 'Medium' ELSE 'Low' END AS churn_category,
+       round(1 - churn_score, 4) AS retention_probability
+FROM s
+"""
+
+CROSS_SELL_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, {current_cte("policies", "policy_id")},
+h AS (SELECT customer_id, bool_or(lower(trim(policy_type)) = 'auto') AS a, bool_or(lower(trim(policy_type)) = 'home') AS h,
+             bool_or(lower(trim(policy_type)) = 'life') AS l, bool_or(lower(trim(policy_type)) = 'health') AS he,
+             coalesce(sum(annual_premium) FILTER (WHERE policy_status = 'Active'), 0) AS ap
+      FROM cur_policies GROUP BY customer_id),
+j AS (SELECT c.customer_id, c.customer_segment, coalesce(h.a, false) AS a, coalesce(h.h, false) AS h,
+             coalesce(h.l, false) AS l, coalesce(h.he, false) AS he, coalesce(h.ap, 0) AS ap
+      FROM cur_policyholders c LEFT JOIN h USING (customer_id))
+SELECT customer_id,
+       ((CASE WHEN NOT a THEN 20 ELSE 0 END + CASE WHEN NOT h THEN 20 ELSE 0 END + CASE WHEN NOT l THEN 15 ELSE 0 END
+         + CASE WHEN NOT he THEN 15 ELSE 0 END)
+        * CASE WHEN customer_segment IN ('Platinum', 'Gold') THEN 1.5 ELSE 1.0 END)::DOUBLE AS cross_sell_score,
+       concat_ws(', ', CASE WHEN NOT a THEN 'Auto' END, CASE WHEN NOT h THEN 'Home' END,
+                 CASE WHEN NOT l THEN 'Life' END, CASE WHEN NOT he THEN 'Health' END) AS missing_products,
+       (0.25 * ap)::DECIMAL(38,2) AS upsell
+FROM j
+"""
+
+CUSTOMER_GEOGRAPHY_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")},
+c AS (SELECT customer_id, state_code, upper(trim(state_code)) AS code FROM cur_policyholders)
+SELECT c.customer_id, c.state_code, s.state_name,
+       CASE WHEN s.state_code IS NOT NULL THEN s.region
+            WHEN c.code IN ('CA', 'OR', 'WA', 'NV', 'AZ') THEN 'West'
+            WHEN c.code IN ('TX', 'OK', 'AR', 'LA') THEN 'Southwest'
+            WHEN c.code IN ('IL', 'IN', 'MI', 'OH', 'WI') THEN 'Midwest'
+            WHEN c.code IN ('NY', 'PA', 'NJ', 'MA', 'CT') THEN 'Northeast'
+            WHEN c.code IN ('FL', 'GA', 'NC', 'SC', 'VA') THEN 'Southeast' ELSE 'Other' END AS region
+FROM c LEFT JOIN state_lookup s ON s.state_code = c.code
+"""
+
+FRAUD_RISK_SUMMARY_SQL = f"""
+WITH m AS ({FRAUD_DETECTION_MART_SQL})
+SELECT category, count(*) AS claim_count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct,
+       avg(overall_score) AS avg_score, sum(exposure) AS total_exposure, 0.6 * sum(exposure) AS expected_recovery
+FROM m GROUP BY category
+"""

@@ -311,3 +311,75 @@ SELECT policy_id, customer_id, policy_type, state_code, annual_premium, age_days
            AS risk_score
 FROM l
 """
+
+POLICY_LIFECYCLE_SQL = f"""
+WITH {current_cte("policies", "policy_id")}
+SELECT policy_id, date_diff('day', effective_date, DATE '2025-01-01') AS policy_age_days,
+       floor(date_diff('day', effective_date, DATE '2025-01-01') / 365)::INT AS policy_age_years,
+       coalesce(policy_status = 'Active', false) AS is_active, expiration_date < DATE '2025-01-01' AS is_expired,
+       date_diff('day', DATE '2025-01-01', expiration_date) AS days_to_expiry,
+       CASE WHEN annual_premium >= 5000 THEN 'High' WHEN annual_premium >= 2000 THEN 'Medium' ELSE 'Low' END
+           AS premium_tier,
+       CASE WHEN coverage_amount >= 500000 THEN 'Premium' WHEN coverage_amount >= 250000 THEN 'Standard'
+            ELSE 'Basic' END AS coverage_tier
+FROM cur_policies
+"""
+
+MARKET_BENCHMARK_SQL = f"""
+WITH r AS ({POLICY_RISK_SQL}),
+b AS (SELECT * FROM r WHERE annual_premium IS NOT NULL),
+c AS (SELECT policy_type, state_code, annual_premium,
+             count(*) OVER (PARTITION BY policy_type, state_code ORDER BY annual_premium
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE
+             / count(*) OVER (PARTITION BY policy_type, state_code) AS cume
+      FROM b)
+SELECT g.policy_type, g.state_code, g.policy_count, g.avg_premium, q.p25, q.p75, g.avg_loss_ratio
+FROM (SELECT policy_type, state_code, count(*) AS policy_count, avg(annual_premium::DOUBLE) AS avg_premium,
+             avg(loss_ratio) AS avg_loss_ratio FROM b GROUP BY ALL) g
+JOIN (SELECT policy_type, state_code, min(annual_premium) FILTER (WHERE cume >= 0.25) AS p25,
+             min(annual_premium) FILTER (WHERE cume >= 0.75) AS p75 FROM c GROUP BY ALL) q
+  ON g.policy_type IS NOT DISTINCT FROM q.policy_type AND g.state_code IS NOT DISTINCT FROM q.state_code
+"""
+
+DAILY_CLAIM_SERIES_SQL = f"""
+WITH {current_cte("claims", "claim_id")},
+d AS (SELECT report_date::DATE AS report_day, claim_type, count(*) AS claim_count,
+             coalesce(sum(claimed_amount), 0)::DECIMAL(38,2) AS total_claimed, avg(claimed_amount::DOUBLE) AS avg_claimed
+      FROM cur_claims WHERE report_date IS NOT NULL AND claim_type IS NOT NULL GROUP BY ALL)
+SELECT report_day, claim_type, claim_count, total_claimed, avg_claimed, dayofweek(report_day) + 1 AS day_of_week,
+       month(report_day) AS month, dayofweek(report_day) IN (0, 6) AS is_weekend,
+       date_diff('day', report_day, last_day(report_day)) < 5 AS is_month_end,
+       avg(claim_count) OVER (PARTITION BY claim_type ORDER BY report_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+           AS ma7,
+       avg(claim_count) OVER (PARTITION BY claim_type ORDER BY report_day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+           AS ma30,
+       claim_count - avg(claim_count) OVER (PARTITION BY claim_type ORDER BY report_day
+                                            ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS trend
+FROM d
+"""
+
+SCREEN_CLAIMS_SQL = f"""
+WITH {current_cte("claims", "claim_id")}, {current_cte("policies", "policy_id")},
+cc AS (SELECT customer_id, count(*) AS n FROM cur_claims WHERE customer_id IS NOT NULL GROUP BY customer_id),
+j AS (SELECT c.claim_id, c.claimed_amount, c.injury_count, c.report_date, p.effective_date AS eff,
+             coalesce(cc.n, 0) AS n
+      FROM cur_claims c LEFT JOIN cur_policies p USING (policy_id) LEFT JOIN cc ON cc.customer_id = c.customer_id
+      WHERE c.claim_status IN ('Reported', 'Under Investigation')),
+f AS (SELECT claim_id, coalesce(claimed_amount > 25000, false) AS large,
+             coalesce(claimed_amount > 50000, false) AS very_large,
+             coalesce(date_diff('day', eff, report_date::DATE) < 90, false) AS recent,
+             coalesce(n - 1 > 3, false) AS frequent, coalesce(injury_count > 2, false) AS injuries FROM j),
+s AS (SELECT *, least(100, 10 + CASE WHEN very_large THEN 30 WHEN large THEN 20 ELSE 0 END
+                      + CASE WHEN recent THEN 25 ELSE 0 END + CASE WHEN frequent THEN 20 ELSE 0 END
+                      + CASE WHEN injuries THEN 15 ELSE 0 END)::DOUBLE AS screen_score FROM f)
+SELECT claim_id, screen_score,
+       CASE WHEN screen_score >= 80 THEN 'CRITICAL' WHEN screen_score >= 60 THEN 'HIGH'
+            WHEN screen_score >= 40 THEN 'MEDIUM' ELSE 'LOW' END AS category,
+       CASE WHEN screen_score >= 80 THEN 'IMMEDIATE_INVESTIGATION' WHEN screen_score >= 60 THEN 'DETAILED_REVIEW'
+            WHEN screen_score >= 40 THEN 'STANDARD_VERIFICATION' ELSE 'STANDARD_PROCESSING' END AS action,
+       screen_score > 70 AS is_high_risk,
+       list_filter([CASE WHEN large THEN 'LARGE_AMOUNT' END, CASE WHEN recent THEN 'RECENT_POLICY' END,
+                    CASE WHEN frequent THEN 'FREQUENT_CLAIMS' END, CASE WHEN injuries THEN 'MULTIPLE_INJURIES' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM s
+"""
