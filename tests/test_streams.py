@@ -65,3 +65,28 @@ def test_trip_progress_stream_settles_to_batch(spark, small_base, work):
     diff = streamed.alias("s").join(batch.alias("b"), ["trip_id", "timestamp"]).filter(
         F.abs(F.col("s.minutes_elapsed") - F.col("b.minutes_elapsed")) > 1e-6)
     assert diff.count() == 0
+
+
+def test_customer_history_stream_settles_to_batch(spark, small_base, work):
+    from actuaria.plans.silver import customers_bronze_to_silver
+    from actuaria.streaming.rebuild import settled, start_customer_history
+    src = split_source(spark, small_base, "policyholders", str(work / "cust_src"), 4)
+    out, ckpt = str(work / "cust_out"), str(work / "cust_ckpt")
+    start_customer_history(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
+    start_customer_history(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
+    streamed = settled(spark, f"{out}/history", "customer_id")
+    batch = customers_bronze_to_silver(spark, small_base)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_trip_summary_stream_settles_to_batch(spark, small_base, work):
+    from actuaria.streaming.rebuild import settled, start_trip_summary
+    src = split_source(spark, small_base, "telematics_readings", str(work / "trips_src"), 3)
+    out, ckpt = str(work / "trips_out"), str(work / "trips_ckpt")
+    start_trip_summary(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
+    streamed = settled(spark, f"{out}/trips", "trip_id")
+    batch = TP.trip_summary(spark, small_base)
+    assert streamed.count() == batch.count()
+    exact = [c for c in batch.columns if c not in ("avg_speed", "speeding_minutes", "duration_minutes")]
+    assert streamed.select(*exact).exceptAll(batch.select(*exact)).count() == 0
