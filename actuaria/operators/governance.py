@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actuaria.functions import rules as R
-from actuaria.functions.dates import DEFAULT_AS_OF, as_of_date
+from actuaria.functions.dates import DEFAULT_AS_OF, as_of_date, as_of_ts
 from actuaria.functions.text import (CARD_PATTERN, LOOSE_EMAIL_PATTERN, PHONE_PATTERN, SSN_PATTERN,
                                      from_first_at, initial_and_stars, last4_digits, last_chars, star_local_part)
 
@@ -163,3 +163,143 @@ def pii_inventory_by_table(discovered: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("column_name")).alias("pii_columns"),
                  F.count(F.lit(1)).alias("pii_count"),
                  F.count_if(F.col("confidence") >= 90).alias("high_confidence")))
+
+
+# ---------------------------------------------------------------- group-based secure views
+
+ALL_ROWS_GROUPS = ["EXECUTIVE", "COMPLIANCE_OFFICER", "AUDITOR"]
+PAYMENT_GROUPS = ["EXECUTIVE", "FINANCE", "CLAIMS_MANAGER"]
+REGION_GROUPS = ["UNDERWRITER", "CLAIMS_MANAGER", "CLAIMS_ADJUSTER"]
+TEXT_CLEAR_GROUPS = ["EXECUTIVE", "COMPLIANCE_OFFICER", "CLAIMS_ADJUSTER", "MEDICAL_REVIEWER"]
+
+
+def principal_row(principals: DataFrame, user_id: str) -> DataFrame:
+    """The one resolved principal row of a user (GUEST when unknown), prefixed ``p_``."""
+    spark = principals.sparkSession
+    known = principals.filter(F.col("user_id") == user_id)
+    guest = spark.createDataFrame([(user_id, "GUEST")], "user_id string, role string")
+    one = known.unionByName(guest, allowMissingColumns=True) \
+        .withColumn("_rank", F.when(F.col("role") == "GUEST", 1).otherwise(0))
+    one = one.groupBy("user_id").agg(F.min_by(F.struct("role", "region", "state_code", "branch_id", "agent_id"),
+                                              F.col("_rank")).alias("p"))
+    return one.select(F.col("p.role").alias("p_role"), F.col("p.region").alias("p_region"),
+                      F.col("p.state_code").alias("p_state"), F.col("p.branch_id").alias("p_branch"),
+                      F.col("p.agent_id").alias("p_agent"))
+
+
+def amount_for_group(col: F.Column) -> F.Column:
+    """Amounts: hidden for guests, nearest 1000 for analysts, nearest 100 for data scientists."""
+    role = F.col("p_role")
+    return (F.when(role == "GUEST", F.lit(None)).when(role == "ANALYST", F.round(col, -3))
+            .when(role == "DATA_SCIENTIST", F.round(col, -2)).otherwise(col))
+
+
+def _with_principal(df: DataFrame, principal: DataFrame) -> DataFrame:
+    return df.withColumn("_k", F.lit(1)).join(F.broadcast(principal.withColumn("_k", F.lit(1))), "_k").drop("_k")
+
+
+def secure_view(entity: str, frames: dict[str, DataFrame], principal: DataFrame) -> DataFrame:
+    """Row filter plus column masks of one entity for one principal.
+
+    ``frames`` holds current customers, policies, claims, payments and agents;
+    ``principal`` is the one-row frame from :func:`principal_row`.
+    """
+    role = F.col("p_role")
+    everyone = role.isin(*ALL_ROWS_GROUPS)
+    customers = frames["customers"]
+    region_of = customers.select("customer_id", F.col("assigned_region").alias("_c_region"),
+                                 F.col("assigned_agent_id").alias("_c_agent"))
+    if entity == "customers":
+        df = _with_principal(customers, principal)
+        visible = everyone | (role == "ANALYST") | \
+            ((role == "AGENT") & R.is_true(F.col("assigned_agent_id") == F.col("p_agent"))) | \
+            (role.isin(*REGION_GROUPS) & R.is_true(F.col("assigned_region") == F.col("p_region"))) | \
+            ((role == "CUSTOMER_SERVICE") & R.is_true(F.col("branch_id") == F.col("p_branch"))) | \
+            ((role == "FRAUD_ANALYST") & R.is_true(F.col("fraud_flag")))
+        out = df.filter(visible).select(
+            "customer_id", F.when(everyone, F.col("ssn")).otherwise(F.concat(F.lit("XXX-XX-"), last_chars(F.col("ssn"), 4)))
+            .alias("ssn"), "first_name", "last_name", "state_code", "assigned_region",
+            amount_for_group(F.col("annual_income")).alias("annual_income"))
+    elif entity == "policies":
+        df = _with_principal(frames["policies"].join(region_of, "customer_id", "left"), principal)
+        visible = everyone | role.isin("ANALYST", "DATA_SCIENTIST", "FINANCE") | \
+            ((role == "AGENT") & (R.is_true(F.col("writing_agent_id") == F.col("p_agent"))
+                                  | R.is_true(F.col("servicing_agent_id") == F.col("p_agent")))) | \
+            (role.isin(*REGION_GROUPS) & R.is_true(F.col("_c_region") == F.col("p_region")))
+        out = df.filter(visible).select("policy_id", "customer_id", "policy_type", "policy_status",
+                                        amount_for_group(F.col("annual_premium")).alias("annual_premium"),
+                                        amount_for_group(F.col("coverage_amount")).alias("coverage_amount"))
+    elif entity == "claims":
+        df = _with_principal(frames["claims"].join(region_of, "customer_id", "left"), principal)
+        visible = everyone | role.isin("FINANCE", "DATA_SCIENTIST") | \
+            ((role == "ANALYST") & (F.col("claim_status") == "Closed")) | \
+            (role.isin(*REGION_GROUPS) & R.is_true(F.col("_c_region") == F.col("p_region"))) | \
+            ((role == "AGENT") & R.is_true(F.col("_c_agent") == F.col("p_agent"))) | \
+            ((role == "FRAUD_ANALYST") & R.is_true(F.col("fraud_score") >= 60))
+        out = df.filter(visible).select(
+            "claim_id", "policy_id", "customer_id", "claim_type", "claim_status",
+            amount_for_group(F.col("claimed_amount")).alias("claimed_amount"),
+            amount_for_group(F.col("paid_amount")).alias("paid_amount"),
+            F.when(role.isin(*TEXT_CLEAR_GROUPS), F.col("claim_description"))
+            .otherwise(F.lit("REDACTED")).alias("claim_description"))
+    elif entity == "payments":
+        df = _with_principal(frames["payments"], principal)
+        out = df.filter(role.isin(*PAYMENT_GROUPS)).select(
+            "payment_id", "policy_id", "customer_id", "payment_method", "payment_status",
+            amount_for_group(F.col("payment_amount")).alias("payment_amount"))
+    elif entity == "agents":
+        df = _with_principal(frames["agents"], principal)
+        is_self = R.is_true(F.col("agent_id") == F.col("p_agent"))
+        visible = everyone | \
+            ((role == "AGENT") & (is_self | R.is_true(F.col("reports_to_agent_id") == F.col("p_agent")))) | \
+            (role.isin(*REGION_GROUPS) & R.is_true(F.col("region_code") == F.col("p_region")))
+        commission = F.col("ytd_premium_volume") * F.col("commission_rate")
+        out = df.filter(visible).select(
+            "agent_id", "first_name", "last_name", "agent_type", "region_code",
+            amount_for_group(F.col("ytd_premium_volume")).alias("ytd_premium_volume"),
+            F.when(everyone | is_self, commission.cast("decimal(20,2)")).alias("earned_commission"))
+    else:
+        raise ValueError(f"unknown entity {entity}")
+    return out
+
+
+# ---------------------------------------------------------------- access matrix and health data
+
+HEALTH_FIELDS_ALLOWED = {"EXECUTIVE": "clear", "COMPLIANCE_OFFICER": "clear", "CLAIMS_ADJUSTER": "clear",
+                         "MEDICAL_REVIEWER": "clear"}
+
+
+def access_matrix(log: DataFrame) -> DataFrame:
+    """Field x role x access level for every field and role seen in the access log.
+
+    The level comes from the column policy (clear / partial / hidden); health
+    fields (PHI) are clear only for the roles allowed to read medical data.
+    Each row also counts the observed accesses and how many were masked.
+    """
+    spark = log.sparkSession
+    policy_rows = [(col, role, level) for col, p in COLUMN_POLICY.items() for level in ("clear", "partial")
+                   for role in p[level]]
+    policy = F.broadcast(spark.createDataFrame(policy_rows, "column_name string, user_role string, level string"))
+    health = F.broadcast(spark.createDataFrame(list(HEALTH_FIELDS_ALLOWED.items()), "user_role string, phi_level string"))
+    seen = (log.groupBy("table_name", "column_name", "data_type", "user_role")
+            .agg(F.count(F.lit(1)).alias("accesses"), F.count_if(R.is_true(F.col("was_masked"))).alias("masked")))
+    j = seen.join(policy, ["column_name", "user_role"], "left").join(health, "user_role", "left")
+    level = F.when(F.col("data_type") == "PHI", F.coalesce(F.col("phi_level"), F.lit("hidden"))) \
+        .otherwise(F.coalesce(F.col("level"), F.when(F.col("data_type") == "PUBLIC", "clear").otherwise("hidden")))
+    return j.select("table_name", "column_name", "data_type", "user_role", level.alias("access_level"), "accesses",
+                    "masked")
+
+
+def phi_compliance_metrics(log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Headline counts on health-data access from the access log."""
+    end = as_of_ts(as_of)
+    phi = F.col("data_type") == "PHI"
+    return log.agg(
+        F.count_distinct(F.when(phi, F.struct("table_name", "column_name"))).alias("protected_fields"),
+        F.count_if(phi).alias("phi_accesses"),
+        F.count_distinct(F.when(phi, F.col("user_id"))).alias("phi_users"),
+        F.count_if(phi & (F.col("access_purpose").isNull() | (F.trim("access_purpose") == ""))).alias("unjustified"),
+        F.count_if(phi & ~R.is_true(F.col("was_masked"))).alias("unmasked"),
+        F.count_if(phi & R.is_true(F.col("is_anomaly"))).alias("anomalies"),
+        F.count_if(phi & (F.col("access_timestamp") >= end - F.expr("INTERVAL 24 HOURS"))
+                   & (F.col("access_timestamp") < end)).alias("last_24h"))

@@ -265,3 +265,19 @@ def claim_peer_signals(claims: DataFrame) -> DataFrame:
                       F.coalesce("shop_claims", F.lit(0)).cast("bigint").alias("shop_claims"),
                       F.coalesce("shop_customers", F.lit(0)).cast("bigint").alias("shop_customers"))
 
+
+
+PARTNER_AGENT_TYPES = ["Broker", "Independent"]
+
+
+def partner_commissions(agents: DataFrame, policies: DataFrame) -> DataFrame:
+    """Premium x commission rate per distribution partner (broker and independent agents)."""
+    partners = agents.filter(F.col("agent_type").isin(*PARTNER_AGENT_TYPES)).select(
+        F.col("agent_id").alias("partner_id"), "agent_type", "region_code")
+    book = policies.filter(F.col("policy_status") == "Active").select(
+        F.col("writing_agent_id").alias("partner_id"), "annual_premium", "commission_rate")
+    return (partners.join(book, "partner_id", "left").groupBy("partner_id", "agent_type", "region_code")
+            .agg(F.count("annual_premium").alias("policies"),
+                 F.coalesce(F.sum("annual_premium"), F.lit(0)).cast("decimal(38,2)").alias("premium"),
+                 F.coalesce(F.sum(F.col("annual_premium") * F.col("commission_rate")), F.lit(0))
+                 .cast("decimal(38,2)").alias("commission")))

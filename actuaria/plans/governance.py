@@ -195,3 +195,21 @@ SELECT customer_id,
        year(date_of_birth)::VARCHAR || '-XX-XX' AS date_of_birth, state_code
 FROM cur_policyholders
 """
+
+
+def secure_view(spark: SparkSession, base: str, entity: str = "claims", user_id: str = "USR0000000008") -> DataFrame:
+    """Group-based secure view of one entity for one user (default: claims)."""
+    book = Book(spark, base)
+    principal = G.principal_row(G.resolve_principals(book.raw("role_grants"), book.as_of), user_id)
+    frames = {"customers": book.customers, "policies": book.policies, "claims": book.claims,
+              "payments": book.payments, "agents": book.agents}
+    return G.secure_view(entity, frames, principal)
+
+
+def access_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return G.access_matrix(Book(spark, base).raw("access_log"))
+
+
+def phi_compliance_metrics(spark: SparkSession, base: str) -> DataFrame:
+    book = Book(spark, base)
+    return G.phi_compliance_metrics(book.raw("access_log"), book.as_of)
