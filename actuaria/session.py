@@ -37,23 +37,24 @@ def build_session(master: str = "local[*]", app: str = "actuaria",
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables and stream checkpoints.
 
-    Uses ``spark.checkpoint.dir`` from the session.  Only a local-mode session
-    without that setting gets a fresh temporary folder (and the setting is
-    filled in); a cluster session must name a shared folder.
+    Uses ``spark.checkpoint.dir`` from the session (or a checkpoint folder
+    already set on the context).  Only a local-mode session without either
+    gets a fresh temporary folder; a cluster session must name a shared one.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    master = spark.sparkContext.master or ""
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    path = tempfile.mkdtemp(prefix="actuaria-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="actuaria-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

@@ -8,8 +8,10 @@ from actuaria.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", "actuaria-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    configured = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+    if not configured:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
