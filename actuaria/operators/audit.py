@@ -74,3 +74,10 @@ def phi_violations(log: DataFrame, as_of=DEFAULT_AS_OF, max_accesses: int = 100,
                    .withColumn("violation_type", F.lit("MISSING_JUSTIFICATION")))
     return excessive.unionByName(unjustified).select("user_id", "user_role", "violation_type", "access_count",
                                                      F.col("record_total").cast("bigint"))
+
+
+def rewrite_retained(log: DataFrame, ts_col: str, path: str, as_of=DEFAULT_AS_OF, days: int = 2555) -> str:
+    """Write the kept rows of a log to a new folder (the log is never changed in place)."""
+    kept, _ = retention_split(log, ts_col, as_of, days)
+    kept.write.mode("overwrite").parquet(path)
+    return path

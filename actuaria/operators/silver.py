@@ -245,7 +245,10 @@ def stamp_and_conform(df: DataFrame, source: str, hash_cols: Sequence[str]) -> D
     return (df.withColumn("full_name", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
             .withColumn("source_system", F.coalesce(F.col("source_system"), F.lit(source)))
             .withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
-            .withColumn("record_hash", F.lower(hashed)))
+            .withColumn("record_hash", F.lower(hashed))
+            .withColumn("lineage", F.to_json(F.struct(F.col("source_system").alias("source"),
+                                                      F.col("ingestion_timestamp").alias("ingested_at"),
+                                                      F.lit(",".join(hash_cols)).alias("hashed_columns")))))
 
 
 def enrich_customers(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -171,6 +171,7 @@ def star_dimensions(history: DataFrame, policies: DataFrame, agents: DataFrame,
         .withColumn("claim_type_key", surrogate_key("claim_type", "loss_type")),
         "dim_geography": states.select(surrogate_key("state_code").alias("geography_key"), "state_code", "state_name",
                                        "region"),
+        "dim_date": date_dimension_for(policies, claims),
         "dim_time_of_day": spark.range(86400).select(
             F.col("id").cast("int").alias("time_key"), (F.col("id") / 3600).cast("int").alias("hour"),
             ((F.col("id") / 60) % 60).cast("int").alias("minute"), (F.col("id") % 60).cast("int").alias("second"),
@@ -281,3 +282,39 @@ def partner_commissions(agents: DataFrame, policies: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("annual_premium"), F.lit(0)).cast("decimal(38,2)").alias("premium"),
                  F.coalesce(F.sum(F.col("annual_premium") * F.col("commission_rate")), F.lit(0))
                  .cast("decimal(38,2)").alias("commission")))
+
+
+def date_dimension(spark, start, end) -> DataFrame:
+    """One row per calendar day in [start, end]: yyyyMMdd key, calendar parts and names, period-end flags.
+
+    ``start`` and ``end`` may be Python dates / ISO strings or one-row Columns
+    frames; fiscal periods equal calendar periods and holidays are not marked.
+    """
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(str(start)[:10]).cast("date"),
+                                                      F.lit(str(end)[:10]).cast("date"))).alias("date"))
+    return dated(days)
+
+
+def dated(days: DataFrame) -> DataFrame:
+    d = F.col("date")
+    return days.select(
+        F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"), d,
+        F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
+        F.date_format(d, "MMMM").alias("month_name"), F.dayofmonth(d).alias("day_of_month"),
+        F.dayofweek(d).alias("day_of_week"), F.date_format(d, "EEEE").alias("day_name"),
+        F.weekofyear(d).alias("week_of_year"), F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        (d == F.last_day(d)).alias("is_month_end"),
+        ((d == F.last_day(d)) & (F.month(d) % 3 == 0)).alias("is_quarter_end"),
+        ((F.month(d) == 12) & (F.dayofmonth(d) == 31)).alias("is_year_end"),
+        F.year(d).alias("fiscal_year"), F.quarter(d).alias("fiscal_quarter"))
+
+
+def date_dimension_for(policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """Date dimension spanning every policy effective / expiry date and claim loss / report date."""
+    bounds = (policies.select(F.col("effective_date").alias("d")).unionByName(
+        policies.select(F.col("expiration_date").alias("d")))
+        .unionByName(claims.select(F.to_date("loss_date").alias("d")))
+        .unionByName(claims.select(F.to_date("report_date").alias("d")))
+        .agg(F.min("d").alias("lo"), F.max("d").alias("hi")))
+    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    return dated(days)

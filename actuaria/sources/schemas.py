@@ -90,3 +90,25 @@ DDL = {
 def schema_of(name: str) -> StructType:
     """The declared StructType of a raw table."""
     return StructType.fromDDL(DDL[name])
+
+
+def conform(df, name: str, defaults: dict | None = None):
+    """Cast a frame to the declared schema of ``name``: declared columns in
+    order, each cast to its type; missing columns are NULL unless a default
+    Column or value is given."""
+    from pyspark.sql import functions as F
+    defaults = defaults or {}
+    cols = []
+    for field in schema_of(name).fields:
+        if field.name in df.columns:
+            col = F.col(f"`{field.name}`").cast(field.dataType)
+            if field.name in defaults:
+                dflt = defaults[field.name]
+                col = F.coalesce(col, dflt if isinstance(dflt, F.Column) else F.lit(dflt).cast(field.dataType))
+        elif field.name in defaults:
+            dflt = defaults[field.name]
+            col = (dflt if isinstance(dflt, F.Column) else F.lit(dflt)).cast(field.dataType)
+        else:
+            col = F.lit(None).cast(field.dataType)
+        cols.append(col.alias(field.name))
+    return df.select(*cols)
