@@ -135,3 +135,21 @@ def test_earned_premium_is_clamped(spark):
     assert [r.earned_premium for r in rows] == [Decimal("100.00"), Decimal("1000.00"), Decimal("0.00")]
     assert rows[1].unearned_premium == Decimal("0.00")
     assert rows[2].cancellation_category == "Non-Payment" and rows[0].cancellation_category is None
+
+
+def test_prior_claims_match_brute_force_with_a_hot_customer(spark):
+    import random
+    rnd = random.Random(2)
+    base = dt.datetime(2024, 1, 1)
+    current = [(f"K{i}", 1, "HOT" if i % 3 else f"C{i % 7}",
+                base + dt.timedelta(days=rnd.randint(0, 20), hours=rnd.choice([0, 5, 5, 9])))
+               for i in range(150)]
+    events = [(k, v + 1, c, r + dt.timedelta(hours=rnd.choice([-30, 0, 0, 7]))) for k, v, c, r in current[::2]]
+    schema = "claim_id string, _commit_version long, customer_id string, report_date timestamp"
+    cur_df = spark.createDataFrame(current, schema)
+    ev_df = spark.createDataFrame(events, schema)
+    got = {(r.claim_id, r._commit_version): r.prior_claims
+           for r in triage.prior_claim_counts(ev_df, cur_df).collect()}
+    for k, v, c, r in events:
+        want = sum(1 for k2, _, c2, r2 in current if c2 == c and k2 != k and r2 < r)
+        assert got[(k, v)] == want
