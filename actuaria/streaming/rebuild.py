@@ -75,3 +75,41 @@ def start_trip_summary(spark: SparkSession, base: str, out_dir: str, checkpoint:
               .parquet(source or table_path(base, "telematics_readings")))
     return start_keyed_rebuild(stream, "trip_id", f"{out_dir}/readings", f"{out_dir}/trips", checkpoint, _trips,
                                available_now)
+
+
+def _driving_windows(rows: DataFrame) -> DataFrame:
+    scored = T.driving_alerts(T.score_readings(rows.drop("window_start").dropDuplicates(["trip_id", "timestamp"])))
+    return T.driving_live_summary(scored)
+
+
+def start_driving_live_summary(spark: SparkSession, base: str, out_dir: str, checkpoint: str,
+                               source: str | None = None, available_now: bool = True, files_per_trigger: int = 1000):
+    """Per 5-minute event-time window and risk category, rebuilt for every window a micro-batch touches,
+    so late readings still count in their own window and distinct drivers stay exact."""
+    stream = (spark.readStream.schema(schema_of("telematics_readings"))
+              .option("maxFilesPerTrigger", files_per_trigger)
+              .parquet(source or table_path(base, "telematics_readings"))
+              .withColumn("window_start", F.window("timestamp", "5 minutes").start))
+    return start_keyed_rebuild(stream, "window_start", f"{out_dir}/readings", f"{out_dir}/windows", checkpoint,
+                               _driving_windows, available_now)
+
+
+def _triage_windows(book_base: str):
+    def build(rows: DataFrame) -> DataFrame:
+        from actuaria.operators import triage as TR
+        from actuaria.plans.book import Book
+        book = Book(rows.sparkSession, book_base)
+        events = TR.claim_events(rows.drop("window_start"))
+        prior = TR.prior_claim_counts(events, book.claims)
+        return TR.triage_live_summary(TR.triage_severity(events, book.policies, prior))
+    return build
+
+
+def start_triage_live_summary(spark: SparkSession, base: str, out_dir: str, checkpoint: str,
+                              source: str | None = None, available_now: bool = True, files_per_trigger: int = 500):
+    """Per 5-minute commit window and severity level, rebuilt for every window a micro-batch touches."""
+    stream = (spark.readStream.schema(schema_of("claims")).option("maxFilesPerTrigger", files_per_trigger)
+              .parquet(source or table_path(base, "claims"))
+              .withColumn("window_start", F.window("_commit_timestamp", "5 minutes").start))
+    return start_keyed_rebuild(stream, "window_start", f"{out_dir}/changes", f"{out_dir}/windows", checkpoint,
+                               _triage_windows(base), available_now)

@@ -90,3 +90,23 @@ def test_trip_summary_stream_settles_to_batch(spark, small_base, work):
     assert streamed.count() == batch.count()
     exact = [c for c in batch.columns if c not in ("avg_speed", "speeding_minutes", "duration_minutes")]
     assert streamed.select(*exact).exceptAll(batch.select(*exact)).count() == 0
+
+
+def test_live_summaries_stream_settle_to_batch(spark, small_base, work):
+    from actuaria.streaming.rebuild import settled, start_driving_live_summary, start_triage_live_summary
+    src = split_source(spark, small_base, "telematics_readings", str(work / "live_src"), 3)
+    out, ckpt = str(work / "live_out"), str(work / "live_ckpt")
+    start_driving_live_summary(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
+    streamed = settled(spark, f"{out}/windows", "window_start")
+    batch = TP.driving_live_summary(spark, small_base)
+    exact = ["window_start", "risk_category", "readings", "drivers", "speeding", "hard_braking"]
+    assert streamed.count() == batch.count()
+    assert streamed.select(*exact).exceptAll(batch.select(*exact)).count() == 0
+    csrc = split_source(spark, small_base, "claims", str(work / "tl_src"), 3)
+    tout, tckpt = str(work / "tl_out"), str(work / "tl_ckpt")
+    start_triage_live_summary(spark, small_base, tout, tckpt, source=csrc, files_per_trigger=1).awaitTermination()
+    tstreamed = settled(spark, f"{tout}/windows", "window_start")
+    tbatch = TRP.triage_live_summary(spark, small_base)
+    cols = ["window_start", "severity_level", "events", "urgent_events", "total_claimed"]
+    assert tstreamed.count() == tbatch.count()
+    assert tstreamed.select(*cols).exceptAll(tbatch.select(*cols)).count() == 0
