@@ -86,3 +86,9 @@ def norm_text(col: Column) -> Column:
 def squash(col: Column) -> Column:
     """Upper-case text with all white space removed."""
     return F.upper(F.regexp_replace(col, r"\s+", ""))
+
+
+def round_half_up(col: Column, digits: int) -> Column:
+    """Round a computed double half-up after snapping it to 9 decimals, so binary
+    noise (e.g. 170620.85499999998 for an exact 170620.855) does not move a tie."""
+    return F.round(col.cast("decimal(38,9)"), digits).cast("double")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from actuaria.functions import rules as R
+
 from actuaria.functions.dates import DEFAULT_AS_OF, as_of_date
 
 
@@ -65,15 +67,15 @@ def forecast_claims(baselines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -
     band = 1.96 * F.coalesce(F.col("std_count"), F.lit(0.0))
     return (df.withColumn("_p", pred)
             .select("forecast_date", "claim_type", F.col("days_ahead").cast("int").alias("days_ahead"),
-                    F.round(F.col("_p"), 2).alias("predicted"),
-                    F.round(F.greatest(F.lit(0.0), F.col("_p") - band), 2).alias("lower"),
-                    F.round(F.col("_p") + band, 2).alias("upper"),
-                    F.round(F.col("_p") * F.col("avg_amount"), 2).alias("predicted_amount")))
+                    R.round_half_up(F.col("_p"), 2).alias("predicted"),
+                    R.round_half_up(F.greatest(F.lit(0.0), F.col("_p") - band), 2).alias("lower"),
+                    R.round_half_up(F.col("_p") + band, 2).alias("upper"),
+                    R.round_half_up(F.col("_p") * F.col("avg_amount"), 2).alias("predicted_amount")))
 
 
 def forecast_totals(forecast: DataFrame) -> DataFrame:
     totals = (forecast.groupBy("forecast_date", "days_ahead")
-              .agg(*[F.round(F.sum(c), 2).alias(c) for c in ["predicted", "lower", "upper", "predicted_amount"]])
+              .agg(*[R.round_half_up(F.sum(c), 2).alias(c) for c in ["predicted", "lower", "upper", "predicted_amount"]])
               .withColumn("claim_type", F.lit("ALL_TYPES")))
     return forecast.unionByName(totals)
 

@@ -193,9 +193,9 @@ def pay_per_mile(trips: DataFrame, month_start: str = "2024-12-01", as_of=DEFAUL
                 F.sum(F.when(F.col("is_night_trip"), F.col("distance_miles")).otherwise(0.0)).alias("night_miles"),
                 F.avg("trip_safety_score").alias("avg_safety")))
     factor = R.ladder_ge(F.col("avg_safety"), [(90, 0.8), (80, 0.9), (70, 1.0)], 1.15)
-    bill = F.round(0.05 * F.col("miles") * factor + 0.02 * F.col("night_miles") + 25 + 50, 2)
+    bill = R.round_half_up(0.05 * F.col("miles") * factor + 0.02 * F.col("night_miles") + 25 + 50, 2)
     return (agg.withColumn("bill", bill)
-            .withColumn("savings", F.round(F.lit(base_premium / 12) - F.col("bill"), 2)))
+            .withColumn("savings", R.round_half_up(F.lit(base_premium / 12) - F.col("bill"), 2)))
 
 
 def fleet_summary(trips: DataFrame, readings: DataFrame, policies: DataFrame, as_of=DEFAULT_AS_OF,

@@ -383,3 +383,101 @@ SELECT claim_id, screen_score,
                    lambda x: x IS NOT NULL) AS reasons
 FROM s
 """
+
+SEASONAL_BASELINES_SQL = f"""
+WITH s AS ({DAILY_CLAIM_SERIES_SQL}),
+g AS (
+  SELECT claim_type, 'all' AS grain, 0 AS bucket, avg(claim_count) AS avg_count, stddev_samp(claim_count) AS std_count,
+         sum(total_claimed)::DOUBLE / sum(claim_count) AS avg_amount, avg(trend) AS avg_trend FROM s GROUP BY 1
+  UNION ALL
+  SELECT claim_type, 'weekday', day_of_week, avg(claim_count), stddev_samp(claim_count),
+         sum(total_claimed)::DOUBLE / sum(claim_count), avg(trend) FROM s GROUP BY 1, 3
+  UNION ALL
+  SELECT claim_type, 'month', month, avg(claim_count), stddev_samp(claim_count),
+         sum(total_claimed)::DOUBLE / sum(claim_count), avg(trend) FROM s GROUP BY 1, 3)
+SELECT g.claim_type, g.grain, g.bucket::INT AS bucket, g.avg_count, g.std_count, g.avg_amount, g.avg_trend,
+       g.avg_count / a.avg_count AS factor
+FROM g JOIN g a ON a.claim_type = g.claim_type AND a.grain = 'all'
+"""
+
+FORECAST_CLAIMS_SQL = f"""
+WITH b AS ({SEASONAL_BASELINES_SQL}),
+a AS (SELECT * FROM b WHERE grain = 'all'),
+h AS (SELECT a.*, x.h AS days_ahead, DATE '2025-01-01' + x.h::INT AS forecast_date
+      FROM a, range(0, 90) x(h)),
+p AS (SELECT h.*, greatest(0.0, h.avg_count * coalesce(wd.factor, 1.0) * coalesce(mo.factor, 1.0)
+                                 + h.avg_trend * h.days_ahead / 30) AS pred
+      FROM h LEFT JOIN b wd ON wd.claim_type = h.claim_type AND wd.grain = 'weekday'
+                               AND wd.bucket = dayofweek(h.forecast_date) + 1
+             LEFT JOIN b mo ON mo.claim_type = h.claim_type AND mo.grain = 'month'
+                               AND mo.bucket = month(h.forecast_date))
+SELECT forecast_date::DATE AS forecast_date, claim_type, days_ahead::INT AS days_ahead,
+       round(pred::DECIMAL(38,9), 2)::DOUBLE AS predicted,
+       round(greatest(0.0, pred - 1.96 * coalesce(std_count, 0.0))::DECIMAL(38,9), 2)::DOUBLE AS lower,
+       round((pred + 1.96 * coalesce(std_count, 0.0))::DECIMAL(38,9), 2)::DOUBLE AS upper,
+       round((pred * avg_amount)::DECIMAL(38,9), 2)::DOUBLE AS predicted_amount
+FROM p
+"""
+
+FORECAST_TOTALS_SQL = f"""
+WITH f AS ({FORECAST_CLAIMS_SQL})
+SELECT * FROM f
+UNION ALL
+SELECT forecast_date, 'ALL_TYPES', days_ahead, round(sum(predicted)::DECIMAL(38,9), 2)::DOUBLE,
+       round(sum(lower)::DECIMAL(38,9), 2)::DOUBLE, round(sum(upper)::DECIMAL(38,9), 2)::DOUBLE,
+       round(sum(predicted_amount)::DECIMAL(38,9), 2)::DOUBLE
+FROM f GROUP BY forecast_date, days_ahead
+"""
+
+FORECAST_OUTLOOK_SQL = f"""
+WITH f AS ({FORECAST_CLAIMS_SQL})
+SELECT claim_type, count(*) AS dates, sum(predicted) AS predicted_total, sum(lower) AS lower_total,
+       sum(upper) AS upper_total, sum(predicted_amount) AS amount_total
+FROM f WHERE days_ahead <= 30 GROUP BY claim_type
+"""
+
+EXPECTED_CLV_SQL = f"""
+WITH r AS ({POLICY_RISK_SQL}), {current_cte("policyholders", "customer_id")},
+pc AS (SELECT customer_id, sum(annual_premium)::DOUBLE AS premium_sum, avg(loss_ratio) AS avg_loss_ratio
+       FROM r WHERE customer_id IS NOT NULL GROUP BY 1),
+j AS (SELECT pc.*, floor(((2025 - year(h.date_of_birth)) * 12 + 1 - month(h.date_of_birth)
+                          - CASE WHEN 1 < day(h.date_of_birth) THEN 1 ELSE 0 END) / 12) AS age,
+             (2025 - year(h.customer_since_date)) * 12 + 1 - month(h.customer_since_date)
+                 - CASE WHEN 1 < day(h.customer_since_date) THEN 1 ELSE 0 END AS tenure
+      FROM pc LEFT JOIN cur_policyholders h USING (customer_id)),
+k AS (SELECT *, CASE WHEN age < 35 THEN 10 WHEN age < 50 THEN 8 WHEN age < 65 THEN 6 ELSE 4 END AS years,
+             CASE WHEN tenure > 60 THEN 0.95 WHEN tenure > 36 THEN 0.90 WHEN tenure > 12 THEN 0.85 ELSE 0.75 END::DOUBLE
+                 AS retention FROM j)
+SELECT customer_id, premium_sum, avg_loss_ratio, years::INT AS years, retention, 20.0 AS churn_pct,
+       retention AS adjusted_retention,
+       round((premium_sum * years * greatest(0.0, 1 - avg_loss_ratio) * retention)::DECIMAL(38,9), 2)::DOUBLE
+           AS expected_clv
+FROM k
+"""
+
+RECOMMEND_PREMIUMS_SQL = f"""
+WITH r AS ({POLICY_RISK_SQL}), m AS ({MARKET_BENCHMARK_SQL}), c AS ({EXPECTED_CLV_SQL}),
+j AS (SELECT r.policy_id, r.customer_id, r.annual_premium, r.loss_ratio, r.risk_score, m.p25, m.p75,
+             c.expected_clv, c.adjusted_retention, c.churn_pct
+      FROM r LEFT JOIN m ON m.policy_type IS NOT DISTINCT FROM r.policy_type
+                            AND m.state_code IS NOT DISTINCT FROM r.state_code
+             LEFT JOIN c ON c.customer_id = r.customer_id
+      WHERE r.annual_premium IS NOT NULL AND r.annual_premium <> 0 AND r.age_days IS NOT NULL AND r.age_days <> 0),
+f AS (SELECT *, greatest(0.75, least(1.25,
+            (CASE WHEN loss_ratio > 0.8 THEN 1.15 WHEN loss_ratio > 0.6 THEN 1.08 WHEN loss_ratio < 0.3 THEN 0.95
+                  ELSE 1.0 END)
+          * (CASE WHEN risk_score > 70 THEN 1.10 WHEN risk_score > 50 THEN 1.05 WHEN risk_score < 30 THEN 0.98
+                  ELSE 1.0 END)
+          * (CASE WHEN annual_premium > p75 THEN 0.92 WHEN annual_premium < p25 THEN 1.05 ELSE 1.0 END)
+          * (CASE WHEN expected_clv > 50000 AND adjusted_retention < 0.85 THEN 0.95
+                  WHEN churn_pct > 60 AND expected_clv > 30000 THEN 0.93 ELSE 1.0 END)))::DOUBLE AS factor FROM j),
+g AS (SELECT *, annual_premium::DOUBLE AS cur, round((annual_premium::DOUBLE * factor)::DECIMAL(38,9), 2)::DOUBLE AS rec
+      FROM f)
+SELECT policy_id, customer_id, cur AS current_premium, rec AS recommended, 100 * (rec - cur) / cur AS change_pct,
+       (rec - cur) * adjusted_retention AS impact,
+       CASE WHEN 100 * (rec - cur) / cur > 10 THEN 'Increase' WHEN 100 * (rec - cur) / cur < -5 THEN 'Decrease'
+            ELSE 'Maintain' END AS recommendation,
+       CASE WHEN abs(100 * (rec - cur) / cur) > 15 AND expected_clv > 30000 THEN 'High'
+            WHEN abs(100 * (rec - cur) / cur) > 10 OR expected_clv > 50000 THEN 'Medium' ELSE 'Low' END AS priority
+FROM g
+"""
