@@ -233,3 +233,19 @@ SELECT category, count(*) AS claim_count, 100.0 * count(*) / sum(count(*)) OVER
        avg(overall_score) AS avg_score, sum(exposure) AS total_exposure, 0.6 * sum(exposure) AS expected_recovery
 FROM m GROUP BY category
 """
+
+CUSTOMER_FRAUD_HISTORY_SQL = f"""
+WITH m AS ({FRAUD_DETECTION_MART_SQL}), {current_cte("claims", "claim_id")},
+j AS (SELECT m.claim_id, m.customer_id, m.overall_score, c.siu_referral, c.claim_status
+      FROM m JOIN cur_claims c USING (claim_id)),
+g AS (SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE siu_referral) AS siu,
+             count(*) FILTER (WHERE claim_status = 'Denied') AS denied, avg(overall_score) AS avg_o
+      FROM j WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT j.claim_id,
+       CASE WHEN j.customer_id IS NULL THEN 1 ELSE g.n END AS customer_claims,
+       CASE WHEN j.customer_id IS NULL THEN coalesce(j.siu_referral, false)::INT ELSE g.siu END AS customer_siu_referrals,
+       CASE WHEN j.customer_id IS NULL THEN coalesce(j.claim_status = 'Denied', false)::INT ELSE g.denied END
+           AS customer_denials,
+       CASE WHEN j.customer_id IS NULL THEN j.overall_score ELSE g.avg_o END AS customer_avg_overall
+FROM j LEFT JOIN g ON g.customer_id = j.customer_id
+"""

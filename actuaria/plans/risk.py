@@ -481,3 +481,93 @@ SELECT policy_id, customer_id, cur AS current_premium, rec AS recommended, 100 *
             WHEN abs(100 * (rec - cur) / cur) > 10 OR expected_clv > 50000 THEN 'Medium' ELSE 'Low' END AS priority
 FROM g
 """
+
+CHURN_FEATURES_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, {current_cte("policies", "policy_id")},
+{current_cte("claims", "claim_id")},
+p AS (SELECT customer_id, count(*) AS total_policies, count(*) FILTER (WHERE policy_status = 'Active') AS active_policies,
+             count(DISTINCT lower(trim(policy_type))) AS distinct_policy_types,
+             sum(annual_premium::DOUBLE) AS total_premium
+      FROM cur_policies WHERE customer_id IS NOT NULL GROUP BY 1),
+c AS (SELECT customer_id, count(*) AS total_claims, count(*) FILTER (WHERE claim_status <> 'Closed') AS open_claims,
+             sum(paid_amount::DOUBLE) AS total_paid, avg(fraud_score::DOUBLE / 100) AS avg_fraud
+      FROM cur_claims WHERE customer_id IS NOT NULL GROUP BY 1),
+j AS (SELECT h.customer_id, h.date_of_birth, h.customer_since_date, h.credit_score, h.customer_status,
+             coalesce(p.total_policies, 0) AS total_policies, coalesce(p.active_policies, 0) AS active_policies,
+             coalesce(p.distinct_policy_types, 0) AS distinct_policy_types, coalesce(p.total_premium, 0.0) AS total_premium,
+             coalesce(c.total_claims, 0) AS total_claims, coalesce(c.open_claims, 0) AS open_claims,
+             coalesce(c.total_paid, 0.0) AS total_paid, coalesce(c.avg_fraud, 0.0) AS avg_fraud
+      FROM cur_policyholders h LEFT JOIN p USING (customer_id) LEFT JOIN c USING (customer_id))
+SELECT customer_id,
+       floor(((2025 - year(date_of_birth)) * 12 + 1 - month(date_of_birth)
+              - CASE WHEN 1 < day(date_of_birth) THEN 1 ELSE 0 END) / 12)::INT AS age,
+       ((2025 - year(customer_since_date)) * 12 + 1 - month(customer_since_date)
+        - CASE WHEN 1 < day(customer_since_date) THEN 1 ELSE 0 END)::INT AS tenure_months,
+       CASE WHEN credit_score >= 750 THEN 4 WHEN credit_score >= 700 THEN 3 WHEN credit_score >= 650 THEN 2 ELSE 1 END
+           AS credit_score_num,
+       total_policies, active_policies, distinct_policy_types, total_premium, total_claims, open_claims, total_paid,
+       CASE WHEN total_premium <> 0 THEN total_paid / total_premium ELSE 0.0 END AS paid_ratio,
+       CASE WHEN total_claims > 0 THEN total_policies / total_claims ELSE 999.0 END AS policies_per_claim,
+       CASE WHEN total_policies > 0 THEN (total_policies - active_policies) / total_policies ELSE 0.0 END
+           AS inactive_ratio,
+       avg_fraud, CASE WHEN customer_status IN ('Cancelled', 'Inactive') THEN 1 ELSE 0 END AS label
+FROM j
+"""
+
+FRAUD_FEATURES_SQL = f"""
+WITH {current_cte("policies", "policy_id")}, {current_cte("claims", "claim_id")},
+cu AS (SELECT customer_id, count(*) AS customer_claims, sum(claimed_amount::DOUBLE) AS customer_claimed_sum,
+              avg(claimed_amount::DOUBLE) AS customer_claimed_avg FROM cur_claims WHERE customer_id IS NOT NULL GROUP BY 1),
+ad AS (SELECT assigned_adjuster_id, count(*) AS adjuster_claims, avg(claimed_amount::DOUBLE) AS adjuster_claimed_avg
+       FROM cur_claims WHERE assigned_adjuster_id IS NOT NULL GROUP BY 1),
+j AS (SELECT c.*, p.annual_premium AS prem, p.coverage_amount AS cov, p.state_code AS pstate, p.effective_date AS eff,
+             cu.customer_claims, cu.customer_claimed_sum, cu.customer_claimed_avg, ad.adjuster_claims,
+             ad.adjuster_claimed_avg,
+             CASE WHEN p.coverage_amount IS NOT NULL AND p.coverage_amount <> 0
+                  THEN c.claimed_amount::DOUBLE / p.coverage_amount::DOUBLE END AS c2c
+      FROM cur_claims c LEFT JOIN cur_policies p USING (policy_id) LEFT JOIN cu ON cu.customer_id = c.customer_id
+           LEFT JOIN ad ON ad.assigned_adjuster_id = c.assigned_adjuster_id)
+SELECT claim_id,
+       coalesce(CASE WHEN prem IS NOT NULL AND prem <> 0 THEN claimed_amount::DOUBLE / prem::DOUBLE END, 0.0)
+           AS claim_to_premium,
+       coalesce(c2c, 0.0) AS claim_to_coverage,
+       coalesce(c2c > 0.8, false)::INT AS excessive,
+       coalesce(date_diff('day', loss_date::DATE, report_date::DATE) > 7, false)::INT AS late,
+       coalesce(loss_location_state <> pstate, false)::INT AS other_state,
+       coalesce(claimed_amount > 50000, false)::INT AS large,
+       coalesce(date_diff('day', eff, report_date::DATE) < 5, false)::INT AS quick_open,
+       coalesce(customer_claims > 3, false)::INT AS frequent,
+       coalesce(customer_claims, 0) AS customer_claims, coalesce(customer_claimed_sum, 0.0) AS customer_claimed_sum,
+       coalesce(customer_claimed_avg, 0.0) AS customer_claimed_avg, coalesce(adjuster_claims, 0) AS adjuster_claims,
+       coalesce(adjuster_claimed_avg, 0.0) AS adjuster_claimed_avg,
+       CASE WHEN coalesce(fraud_score > 70, false) OR coalesce(siu_referral, false) THEN 1 ELSE 0 END AS label
+FROM j
+"""
+
+FRAUD_FALLBACK_SCORE_SQL = f"""
+WITH f AS ({FRAUD_FEATURES_SQL}), {current_cte("claims", "claim_id")}
+SELECT f.claim_id, greatest(0, least(100, 0.4 * coalesce(c.fraud_score, 0) + 25 * excessive + 20 * late
+                                     + 15 * other_state + 20 * frequent))::DOUBLE AS fallback_score
+FROM f JOIN cur_claims c USING (claim_id)
+"""
+
+EVALUATE_FRAUD_RULES_SQL = f"""
+WITH s AS (SELECT f.claim_id, f.label, b.fallback_score
+           FROM ({FRAUD_FEATURES_SQL}) f JOIN ({FRAUD_FALLBACK_SCORE_SQL}) b USING (claim_id)),
+pairs AS (SELECT sum(CASE WHEN p.fallback_score > n.fallback_score THEN 1.0
+                          WHEN p.fallback_score = n.fallback_score THEN 0.5 ELSE 0.0 END) AS u
+          FROM s p JOIN s n ON p.label = 1 AND n.label = 0),
+cm AS (SELECT count(*) FILTER (WHERE fallback_score >= 50 AND label = 1) AS tp,
+              count(*) FILTER (WHERE fallback_score >= 50 AND label = 0) AS fp,
+              count(*) FILTER (WHERE fallback_score < 50 AND label = 0) AS tn,
+              count(*) FILTER (WHERE fallback_score < 50 AND label = 1) AS fn,
+              count(*) FILTER (WHERE label = 1) AS np, count(*) FILTER (WHERE label = 0) AS nn FROM s),
+r AS (SELECT cm.*, CASE WHEN np > 0 AND nn > 0 THEN pairs.u / (np * nn) END AS roc_auc,
+             CASE WHEN tp + fp + tn + fn > 0 THEN (tp + tn)::DOUBLE / (tp + fp + tn + fn) ELSE 0.0 END AS accuracy,
+             CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0.0 END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0.0 END AS recall
+      FROM cm, pairs)
+SELECT roc_auc, tp, fp, tn, fn, accuracy, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+FROM r
+"""
