@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actuaria.operators import audit as AU
+from actuaria.plans import gold
 from actuaria.operators import fraud as FR
 from actuaria.operators import governance as G
 from actuaria.operators import privacy as P
@@ -213,3 +214,76 @@ def access_matrix(spark: SparkSession, base: str) -> DataFrame:
 def phi_compliance_metrics(spark: SparkSession, base: str) -> DataFrame:
     book = Book(spark, base)
     return G.phi_compliance_metrics(book.raw("access_log"), book.as_of)
+
+LEGAL_HOLD_SQL = f"""
+WITH {current_cte("policies", "policy_id")}, {current_cte("claims", "claim_id")},
+m AS ({gold.FRAUD_DETECTION_MART_SQL}),
+e AS (SELECT * FROM privacy_requests WHERE upper(trim(request_type)) = 'ERASURE'),
+a AS (SELECT customer_id, count(*) AS n FROM cur_policies WHERE policy_status = 'Active' GROUP BY 1),
+o AS (SELECT c.customer_id, count(*) AS n, count(*) FILTER (WHERE m.category IN ('High', 'Critical')) AS f
+      FROM cur_claims c LEFT JOIN m USING (claim_id)
+      WHERE c.claim_status IN ('Reported', 'Under Investigation') GROUP BY 1),
+j AS (SELECT e.request_id, e.data_subject_id, coalesce(a.n, 0) AS active_policies, coalesce(o.n, 0) AS open_claims,
+             coalesce(o.f, 0) AS fraud_cases
+      FROM e LEFT JOIN a ON a.customer_id = e.data_subject_id LEFT JOIN o ON o.customer_id = e.data_subject_id)
+SELECT request_id, data_subject_id, active_policies, open_claims, fraud_cases,
+       CASE WHEN active_policies + open_claims + fraud_cases > 0 THEN 'REJECTED' ELSE 'APPROVED' END AS decision,
+       CASE WHEN active_policies + open_claims + fraud_cases > 0
+            THEN 'Legal hold: Active policies (' || active_policies || '), Open claims (' || open_claims
+                 || '), Fraud investigations (' || fraud_cases || ')' END AS reason
+FROM j
+"""
+
+RESTRICT_SUBJECTS_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")},
+r AS (SELECT data_subject_id AS customer_id, request_id, request_date FROM privacy_requests
+      WHERE upper(trim(request_type)) = 'RESTRICTION' AND status <> 'REJECTED'
+        AND data_subject_id IN (SELECT customer_id FROM cur_policyholders)),
+f AS (SELECT customer_id, arg_min(request_id, (request_date, request_id)) AS request_id, min(request_date) AS d
+      FROM r GROUP BY 1)
+SELECT customer_id, true AS is_restricted, d::DATE AS restriction_date, request_id,
+       'GDPR Article 18 restriction request' AS restriction_reason
+FROM f
+"""
+
+RECTIFY_SUBJECTS_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")},
+r AS (SELECT data_subject_id AS customer_id, correction_field AS field, trim(correction_value) AS new_value,
+             request_id, request_date
+      FROM privacy_requests
+      WHERE upper(trim(request_type)) = 'RECTIFICATION' AND status <> 'REJECTED'
+        AND correction_field IN ('email', 'phone', 'address_line1', 'last_name', 'city')
+        AND data_subject_id IN (SELECT customer_id FROM cur_policyholders)),
+l AS (SELECT customer_id, field, arg_max(new_value, (request_date, request_id)) AS new_value,
+             max((request_date, request_id))[2] AS request_id FROM r GROUP BY 1, 2),
+cur AS (UNPIVOT (SELECT customer_id, email, phone, address_line1, last_name, city FROM cur_policyholders)
+        ON email, phone, address_line1, last_name, city INTO NAME field VALUE old_value)
+SELECT l.customer_id, l.field, c.old_value, l.new_value, l.request_id,
+       c.old_value IS DISTINCT FROM l.new_value AS changed
+FROM l LEFT JOIN cur c ON c.customer_id = l.customer_id AND c.field = l.field
+"""
+
+SUSPICIOUS_ACTIVITY_SQL = f"""
+WITH s AS ({SCORE_ACCESS_LOG_SQL}), a AS (SELECT * FROM access_log JOIN s USING (access_id, user_id))
+SELECT 'access' AS kind, access_id AS event_id, access_timestamp AS event_time, user_id, risk_score AS risk,
+       concat_ws('.', table_name, column_name) AS detail
+FROM a WHERE risk_score >= 70 OR coalesce(is_anomaly, false)
+UNION ALL
+SELECT 'login', auth_id, auth_timestamp, user_id, risk_assessment_score, failure_reason
+FROM login_events WHERE auth_status IN ('FAILED', 'LOCKED')
+  AND auth_timestamp >= TIMESTAMPTZ '2024-12-31 00:00:00+00' AND auth_timestamp < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+
+APPLY_RETENTION_SQL = """
+SELECT 'access_log' AS table_name, TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 2555 DAY AS cutoff,
+       count(*) FILTER (WHERE NOT coalesce(access_timestamp < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 2555 DAY,
+                                           false)) AS kept_rows,
+       count(*) FILTER (WHERE access_timestamp < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 2555 DAY) AS removed_rows
+FROM access_log
+UNION ALL
+SELECT 'login_events', TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 2555 DAY,
+       count(*) FILTER (WHERE NOT coalesce(auth_timestamp < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 2555 DAY,
+                                           false)),
+       count(*) FILTER (WHERE auth_timestamp < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 2555 DAY)
+FROM login_events
+"""

@@ -92,3 +92,37 @@ SELECT run_id, job_name, split_part(job_name, '_', 1) AS layer,
        duration_seconds / 3600 AS hours, duration_seconds / 3600 * (num_workers + 1) * 0.55 AS cost
 FROM job_runs WHERE duration_seconds IS NOT NULL
 """
+
+_STATUS = """CASE WHEN life_cycle_state IN ('PENDING', 'RUNNING', 'TERMINATING') THEN 'RUNNING'
+                 WHEN result_state = 'SUCCESS' THEN 'SUCCESS'
+                 WHEN result_state IN ('FAILED', 'TIMEDOUT', 'CANCELED') OR life_cycle_state = 'INTERNAL_ERROR'
+                     THEN 'FAILED' ELSE 'UNKNOWN' END"""
+
+JOB_RUN_TREND_SQL = f"""
+WITH s AS (SELECT start_time::DATE AS day, {_STATUS} AS status FROM job_runs
+           WHERE start_time >= TIMESTAMPTZ '2024-12-02 00:00:00+00' AND start_time < TIMESTAMPTZ '2025-01-01 00:00:00+00')
+SELECT day, count(*) FILTER (WHERE status = 'SUCCESS') AS success, count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'RUNNING') AS running, count(*) FILTER (WHERE status = 'UNKNOWN') AS unknown
+FROM s GROUP BY day
+"""
+
+COST_SUMMARY_SQL = f"""
+WITH c AS ({JOB_COSTS_SQL.replace("FROM job_runs WHERE duration_seconds IS NOT NULL",
+                                  "FROM job_runs WHERE duration_seconds IS NOT NULL AND start_time >= "
+                                  "TIMESTAMPTZ '2024-12-02 00:00:00+00' AND start_time < "
+                                  "TIMESTAMPTZ '2025-01-01 00:00:00+00'")}),
+g AS (SELECT layer, count(*) AS runs, sum(hours) AS hours, sum(cost) AS cost FROM c GROUP BY layer
+      UNION ALL SELECT 'ALL', count(*), sum(hours), sum(cost) FROM c)
+SELECT layer, runs, hours, cost, cost * 30 / 30 AS monthly_cost, 0.2 * (cost * 30 / 30) AS savings_estimate FROM g
+"""
+
+COST_RECOMMENDATIONS_SQL = f"""
+WITH c AS (SELECT j.*, r.num_workers FROM ({JOB_COSTS_SQL}) j JOIN job_runs r USING (run_id)),
+p AS (SELECT quantile_cont(hours, 0.9) AS p90 FROM c),
+i AS (SELECT 'High' AS priority, 'Failed Jobs Wasting Resources' AS issue, count(*) AS n, sum(cost) AS s
+      FROM c WHERE status = 'FAILED'
+      UNION ALL SELECT 'Medium', 'Long-Running Jobs', count(*), 0.25 * sum(cost) FROM c, p WHERE hours > p90
+      UNION ALL SELECT 'Low', 'Short Runs', count(*), NULL FROM c WHERE hours * 60 < 10
+      UNION ALL SELECT 'Low', 'Oversized Clusters', count(*), NULL FROM c WHERE num_workers > 10)
+SELECT 'Jobs' AS category, priority, issue, n AS runs_affected, s AS potential_savings FROM i WHERE n > 0
+"""
