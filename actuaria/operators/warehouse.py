@@ -34,8 +34,9 @@ def policy_performance(policies: DataFrame, claims: DataFrame, states: DataFrame
                  F.coalesce(F.sum("_claims"), F.lit(0)).cast("bigint").alias("claims"),
                  F.coalesce(F.sum("_paid"), F.lit(0)).cast("decimal(38,2)").alias("paid"))
             .withColumn("claims_per_100", 100.0 * F.col("claims") / F.col("policies"))
-            .withColumn("severity", F.when(F.col("claims") > 0, (F.col("paid") / F.col("claims")).cast("double")))
-            .withColumn("loss_ratio", R.nonzero_div(F.col("paid"), F.col("written_premium")).cast("double"))
+            .withColumn("severity", F.when(F.col("claims") > 0, F.col("paid").cast("double") / F.col("claims")))
+            .withColumn("loss_ratio", R.nonzero_div(F.col("paid").cast("double"),
+                                                    F.col("written_premium").cast("double")))
             .select("month", "policy_type", "region", "policies", "new_policies", "renewed", "lapsed", "cancelled",
                     "written_premium", "claims", "claims_per_100", "paid", "severity", "loss_ratio"))
 
@@ -55,7 +56,8 @@ def agent_scorecard(agents: DataFrame, policies: DataFrame, claims: DataFrame) -
           .withColumn("product_types", F.coalesce("product_types", F.lit(0)).cast("bigint"))
           .withColumn("commission", F.coalesce("commission", F.lit(0.0)))
           .withColumn("retention", R.safe_div(F.col("_active"), F.col("_non_pending")).cast("double"))
-          .withColumn("loss_ratio", R.nonzero_div(F.coalesce("_paid", F.lit(0)), F.col("premium")).cast("double")))
+          .withColumn("loss_ratio", R.nonzero_div(F.coalesce("_paid", F.lit(0)).cast("double"),
+                                                  F.col("premium").cast("double"))))
     # ranks by premium: counts of agents per (region, premium) are joined back as cumulative counts
     w_region = Window.partitionBy("region_code").orderBy(F.col("premium").desc())
     w_company = Window.orderBy(F.col("premium").desc())

@@ -125,7 +125,9 @@ b AS (SELECT c.customer_id, coalesce(pr.lp, 0) AS lifetime_premium, coalesce(cr.
              coalesce(cr.n, 0) AS total_claims
       FROM cur_policyholders c LEFT JOIN pr USING (customer_id) LEFT JOIN cr USING (customer_id))
 SELECT customer_id, lifetime_premium::DECIMAL(38,2) AS lifetime_premium, total_paid::DECIMAL(38,2) AS total_paid,
-       CASE WHEN lifetime_premium <> 0 THEN round(total_paid / lifetime_premium, 4) ELSE 0 END::DOUBLE AS loss_ratio,
+       CASE WHEN lifetime_premium <> 0
+            THEN round((total_paid::DOUBLE / lifetime_premium::DOUBLE)::DECIMAL(38,9), 4)::DOUBLE ELSE 0.0 END
+           AS loss_ratio,
        (lifetime_premium - total_paid)::DECIMAL(38,2) AS clv,
        CASE WHEN lifetime_premium - total_paid > 50000 THEN 'High Value'
             WHEN lifetime_premium - total_paid > 20000 THEN 'Medium Value' ELSE 'Low Value' END AS value_tier,

@@ -289,3 +289,14 @@ SELECT customer_id, concat_ws(' ', first_name, last_name) AS full_name, floor(ag
             ELSE 'Under $30K' END AS income_band
 FROM m
 """
+
+# Current policies with earned premium (shared by the financial restatement).
+POLICIES_EARNED_SQL = f"""
+WITH {current_cte("policies", "policy_id")}
+SELECT *, CASE WHEN annual_premium IS NULL THEN NULL
+               WHEN policy_status = 'Active'
+                   THEN round(annual_premium * least(greatest(date_diff('day', effective_date, DATE '2025-01-01'), 0),
+                                                     365)::DECIMAL(10,0) / 365, 2)
+               ELSE 0 END::DECIMAL(38,2) AS earned_premium
+FROM cur_policies
+"""
