@@ -68,3 +68,126 @@ def fleet_summary(spark: SparkSession, base: str) -> DataFrame:
 def driver_rankings(spark: SparkSession, base: str) -> DataFrame:
     book = Book(spark, base)
     return T.driver_rankings(driver_scores_frame(book), book.customers)
+
+
+# DuckDB restatements of the telematics jobs (tests compare them with the Spark jobs).
+SCORED_READINGS_SQL = """
+WITH d AS (SELECT DISTINCT ON (trip_id, timestamp) * FROM telematics_readings),
+v AS (SELECT *, CASE WHEN speed_mph BETWEEN 0 AND 200 THEN speed_mph END AS vs,
+             CASE road_type WHEN 'HIGHWAY' THEN 70 WHEN 'URBAN' THEN 35 WHEN 'RESIDENTIAL' THEN 25 ELSE 55 END AS lim
+      FROM d),
+p AS (SELECT *, vs - lim AS excess,
+        (CASE WHEN vs - lim > 30 THEN 5 WHEN vs - lim > 20 THEN 4 WHEN vs - lim > 15 THEN 3 WHEN vs - lim > 10 THEN 2
+              WHEN vs - lim > 5 THEN 1 ELSE 0 END
+         + CASE WHEN braking_force_g < -1 THEN 5 WHEN braking_force_g < -0.8 THEN 4 WHEN braking_force_g < -0.6 THEN 3
+                WHEN braking_force_g < -0.5 THEN 2 ELSE 0 END
+         + CASE WHEN acceleration_g > 0.8 THEN 5 WHEN acceleration_g > 0.6 THEN 4 WHEN acceleration_g > 0.5 THEN 3
+                WHEN acceleration_g > 0.4 THEN 2 ELSE 0 END
+         + CASE WHEN abs(steering_angle) > 90 THEN 5 WHEN abs(steering_angle) > 70 THEN 3
+                WHEN abs(steering_angle) > 45 THEN 2 ELSE 0 END
+         + CASE WHEN engine_rpm > 7000 THEN 4 WHEN engine_rpm > 6000 THEN 3 WHEN engine_rpm > 5000 THEN 2 ELSE 0 END
+         + CASE WHEN coalesce(is_night_driving, false) THEN CASE WHEN coalesce(vs > 60, false) THEN 3 ELSE 1 END
+                ELSE 0 END
+         + CASE WHEN weather_condition IN ('RAIN', 'SNOW', 'FOG', 'ICE')
+                THEN CASE WHEN coalesce(vs > 50, false) THEN 4 ELSE 2 END ELSE 0 END) AS risk_points
+      FROM v)
+SELECT *, least(100, (risk_points * 100) // 28)::INT AS risk_score,
+       CASE WHEN least(100, (risk_points * 100) // 28) >= 80 THEN 'DANGEROUS'
+            WHEN least(100, (risk_points * 100) // 28) >= 60 THEN 'RISKY'
+            WHEN least(100, (risk_points * 100) // 28) >= 40 THEN 'MODERATE'
+            WHEN least(100, (risk_points * 100) // 28) >= 20 THEN 'CAUTIOUS' ELSE 'SAFE' END AS risk_category,
+       coalesce(vs > lim, false) AS is_speeding, coalesce(braking_force_g < -0.5, false) AS is_hard_braking
+FROM p
+"""
+
+TELEMATICS_RISK_STREAM_SQL = f"""
+SELECT device_id, timestamp, customer_id, trip_id, risk_points::INT AS risk_points, risk_score, risk_category,
+       is_speeding, is_hard_braking
+FROM ({SCORED_READINGS_SQL})
+"""
+
+DRIVING_ALERTS_SQL = f"""
+WITH s AS ({SCORED_READINGS_SQL}),
+a AS (SELECT *, coalesce(braking_force_g < -0.5 AND vs > 60, false) AS fast_brake FROM s)
+SELECT trip_id, timestamp,
+       risk_category IN ('RISKY', 'DANGEROUS') OR coalesce(excess > 20, false) OR fast_brake AS is_alert,
+       CASE risk_category WHEN 'SAFE' THEN 0.85 WHEN 'CAUTIOUS' THEN 0.95 WHEN 'MODERATE' THEN 1.00
+            WHEN 'RISKY' THEN 1.15 WHEN 'DANGEROUS' THEN 1.30 END::DOUBLE AS premium_factor,
+       CASE WHEN risk_category = 'DANGEROUS' THEN 'IMMEDIATE_ALERT_DRIVER'
+            WHEN coalesce(excess > 25, false) THEN 'SPEEDING_WARNING' WHEN fast_brake THEN 'UNSAFE_BRAKING_ALERT'
+            WHEN risk_category = 'RISKY' THEN 'COACHING_RECOMMENDED' ELSE 'NO_ACTION' END AS action
+FROM a
+"""
+
+TRIP_SUMMARY_SQL = f"""
+WITH s AS ({SCORED_READINGS_SQL}),
+g AS (SELECT trip_id, arg_min(device_id, timestamp) AS device_id, arg_min(customer_id, timestamp) AS customer_id,
+             arg_min(policy_id, timestamp) AS policy_id, min(timestamp) AS start_ts, max(timestamp) AS end_ts,
+             (max(mileage_total) - min(mileage_total))::DOUBLE AS distance_miles, avg(vs) AS avg_speed,
+             max(vs) AS max_speed, count(vs) AS nv, count(*) FILTER (WHERE vs IS NOT NULL AND is_speeding) AS ns,
+             count(*) FILTER (WHERE is_hard_braking)::INT AS hard_braking_count,
+             count(*) FILTER (WHERE acceleration_g > 0.4)::INT AS rapid_acceleration_count,
+             count(*) FILTER (WHERE abs(steering_angle) > 45)::INT AS sharp_turn_count,
+             count(*) FILTER (WHERE is_night_driving) AS night, count(is_night_driving) AS night_known,
+             max(risk_score)::INT AS trip_risk_score, avg(risk_score) AS mean_risk
+      FROM s GROUP BY trip_id)
+SELECT trip_id, device_id, customer_id, policy_id, start_ts, end_ts,
+       epoch(end_ts - start_ts) / 60.0 AS duration_minutes, distance_miles, avg_speed, max_speed,
+       epoch(end_ts - start_ts) / 60.0 * CASE WHEN nv > 0 THEN ns::DOUBLE / nv ELSE 0.0 END AS speeding_minutes,
+       hard_braking_count, rapid_acceleration_count, sharp_turn_count, night * 2 > night_known AS is_night_trip,
+       dayofweek(start_ts) IN (0, 6) AS is_weekend_trip, trip_risk_score,
+       (100 - floor(mean_risk))::INT AS trip_safety_score
+FROM g
+"""
+
+DRIVER_SCORES_SQL = f"""
+WITH t AS (SELECT * FROM ({TRIP_SUMMARY_SQL})
+           WHERE start_ts >= TIMESTAMPTZ '2024-12-02 00:00:00+00' AND start_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+a AS (SELECT customer_id, policy_id, count(*) AS trips, sum(distance_miles) AS miles, sum(speeding_minutes) AS spd,
+             sum(duration_minutes) AS dur, sum(hard_braking_count) AS hb, sum(rapid_acceleration_count) AS acc,
+             sum(sharp_turn_count) AS turn,
+             sum(CASE WHEN is_night_trip THEN distance_miles ELSE 0.0 END) AS night_miles
+      FROM t GROUP BY ALL),
+s AS (SELECT *,
+        greatest(0, 100 - trunc(500 * CASE WHEN dur > 0 THEN spd / dur ELSE 0.0 END))::INT AS speeding_score,
+        greatest(0, 100 - trunc(10 * CASE WHEN miles > 0 THEN hb * 100 / miles ELSE 0.0 END))::INT AS braking_score,
+        greatest(0, 100 - trunc(10 * CASE WHEN miles > 0 THEN acc * 100 / miles ELSE 0.0 END))::INT
+            AS acceleration_score,
+        greatest(0, 100 - trunc(5 * CASE WHEN miles > 0 THEN turn * 100 / miles ELSE 0.0 END))::INT AS cornering_score,
+        greatest(0, 100 - trunc(100 * CASE WHEN miles > 0 THEN night_miles / miles ELSE 0.0 END))::INT AS night_score,
+        CASE WHEN miles < 500 THEN 90 WHEN miles < 1000 THEN 100 WHEN miles < 1500 THEN 95 WHEN miles < 2000 THEN 85
+             ELSE 75 END AS mileage_score
+      FROM a),
+o AS (SELECT *, floor(0.25 * speeding_score + 0.20 * braking_score + 0.15 * acceleration_score
+                      + 0.15 * cornering_score + 0.10 * night_score + 0.15 * mileage_score)::INT AS overall_score FROM s)
+SELECT customer_id, policy_id, trips, miles, speeding_score, braking_score, acceleration_score, cornering_score,
+       night_score, mileage_score, overall_score,
+       CASE WHEN overall_score >= 90 THEN 'A+' WHEN overall_score >= 85 THEN 'A' WHEN overall_score >= 80 THEN 'B+'
+            WHEN overall_score >= 75 THEN 'B' WHEN overall_score >= 70 THEN 'C+' WHEN overall_score >= 65 THEN 'C'
+            ELSE 'D' END AS grade,
+       CASE WHEN overall_score >= 90 THEN 0.75 WHEN overall_score >= 80 THEN 0.85 WHEN overall_score >= 70 THEN 0.95
+            WHEN overall_score >= 60 THEN 1.00 WHEN overall_score >= 50 THEN 1.10 ELSE 1.20 END::DOUBLE AS multiplier
+FROM o
+"""
+
+PAY_PER_MILE_SQL = f"""
+WITH t AS (SELECT * FROM ({TRIP_SUMMARY_SQL})
+           WHERE start_ts >= TIMESTAMPTZ '2024-12-01 00:00:00+00' AND start_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+a AS (SELECT customer_id, policy_id, sum(distance_miles) AS miles,
+             sum(CASE WHEN is_night_trip THEN distance_miles ELSE 0.0 END) AS night_miles,
+             avg(trip_safety_score) AS avg_safety FROM t GROUP BY ALL),
+b AS (SELECT *, round((0.05 * miles * CASE WHEN avg_safety >= 90 THEN 0.8 WHEN avg_safety >= 80 THEN 0.9
+                                           WHEN avg_safety >= 70 THEN 1.0 ELSE 1.15 END
+                       + 0.02 * night_miles + 25 + 50)::DECIMAL(38,9), 2)::DOUBLE AS bill FROM a)
+SELECT customer_id, policy_id, miles, night_miles, avg_safety, bill,
+       round((1200.0 / 12 - bill)::DECIMAL(38,9), 2)::DOUBLE AS savings
+FROM b
+"""
+
+TRIP_PROGRESS_SQL = """
+WITH d AS (SELECT DISTINCT ON (trip_id, timestamp) * FROM telematics_readings),
+f AS (SELECT trip_id, min(timestamp) AS trip_start, arg_min(mileage_total, timestamp) AS m0 FROM d GROUP BY 1)
+SELECT d.trip_id, d.timestamp, f.trip_start, epoch(d.timestamp - f.trip_start) / 60.0 AS minutes_elapsed,
+       (d.mileage_total - f.m0)::INT AS miles_elapsed
+FROM d JOIN f USING (trip_id)
+"""
