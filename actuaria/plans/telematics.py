@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from actuaria.operators import telematics as T
 from actuaria.plans.book import Book
+from actuaria.plans.reference_sql import current_cte
 
 
 def scored_readings(book: Book) -> DataFrame:
@@ -191,3 +192,42 @@ SELECT d.trip_id, d.timestamp, f.trip_start, epoch(d.timestamp - f.trip_start) /
        (d.mileage_total - f.m0)::INT AS miles_elapsed
 FROM d JOIN f USING (trip_id)
 """
+
+DRIVER_RANKINGS_SQL = f"""
+WITH d AS ({DRIVER_SCORES_SQL}), {current_cte("policyholders", "customer_id")},
+j AS (SELECT d.customer_id, d.policy_id, d.overall_score, upper(trim(h.state_code)) AS state_code
+      FROM d LEFT JOIN cur_policyholders h USING (customer_id))
+SELECT customer_id, policy_id, state_code, rank() OVER (ORDER BY overall_score DESC)::INT AS national_rank,
+       rank() OVER (PARTITION BY state_code ORDER BY overall_score DESC)::INT AS state_rank,
+       floor(100.0 * (rank() OVER (ORDER BY overall_score) - 1) / count(*) OVER ())::INT AS percentile
+FROM j
+"""
+
+DRIVER_FEEDBACK_SQL = f"""
+WITH t AS (SELECT * FROM ({TRIP_SUMMARY_SQL})
+           WHERE start_ts >= TIMESTAMPTZ '2024-12-02 00:00:00+00' AND start_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+hb AS (SELECT customer_id, policy_id, sum(hard_braking_count) AS hb FROM t GROUP BY ALL),
+d AS (SELECT d.*, hb.hb FROM ({DRIVER_SCORES_SQL}) d JOIN hb ON hb.customer_id IS NOT DISTINCT FROM d.customer_id
+      AND hb.policy_id IS NOT DISTINCT FROM d.policy_id)
+SELECT customer_id, policy_id,
+       list_filter([CASE WHEN speeding_score >= 95 THEN 'SPEED_MASTER' END,
+                    CASE WHEN braking_score >= 95 THEN 'SMOOTH_OPERATOR' END,
+                    CASE WHEN overall_score >= 90 THEN 'GOLD_DRIVER' END, CASE WHEN trips >= 50 THEN 'ROAD_WARRIOR' END,
+                    CASE WHEN coalesce(hb, 0) = 0 THEN 'BRAKE_CHAMPION' END], lambda x: x IS NOT NULL) AS badges,
+       list_filter([CASE WHEN speeding_score < 70 THEN 'Reduce speeding - Focus on staying within speed limits' END,
+                    CASE WHEN braking_score < 70 THEN 'Avoid hard braking - Increase following distance' END,
+                    CASE WHEN acceleration_score < 70 THEN 'Smooth acceleration - Gradually increase speed' END,
+                    CASE WHEN night_score < 70 THEN 'Limit night driving when possible' END],
+                   lambda x: x IS NOT NULL) AS coaching
+FROM d
+"""
+
+DRIVING_LIVE_SUMMARY_SQL = f"""
+WITH s AS ({SCORED_READINGS_SQL}), a AS (SELECT s.*, x.premium_factor FROM s JOIN ({DRIVING_ALERTS_SQL}) x
+                                         USING (trip_id, timestamp))
+SELECT time_bucket(INTERVAL 5 MINUTE, timestamp) AS window_start, risk_category, count(*) AS readings,
+       count(DISTINCT customer_id) AS drivers, avg(risk_score) AS avg_score, avg(vs) AS avg_speed,
+       avg(premium_factor) AS avg_premium_factor, avg(epoch(arrival_timestamp - timestamp)) AS avg_latency_s,
+       count(*) FILTER (WHERE is_speeding) AS speeding, count(*) FILTER (WHERE is_hard_braking) AS hard_braking
+FROM a GROUP BY ALL
+"""
