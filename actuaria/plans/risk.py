@@ -13,7 +13,7 @@ from actuaria.operators import pricing as PR
 from actuaria.operators import underwriting as UW
 from actuaria.plans.book import Book
 from actuaria.plans.reference_sql import current_cte
-from actuaria.plans.telematics import driver_scores_frame
+from actuaria.plans.telematics import DRIVER_SCORES_SQL, driver_scores_frame
 
 
 def policy_lifecycle(spark: SparkSession, base: str) -> DataFrame:
@@ -571,3 +571,62 @@ SELECT roc_auc, tp, fp, tn, fn, accuracy, precision, recall,
        CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
 FROM r
 """
+
+UNDERWRITING_SCORES_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, {current_cte("claims", "claim_id")},
+d AS (SELECT customer_id, avg(overall_score) AS drive FROM ({DRIVER_SCORES_SQL}) WHERE customer_id IS NOT NULL
+      GROUP BY 1),
+c AS (SELECT customer_id, count(*) AS n, sum(claimed_amount) AS amt FROM cur_claims
+      WHERE loss_date >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND loss_date < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+        AND customer_id IS NOT NULL GROUP BY 1),
+j AS (SELECT h.*, coalesce(c.n, 0) AS claims_3y, c.amt AS claimed_3y, d.drive,
+             floor(((2025 - year(h.date_of_birth)) * 12 + 1 - month(h.date_of_birth)
+                    - CASE WHEN 1 < day(h.date_of_birth) THEN 1 ELSE 0 END) / 12) AS age
+      FROM cur_policyholders h LEFT JOIN c USING (customer_id) LEFT JOIN d USING (customer_id)),
+p AS (SELECT customer_id, credit_score, claims_3y, claimed_3y,
+        CASE WHEN age < 25 THEN 60 WHEN age <= 34 THEN 75 WHEN age <= 55 THEN 95 WHEN age <= 65 THEN 85 ELSE 70 END
+            AS age_score,
+        CASE WHEN credit_score >= 800 THEN 100 WHEN credit_score >= 750 THEN 90 WHEN credit_score >= 700 THEN 80
+             WHEN credit_score >= 650 THEN 70 WHEN credit_score >= 600 THEN 60 ELSE 50 END AS credit_score_pts,
+        CASE WHEN annual_income >= 150000 THEN 100 WHEN annual_income >= 100000 THEN 90
+             WHEN annual_income >= 75000 THEN 80 WHEN annual_income >= 50000 THEN 70 ELSE 60 END AS income_pts,
+        CASE claims_3y WHEN 0 THEN 100 WHEN 1 THEN 80 WHEN 2 THEN 60 WHEN 3 THEN 40 ELSE 20 END AS claims_pts,
+        coalesce(trunc(drive)::INT, 75) AS driving_pts,
+        CASE WHEN state_code IN ('VT', 'ME', 'NH', 'WY', 'IA') THEN 95 WHEN state_code IN ('CA', 'FL', 'TX', 'NY') THEN 70
+             WHEN state_code IN ('MI', 'LA', 'DC') THEN 50 ELSE 75 END AS state_pts
+      FROM j)
+SELECT customer_id, age_score, credit_score_pts, income_pts, claims_3y, driving_pts, state_pts,
+       (0.15 * age_score + 0.20 * credit_score_pts + 0.10 * income_pts + 0.25 * claims_pts + 0.20 * driving_pts
+        + 0.10 * state_pts)::DOUBLE AS weighted,
+       (10 * (0.15 * age_score + 0.20 * credit_score_pts + 0.10 * income_pts + 0.25 * claims_pts + 0.20 * driving_pts
+              + 0.10 * state_pts))::DOUBLE AS overall,
+       credit_score, claimed_3y
+FROM p
+"""
+
+UNDERWRITING_DECISIONS_SQL = f"""
+WITH s AS ({UNDERWRITING_SCORES_SQL})
+SELECT customer_id,
+       CASE WHEN weighted >= 90 THEN 'PREFERRED' WHEN weighted >= 80 THEN 'STANDARD_PLUS' WHEN weighted >= 70 THEN 'STANDARD'
+            WHEN weighted >= 60 THEN 'NON_STANDARD' ELSE 'HIGH_RISK' END AS tier,
+       CASE WHEN weighted >= 90 THEN 0.75 WHEN weighted >= 80 THEN 0.85 WHEN weighted >= 70 THEN 1.0
+            WHEN weighted >= 60 THEN 1.2 ELSE 1.4 END::DOUBLE AS multiplier,
+       CASE WHEN weighted >= 65 THEN 'AUTO_APPROVE' WHEN weighted >= 50 THEN 'MANUAL_REVIEW' ELSE 'AUTO_DECLINE' END
+           AS decision,
+       coalesce(claims_3y >= 3, false) OR coalesce(claimed_3y > 100000, false) OR coalesce(credit_score < 600, false)
+           OR coalesce(driving_pts < 50, false) AS needs_review
+FROM s
+"""
+
+UNDERWRITING_SUMMARY_SQL = f"""
+WITH d AS ({UNDERWRITING_DECISIONS_SQL}), s AS ({UNDERWRITING_SCORES_SQL})
+SELECT tier, count(*) AS customers, avg(overall) AS avg_overall, avg(multiplier) AS avg_multiplier,
+       count(*) FILTER (WHERE decision = 'AUTO_APPROVE') AS approvals,
+       count(*) FILTER (WHERE decision = 'MANUAL_REVIEW') AS manual_reviews, count(*) FILTER (WHERE needs_review) AS flagged
+FROM d JOIN s USING (customer_id) GROUP BY tier
+"""
+
+UNDERWRITING_SCORE_ROWS_SQL = f"""
+SELECT customer_id, age_score, credit_score_pts, income_pts, claims_3y, driving_pts, state_pts, weighted, overall
+FROM ({UNDERWRITING_SCORES_SQL})
+"""
