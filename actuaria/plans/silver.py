@@ -300,3 +300,94 @@ SELECT *, CASE WHEN annual_premium IS NULL THEN NULL
                ELSE 0 END::DECIMAL(38,2) AS earned_premium
 FROM cur_policies
 """
+
+AGENT_METRICS_SQL = f"""
+WITH {current_cte("agents", "agent_id")}
+SELECT region_code, agent_type, count(*) AS agent_count, sum(ytd_premium_volume) AS total_premium,
+       avg(ytd_premium_volume::DOUBLE) AS avg_premium, avg(retention_rate::DOUBLE) AS avg_retention,
+       avg(performance_rating) AS avg_rating
+FROM cur_agents WHERE agent_status = 'Active' GROUP BY ALL
+"""
+
+STAMP_AND_CONFORM_BRONZE_SQL = """
+SELECT customer_id, first_name || ' ' || last_name AS full_name, coalesce(source_system, 'CRM') AS source_system,
+       ingestion_timestamp::DATE AS ingestion_date,
+       lower(md5(concat_ws('|', coalesce(customer_id, ''), coalesce(first_name, ''), coalesce(last_name, ''),
+                           coalesce(email, ''), coalesce(phone, '')))) AS record_hash
+FROM policyholders
+"""
+
+STANDARDIZE_CONTACTS_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}
+SELECT customer_id,
+       array_to_string(list_transform(string_split(lower(trim(first_name)), ' '),
+                                      lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS first_name,
+       array_to_string(list_transform(string_split(lower(trim(last_name)), ' '),
+                                      lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS last_name,
+       lower(trim(email)) AS email, nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone,
+       upper(trim(state_code)) AS state_code
+FROM cur_policyholders
+"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH ch AS (SELECT DISTINCT ON (customer_id, _commit_version, _change_type) * FROM policyholders
+            WHERE _change_type <> 'update_preimage'),
+kept AS (SELECT * FROM ch WHERE customer_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+         AND coalesce(regexp_full_match(email, '{EMAIL_PATTERN}'), false) AND coalesce(length(state_code) = 2, false)),
+l AS (SELECT *, _change_type = 'delete' AS is_del,
+             lag(struct_pack(first_name, last_name, email, phone, address_line1, city, state_code, customer_status,
+                             customer_segment)) OVER (PARTITION BY customer_id ORDER BY _commit_version) AS prev
+      FROM kept),
+o AS (SELECT *, NOT is_del AND (prev IS NULL OR prev IS DISTINCT FROM
+             struct_pack(first_name, last_name, email, phone, address_line1, city, state_code, customer_status,
+                         customer_segment)) AS opens FROM l),
+v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY _commit_version
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS record_version FROM o),
+g AS (SELECT customer_id, record_version, min(_commit_timestamp) FILTER (WHERE opens) AS effective_start,
+             max(_commit_timestamp) FILTER (WHERE is_del) AS deleted_at,
+             arg_max(struct_pack(first_name, last_name, email, phone, address_line1, city, state_code, customer_status,
+                                 customer_segment, credit_score, annual_income), _commit_version)
+                 FILTER (WHERE NOT is_del) AS x
+      FROM v WHERE record_version >= 1 GROUP BY 1, 2),
+e AS (SELECT *, coalesce(lead(effective_start) OVER (PARTITION BY customer_id ORDER BY record_version), deleted_at)
+                 AS effective_end FROM g)
+SELECT customer_id, record_version::INT AS record_version, effective_start, effective_end,
+       effective_end IS NULL AS is_current, x.first_name, x.last_name, x.email, x.phone, x.address_line1, x.city,
+       x.state_code, x.customer_status, x.customer_segment, x.credit_score, x.annual_income
+FROM e
+"""
+
+CUSTOMER_VERSION_HISTORY_SQL = f"""
+WITH h AS ({CUSTOMER_HISTORY_SQL})
+SELECT customer_id, record_version, effective_start, effective_end, is_current, email, customer_status
+FROM h WHERE customer_id IN (SELECT data_subject_id FROM privacy_requests)
+"""
+
+def _snapshot_sql(at: str, name: str) -> str:
+    return (f"{name} AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id "
+            f"ORDER BY _commit_version DESC) AS _rn FROM policyholders WHERE _change_type <> 'update_preimage' "
+            f"AND _commit_timestamp < TIMESTAMPTZ '{at} 00:00:00+00') WHERE _rn = 1 AND _change_type <> 'delete')")
+
+
+CUSTOMER_SNAPSHOT_SCD2_MERGE_SQL = f"""
+WITH {_snapshot_sql('2024-07-01', 's1')}, {_snapshot_sql('2025-01-01', 's2')},
+d1 AS (SELECT customer_id, 1 AS record_version, TIMESTAMPTZ '2024-07-01 00:00:00+00' AS effective_start,
+              NULL::TIMESTAMPTZ AS effective_end, true AS is_current, first_name, last_name, email, phone,
+              address_line1, city, state_code, customer_status, customer_segment, annual_income FROM s1),
+ch AS (SELECT d1.customer_id FROM d1 JOIN s2 USING (customer_id)
+       WHERE (d1.first_name, d1.last_name, d1.email, d1.phone, d1.address_line1, d1.city, d1.state_code,
+              d1.customer_status, d1.customer_segment, d1.annual_income) IS DISTINCT FROM
+             (s2.first_name, s2.last_name, s2.email, s2.phone, s2.address_line1, s2.city, s2.state_code,
+              s2.customer_status, s2.customer_segment, s2.annual_income))
+SELECT customer_id, record_version, effective_start,
+       CASE WHEN customer_id IN (SELECT customer_id FROM ch) THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' END
+           AS effective_end,
+       customer_id NOT IN (SELECT customer_id FROM ch) AS is_current, email, customer_status, annual_income
+FROM d1
+UNION ALL
+SELECT customer_id, 2, TIMESTAMPTZ '2025-01-01 00:00:00+00', NULL, true, email, customer_status, annual_income
+FROM s2 WHERE customer_id IN (SELECT customer_id FROM ch)
+UNION ALL
+SELECT customer_id, 1, TIMESTAMPTZ '2025-01-01 00:00:00+00', NULL, true, email, customer_status, annual_income
+FROM s2 WHERE customer_id NOT IN (SELECT customer_id FROM s1)
+"""
