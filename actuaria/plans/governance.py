@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actuaria.operators import audit as AU
-from actuaria.plans import gold
+from actuaria.plans import gold, silver
 from actuaria.operators import fraud as FR
 from actuaria.operators import governance as G
 from actuaria.operators import privacy as P
@@ -287,3 +287,19 @@ SELECT 'login_events', TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 2555 DAY,
        count(*) FILTER (WHERE auth_timestamp < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 2555 DAY)
 FROM login_events
 """
+
+ERASE_SUBJECTS_SQL = f"""
+WITH h AS ({silver.CUSTOMER_HISTORY_SQL}), d AS ({LEGAL_HOLD_SQL}),
+a AS (SELECT d.data_subject_id AS customer_id, arg_min(d.request_id, (r.request_date, d.request_id)) AS rid
+      FROM d JOIN privacy_requests r USING (request_id) WHERE decision = 'APPROVED' GROUP BY 1)
+SELECT h.customer_id, h.record_version,
+       CASE WHEN a.rid IS NOT NULL THEN 'ANONYMIZED' ELSE h.first_name END AS first_name,
+       CASE WHEN a.rid IS NOT NULL THEN 'CUSTOMER' ELSE h.last_name END AS last_name,
+       CASE WHEN a.rid IS NOT NULL THEN 'deleted_' || h.customer_id || '@anonymized.local' ELSE h.email END AS email,
+       CASE WHEN a.rid IS NOT NULL THEN 'XXX-XXX-XXXX' ELSE h.phone END AS phone,
+       CASE WHEN a.rid IS NOT NULL THEN 'DELETED' ELSE h.address_line1 END AS address_line1,
+       CASE WHEN a.rid IS NOT NULL THEN 'DELETED' ELSE h.city END AS city,
+       CASE WHEN a.rid IS NOT NULL THEN 'XX' ELSE h.state_code END AS state_code,
+       a.rid IS NOT NULL AS is_anonymized, a.rid AS request_id
+FROM h LEFT JOIN a USING (customer_id)
+"""

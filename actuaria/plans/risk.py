@@ -630,3 +630,19 @@ UNDERWRITING_SCORE_ROWS_SQL = f"""
 SELECT customer_id, age_score, credit_score_pts, income_pts, claims_3y, driving_pts, state_pts, weighted, overall
 FROM ({UNDERWRITING_SCORES_SQL})
 """
+
+PORTFOLIO_PROFILE_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, {current_cte("policies", "policy_id")},
+{current_cte("claims", "claim_id")},
+g AS (SELECT 'customer_state' AS section, coalesce(state_code, 'UNKNOWN') AS dim1, '' AS dim2, count(*) AS row_count
+      FROM cur_policyholders GROUP BY 2
+      UNION ALL SELECT 'customer_segment', coalesce(customer_segment, 'UNKNOWN'), '', count(*) FROM cur_policyholders
+      GROUP BY 2
+      UNION ALL SELECT 'policy', coalesce(policy_type, 'UNKNOWN'), coalesce(policy_status, 'UNKNOWN'), count(*)
+      FROM cur_policies GROUP BY 2, 3
+      UNION ALL SELECT 'claim', coalesce(claim_type, 'UNKNOWN'), coalesce(claim_status, 'UNKNOWN'), count(*)
+      FROM cur_claims GROUP BY 2, 3),
+r AS (SELECT *, 100.0 * row_count / sum(row_count) OVER (PARTITION BY section) AS share_pct,
+             rank() OVER (PARTITION BY section ORDER BY row_count DESC, dim1, dim2)::INT AS rank_in_section FROM g)
+SELECT * FROM r WHERE section <> 'customer_state' OR rank_in_section <= 10
+"""
