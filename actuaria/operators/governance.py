@@ -221,11 +221,20 @@ def secure_view(entity: str, frames: dict[str, DataFrame], principal: DataFrame)
             .alias("ssn"), "first_name", "last_name", "state_code", "assigned_region",
             amount_for_group(F.col("annual_income")).alias("annual_income"))
     elif entity == "policies":
-        df = _with_principal(frames["policies"].join(region_of, "customer_id", "left"), principal)
+        # policies with at least one claim by a customer of the principal's region (an existence test
+        # inside the OR of the row rule, evaluated as a left join to the distinct qualifying policy ids)
+        claim_regions = (frames["claims"].select("policy_id", "customer_id")
+                         .join(region_of.select("customer_id", F.col("_c_region").alias("_claim_region")),
+                               "customer_id")
+                         .join(F.broadcast(principal.select("p_region")), F.col("_claim_region") == F.col("p_region"))
+                         .select("policy_id").distinct().withColumn("_claim_in_region", F.lit(True)))
+        df = _with_principal(frames["policies"].join(region_of, "customer_id", "left")
+                             .join(claim_regions, "policy_id", "left"), principal)
         visible = everyone | role.isin("ANALYST", "DATA_SCIENTIST", "FINANCE") | \
             ((role == "AGENT") & (R.is_true(F.col("writing_agent_id") == F.col("p_agent"))
                                   | R.is_true(F.col("servicing_agent_id") == F.col("p_agent")))) | \
-            (role.isin(*REGION_GROUPS) & R.is_true(F.col("_c_region") == F.col("p_region")))
+            (role.isin("UNDERWRITER", "CLAIMS_MANAGER") & R.is_true(F.col("_c_region") == F.col("p_region"))) | \
+            ((role == "CLAIMS_ADJUSTER") & R.is_true(F.col("_claim_in_region")))
         out = df.filter(visible).select("policy_id", "customer_id", "policy_type", "policy_status",
                                         amount_for_group(F.col("annual_premium")).alias("annual_premium"),
                                         amount_for_group(F.col("coverage_amount")).alias("coverage_amount"))

@@ -90,3 +90,20 @@ def test_principal_uses_newest_valid_grant(spark):
         "agent_id string, effective_date date, expiration_date date, is_active boolean")
     got = {r.user_id: (r.role, r.grant_id) for r in G.resolve_principals(grants).collect()}
     assert got == {"U1": ("UNDERWRITER", 2), "U2": ("GUEST", None)}
+
+
+def test_adjuster_sees_policies_with_a_claim_in_region(spark, customers):
+    policies = spark.createDataFrame(
+        [("P1", "C2", "Auto", "Active", Decimal("100.00"), Decimal("1000.00"), None, None),
+         ("P2", "C2", "Home", "Active", Decimal("100.00"), Decimal("1000.00"), None, None),
+         ("P3", "C1", "Auto", "Active", Decimal("100.00"), Decimal("1000.00"), None, None)],
+        "policy_id string, customer_id string, policy_type string, policy_status string, "
+        "annual_premium decimal(12,2), coverage_amount decimal(15,2), writing_agent_id string, "
+        "servicing_agent_id string")
+    # the claim on P1 is filed by a West customer, although the policy holder lives in the East
+    claims = spark.createDataFrame([("K1", "P1", "C1")], "claim_id string, policy_id string, customer_id string")
+    frames = {"customers": customers, "policies": policies, "claims": claims}
+    west_adjuster = G.principal_row(principals(spark, "CLAIMS_ADJUSTER", region="West"), "U1")
+    assert [r.policy_id for r in G.secure_view("policies", frames, west_adjuster).collect()] == ["P1"]
+    east_uw = G.principal_row(principals(spark, "UNDERWRITER", region="East"), "U1")
+    assert sorted(r.policy_id for r in G.secure_view("policies", frames, east_uw).collect()) == ["P1", "P2"]
