@@ -52,5 +52,11 @@ class Book:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """Telematics readings with exact repeats removed (one row per trip and timestamp)."""
-        return self.raw("telematics_readings").dropDuplicates(["trip_id", "timestamp"])
+        """Telematics readings with exact repeats removed (one row per trip and timestamp).
+
+        The readings are hash-partitioned by trip once; the de-duplication, the
+        per-trip aggregates and the per-trip windows all reuse that partitioning,
+        so the largest table is shuffled a single time.  Trips are short, so no
+        partition is dominated by one key even when a customer owns many trips.
+        """
+        return self.raw("telematics_readings").repartition("trip_id").dropDuplicates(["trip_id", "timestamp"])
