@@ -7,6 +7,7 @@ import pytest
 
 from actuaria.operators import governance as G
 
+# Made-up people for the test (identifiers, SSNs, emails and phones are not real).
 CUSTOMERS = [
     # customer_id, ssn, email, phone, dob, credit, region, agent, branch, fraud_flag, first, last, state, income
     ("C1", "123-45-6789", "jane.doe@example.com", "(555) 123-4567", dt.date(1980, 5, 17), 760, "West", "A1", "B1",
@@ -81,6 +82,7 @@ def test_secure_claims_view_rounds_amounts_and_filters(spark, customers):
 
 
 def test_principal_uses_newest_valid_grant(spark):
+    # made-up grants for the test
     grants = spark.createDataFrame([
         (1, "U1", "AGENT", "West", None, None, "A1", dt.date(2020, 1, 1), None, True),
         (2, "U1", "UNDERWRITER", "East", None, None, None, dt.date(2023, 1, 1), None, True),
