@@ -10,6 +10,7 @@ from actuaria.plans import gold, silver
 from actuaria.operators import fraud as FR
 from actuaria.operators import governance as G
 from actuaria.operators import privacy as P
+from actuaria.functions.text import CARD_PATTERN, LOOSE_EMAIL_PATTERN, PHONE_PATTERN, SSN_PATTERN
 from actuaria.operators import quality as Q
 from actuaria.plans.book import Book
 from actuaria.plans.reference_sql import current_cte
@@ -303,3 +304,79 @@ SELECT h.customer_id, h.record_version,
        a.rid IS NOT NULL AS is_anonymized, a.rid AS request_id
 FROM h LEFT JOIN a USING (customer_id)
 """
+
+MASK_BY_ROLE_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}
+SELECT customer_id,
+       CASE WHEN ssn IS NULL THEN NULL ELSE 'XXX-XX-' || right(ssn, 4) END AS ssn,
+       CASE WHEN email IS NULL THEN NULL
+            ELSE left(email, 3) || '***' || coalesce(regexp_extract(email, '^[^@]*(@.*)$', 1), '') END AS email,
+       CASE WHEN phone IS NULL THEN NULL ELSE 'XXX-XXX-' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 4) END
+           AS phone,
+       strftime(date_of_birth, '%Y-%m-%d') AS date_of_birth, credit_score::VARCHAR AS credit_score
+FROM cur_policyholders
+"""
+
+FILTER_ROWS_BY_ROLE_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, p AS (SELECT * FROM ({RESOLVE_PRINCIPALS_SQL})
+                                                           WHERE user_id = 'USR0000000002')
+SELECT c.customer_id, p.role
+FROM cur_policyholders c, p
+WHERE p.role IN ('EXECUTIVE', 'COMPLIANCE_OFFICER', 'AUDITOR', 'ANALYST')
+   OR (p.role = 'AGENT' AND c.assigned_agent_id = p.agent_id)
+   OR (p.role IN ('UNDERWRITER', 'CLAIMS_ADJUSTER') AND c.assigned_region = p.region)
+   OR (p.role = 'CUSTOMER_SERVICE' AND c.branch_id = p.branch_id)
+   OR (p.role = 'FRAUD_ANALYST' AND coalesce(c.fraud_flag, false))
+"""
+
+PORTABILITY_EXPORT_SQL = f"""
+WITH {current_cte("policyholders", "customer_id")}, {current_cte("policies", "policy_id")},
+{current_cte("claims", "claim_id")},
+p AS (SELECT customer_id, list(struct_pack(policy_id, policy_type, policy_status, annual_premium) ORDER BY policy_id)
+                              AS policies FROM cur_policies WHERE customer_id IS NOT NULL GROUP BY 1),
+c AS (SELECT customer_id, list(struct_pack(claim_id, claim_status, claimed_amount) ORDER BY claim_id) AS claims
+      FROM cur_claims WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT h.customer_id, h.first_name, h.last_name, h.email, coalesce(p.policies, []) AS policies,
+       coalesce(c.claims, []) AS claims
+FROM cur_policyholders h LEFT JOIN p USING (customer_id) LEFT JOIN c USING (customer_id)
+"""
+
+_PII_TABLES = ["policyholders", "policies", "claims", "payments", "agents"]
+
+
+def _pii_sql(table: str) -> str:
+    from actuaria.plans.quality import _column_types
+    cols = [c for c, t in _column_types(table) if t == "string"]
+    parts = []
+    for c in cols:
+        v = f"trim({c})"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+            f"count(DISTINCT {v}) AS distinct_count, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+            f"count({c}) AS nn, count(*) FILTER (WHERE regexp_full_match({v}, '{SSN_PATTERN}')) AS ssn, "
+            f"count(*) FILTER (WHERE regexp_full_match({v}, '{LOOSE_EMAIL_PATTERN}')) AS email, "
+            f"count(*) FILTER (WHERE regexp_full_match({v}, '{PHONE_PATTERN}')) AS phone, "
+            f"count(*) FILTER (WHERE regexp_full_match({v}, '{CARD_PATTERN}')) AS card FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+DISCOVER_PII_SQL = f"""
+WITH s AS ({" UNION ALL ".join(_pii_sql(t) for t in _PII_TABLES)}),
+k AS (SELECT *, CASE WHEN ssn > nn / 2 THEN 'SSN' WHEN email > nn / 2 THEN 'EMAIL' WHEN phone > nn / 2 THEN 'PHONE'
+                     WHEN card > nn / 2 THEN 'CREDIT_CARD'
+                     WHEN lower(column_name) LIKE '%birth%' OR lower(column_name) LIKE '%dob%' THEN 'DATE_OF_BIRTH'
+                     WHEN lower(column_name) LIKE '%address%' OR lower(column_name) LIKE '%street%' THEN 'ADDRESS'
+                     WHEN lower(column_name) LIKE '%name%' THEN 'NAME' ELSE 'NONE' END AS pii_type FROM s)
+SELECT table_name, column_name, pii_type,
+       CASE pii_type WHEN 'SSN' THEN 95 WHEN 'EMAIL' THEN 90 WHEN 'PHONE' THEN 90 WHEN 'CREDIT_CARD' THEN 95
+            WHEN 'DATE_OF_BIRTH' THEN 85 WHEN 'ADDRESS' THEN 80 WHEN 'NAME' THEN 75 ELSE 0 END AS confidence,
+       row_count, distinct_count, null_count
+FROM k
+"""
+
+PII_INVENTORY_BY_TABLE_SQL = f"""
+WITH d AS ({DISCOVER_PII_SQL})
+SELECT table_name, list_sort(list(column_name)) AS pii_columns, count(*) AS pii_count,
+       count(*) FILTER (WHERE confidence >= 90) AS high_confidence
+FROM d WHERE pii_type <> 'NONE' GROUP BY table_name
+"""

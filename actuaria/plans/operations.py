@@ -126,3 +126,12 @@ i AS (SELECT 'High' AS priority, 'Failed Jobs Wasting Resources' AS issue, count
       UNION ALL SELECT 'Low', 'Oversized Clusters', count(*), NULL FROM c WHERE num_workers > 10)
 SELECT 'Jobs' AS category, priority, issue, n AS runs_affected, s AS potential_savings FROM i WHERE n > 0
 """
+
+METRIC_SUMMARY_SQL = """
+WITH m AS (SELECT 'job_duration_seconds' AS metric_name, duration_seconds AS value FROM job_runs
+           UNION ALL SELECT 'job_workers', num_workers::DOUBLE FROM job_runs
+           UNION ALL SELECT 'access_execution_ms', execution_time_ms::DOUBLE FROM access_log
+           UNION ALL SELECT 'access_record_count', record_count::DOUBLE FROM access_log)
+SELECT metric_name, count(*) AS count, min(value) AS min, max(value) AS max, avg(value) AS mean, sum(value) AS total
+FROM m WHERE value IS NOT NULL GROUP BY 1
+"""

@@ -231,3 +231,25 @@ SELECT time_bucket(INTERVAL 5 MINUTE, timestamp) AS window_start, risk_category,
        count(*) FILTER (WHERE is_speeding) AS speeding, count(*) FILTER (WHERE is_hard_braking) AS hard_braking
 FROM a GROUP BY ALL
 """
+
+FLEET_SUMMARY_SQL = f"""
+WITH t AS (SELECT * FROM ({TRIP_SUMMARY_SQL})
+           WHERE start_ts >= TIMESTAMPTZ '2024-12-02 00:00:00+00' AND start_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+{current_cte("policies", "policy_id")},
+f AS (SELECT DISTINCT customer_id FROM cur_policies WHERE lower(trim(policy_type)) = 'commercial'
+      AND customer_id IS NOT NULL),
+ft AS (SELECT t.* FROM t JOIN f USING (customer_id)),
+v AS (SELECT r.customer_id, count(DISTINCT r.vehicle_id) AS vehicles FROM telematics_readings r
+      WHERE r.trip_id IN (SELECT trip_id FROM ft) GROUP BY 1),
+d AS (SELECT customer_id, device_id, avg(trip_risk_score::DOUBLE) AS avg_risk FROM ft GROUP BY ALL),
+dl AS (SELECT customer_id, list(struct_pack(device_id, avg_risk) ORDER BY avg_risk DESC, device_id) AS device_risk
+       FROM d GROUP BY 1),
+g AS (SELECT customer_id, count(DISTINCT device_id) AS devices, count(*) AS trips, sum(distance_miles) AS miles,
+             avg(trip_safety_score::DOUBLE) AS avg_safety,
+             sum(hard_braking_count + rapid_acceleration_count + sharp_turn_count) AS events,
+             sum(speeding_minutes) / 60 AS speeding_hours, count(*) FILTER (WHERE trip_risk_score >= 80) AS high_risk_trips,
+             count(*) FILTER (WHERE is_night_trip) AS night_trips FROM ft GROUP BY 1)
+SELECT g.customer_id, devices, coalesce(vehicles, 0) AS vehicles, trips, miles, avg_safety, events, speeding_hours,
+       high_risk_trips, night_trips, device_risk
+FROM g LEFT JOIN v USING (customer_id) LEFT JOIN dl USING (customer_id)
+"""
