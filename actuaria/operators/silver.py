@@ -24,16 +24,8 @@ HISTORY_VALUE_COLUMNS = ["first_name", "last_name", "email", "phone", "address_l
                          "annual_income"]
 
 
-def _null_safe_differs(cols: Sequence[str], prev_prefix: str) -> F.Column:
-    cond = None
-    for c in cols:
-        term = ~F.col(c).eqNullSafe(F.col(prev_prefix + c))
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str],
-                 value_cols: Sequence[str]) -> DataFrame:
+                 value_cols: Sequence[str], chunk_versions: int = 3600) -> DataFrame:
     """Type-2 history from an ordered change log.
 
     ``changes`` holds non-pre-image rows with ``_commit_version``,
@@ -42,30 +34,54 @@ def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str],
     version; other rows overwrite the open version; a delete closes it.
     Output: key, record_version, effective_start, effective_end, is_current
     and the version's latest values.
+
+    Ordered work is bounded even when one key owns a large share of changes:
+    rows are ordered only within (key, chunk of ``chunk_versions`` commit
+    versions); the value carried from the previous chunk and the count of
+    versions opened before a chunk come from a per-(key, chunk) table (one
+    row per chunk); a version's end is the next version's start, found by an
+    equi-join on (key, version + 1) rather than an ordered pass per key.
     """
-    w = Window.partitionBy(key).orderBy("_commit_version")
     is_delete = F.col("_change_type") == "delete"
-    prev = F.lag(F.struct(*[F.col(c).alias("p_" + c) for c in tracked])).over(w)
-    staged = (changes.select(key, "_commit_version", "_commit_timestamp", "_change_type",
-                             *sorted(set(tracked) | set(value_cols)))
-              .withColumn("_prev", prev)
-              .select("*", *[F.col("_prev.p_" + c).alias("p_" + c) for c in tracked])
-              .withColumn("_opens", (~is_delete) & (F.col("_prev").isNull() | _null_safe_differs(tracked, "p_")))
-              .withColumn("record_version",
-                          F.sum(F.col("_opens").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    tracked_struct = F.struct(*[F.col(c).alias(c) for c in tracked])
+    rows = (changes.select(key, "_commit_version", "_commit_timestamp", "_change_type",
+                           *sorted(set(tracked) | set(value_cols)))
+            .withColumn("_chunk", F.floor(F.col("_commit_version") / chunk_versions))
+            .withColumn("_t", tracked_struct))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_commit_version")
+    rows = (rows.withColumn("_prev_local", F.lag("_t").over(in_chunk))
+            .withColumn("_first", F.row_number().over(in_chunk) == 1))
+    # last tracked values of each chunk, passed on to the next chunk of the key (one row per chunk)
+    chunks = rows.groupBy(key, "_chunk").agg(F.max_by("_t", "_commit_version").alias("_last_t"))
+    by_chunk = Window.partitionBy(key).orderBy("_chunk")
+    chunks = chunks.withColumn("_carry", F.lag("_last_t").over(by_chunk)).drop("_last_t")
+    rows = rows.join(chunks, [key, "_chunk"], "left")
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_local"))
+    differs = None
+    for c in tracked:
+        term = ~F.col(c).eqNullSafe(prev[c])
+        differs = term if differs is None else differs | term
+    rows = rows.withColumn("_opens", (~is_delete & (prev.isNull() | differs)).cast("int"))
+    # versions opened before each chunk of a key
+    opened = rows.groupBy(key, "_chunk").agg(F.sum("_opens").alias("_n"))
+    opened = opened.withColumn("_before", F.coalesce(
+        F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    running = F.sum("_opens").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    staged = (rows.join(opened, [key, "_chunk"], "left")
+              .withColumn("record_version", F.col("_before") + running)
               .filter(F.col("record_version") >= 1))
     values = F.struct(*[F.col(c) for c in value_cols])
     versions = (staged.groupBy(key, "record_version")
-                .agg(F.min(F.when(F.col("_opens"), F.col("_commit_timestamp"))).alias("effective_start"),
+                .agg(F.min(F.when(F.col("_opens") == 1, F.col("_commit_timestamp"))).alias("effective_start"),
                      F.max_by(F.when(~is_delete, values), F.when(~is_delete, F.col("_commit_version"))).alias("_v"),
                      F.max(F.when(is_delete, F.col("_commit_timestamp"))).alias("_deleted_at")))
-    wv = Window.partitionBy(key).orderBy("record_version")
-    end = F.coalesce(F.lead("effective_start").over(wv), F.col("_deleted_at"))
-    return (versions.withColumn("effective_end", end)
-            .select(key, F.col("record_version").cast("int").alias("record_version"),
-                    "effective_start", "effective_end",
-                    F.col("effective_end").isNull().alias("is_current"),
-                    *[F.col("_v." + c).alias(c) for c in value_cols]))
+    nxt = versions.select(key, (F.col("record_version") - 1).alias("record_version"),
+                          F.col("effective_start").alias("_next_start"))
+    out = versions.join(nxt, [key, "record_version"], "left") \
+        .withColumn("effective_end", F.coalesce(F.col("_next_start"), F.col("_deleted_at")))
+    return out.select(key, F.col("record_version").cast("int").alias("record_version"),
+                      "effective_start", "effective_end", F.col("effective_end").isNull().alias("is_current"),
+                      *[F.col("_v." + c).alias(c) for c in value_cols])
 
 
 def customer_history(validated_changes: DataFrame) -> DataFrame:

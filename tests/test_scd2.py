@@ -66,3 +66,22 @@ def test_merge_keeps_keys_missing_from_snapshot(spark):
                      "2025-01-01")
     assert sorted((r.customer_id, r.record_version, r.is_current) for r in out.collect()) == [
         ("C1", 1, True), ("C2", 1, True)]
+
+
+def test_history_does_not_depend_on_chunking_for_a_hot_key(spark):
+    import random
+    rnd = random.Random(9)
+    rows = []
+    for v in range(1, 400):
+        key = "HOT" if v % 4 else f"C{v % 13}"
+        email = rnd.choice(["a@x.io", "b@x.io", None])
+        city = rnd.choice(["Rome", "Oslo"])
+        kind = "insert" if v < 14 else "update_postimage"
+        rows.append((key, email, city, rnd.randint(300, 850), kind, v * 10, ts(1 + v % 27)))
+    rows.append(("C3", None, "Rome", 1, "delete", 5000, ts(28)))
+    changes = spark.createDataFrame(rows, SCHEMA)
+    one = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=10 ** 9)
+    many = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=7)
+    assert one.count() == many.count() > 50
+    assert one.exceptAll(many).count() == 0
+    assert many.groupBy("customer_id").agg(F.count_if("is_current").alias("c")).filter("c > 1").count() == 0
