@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions import rules as R
+from actuaria.functions.joins import counts_below
 from actuaria.operators.geography import attach_region
 
 
@@ -236,24 +237,21 @@ def agent_hierarchy(agents: DataFrame, max_depth: int | None = None) -> DataFram
 def claim_peer_signals(claims: DataFrame) -> DataFrame:
     """Percent ranks within claim type, duplicate flag, repair-shop sharing counts.
 
-    Percent ranks come from counts per distinct (type, value) with a running
-    count ordered by value, joined back; shop and duplicate counts are grouped
-    aggregates joined back.  No pairs of claims are formed.
+    Percent ranks come from counts per distinct (type, value) ranked with
+    bounded running sums (value buckets, then values within a bucket), joined
+    back; shop and duplicate counts are grouped aggregates joined back.  No
+    pairs of claims are formed and no claim type is ordered in one task.
     """
-    def pct_rank(df, value, name):
-        vals = df.filter(F.col(value).isNotNull() & F.col("claim_type").isNotNull())
-        cnt = vals.groupBy("claim_type", value).agg(F.count(F.lit(1)).alias("_c"))
-        w = Window.partitionBy("claim_type").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        wn = Window.partitionBy("claim_type")
-        ranked = (cnt.withColumn("_below", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-                  .withColumn("_n", F.sum("_c").over(wn))
-                  .select(F.col("claim_type").alias("_t"), F.col(value).alias("_v"),
-                          F.when(F.col("_n") > 1, F.col("_below") / (F.col("_n") - 1)).otherwise(0.0).alias(name)))
-        return ranked
+    def pct_rank(df, value, name, scale):
+        vals = df.filter(F.col("claim_type").isNotNull())
+        ranked = counts_below(vals, ["claim_type"], value, scale)
+        return ranked.select(F.col("claim_type").alias("_t"), F.col(value).alias("_v"),
+                             F.when(F.col("total") > 1, F.col("below") / (F.col("total") - 1)).otherwise(0.0)
+                             .alias(name))
     ratio = F.when(F.col("claimed_amount") > 0, (F.col("paid_amount") / F.col("claimed_amount")).cast("double"))
     base = claims.withColumn("_ratio", ratio).withColumn("_loss_day", F.to_date("loss_date"))
-    amt = pct_rank(base, "claimed_amount", "amount_pct")
-    st = pct_rank(base, "_ratio", "settlement_pct")
+    amt = pct_rank(base, "claimed_amount", "amount_pct", 1.0)
+    st = pct_rank(base, "_ratio", "settlement_pct", 1000.0)
     dup = (base.filter(F.col("policy_id").isNotNull() & F.col("claim_type").isNotNull() & F.col("_loss_day").isNotNull())
            .groupBy("policy_id", "claim_type", "_loss_day").agg(F.count(F.lit(1)).alias("_same")))
     shop = (base.filter(F.col("repair_shop_id").isNotNull()).groupBy("repair_shop_id")

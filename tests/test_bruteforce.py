@@ -110,3 +110,18 @@ def test_queries_survive_odd_rows(spark, data_root):
         assert job(spark, odd).count() >= 0
     cur = gold.customer_value(spark, odd)
     assert cur.groupBy("customer_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_counts_below_matches_brute_force_with_a_dominant_group(spark):
+    from actuaria.functions.joins import counts_below
+    rnd = random.Random(21)
+    rows = [("BIG" if rnd.random() < 0.7 else rnd.choice(["A", None]), round(rnd.uniform(0, 50), 1)) for _ in range(400)]
+    rows += [("A", None), (None, None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.v): (r.below, r.at, r.total) for r in counts_below(df, ["g"], "v", scale=0.1).collect()}
+    for g, v in set(rows):
+        if v is None:
+            assert (g, v) not in got
+            continue
+        same = [x for gg, x in rows if gg == g and x is not None]
+        assert got[(g, v)] == (sum(1 for x in same if x < v), sum(1 for x in same if x == v), len(same))
