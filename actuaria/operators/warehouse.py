@@ -59,13 +59,18 @@ def agent_scorecard(agents: DataFrame, policies: DataFrame, claims: DataFrame) -
           .withColumn("retention", R.safe_div(F.col("_active"), F.col("_non_pending")).cast("double"))
           .withColumn("loss_ratio", R.nonzero_div(F.coalesce("_paid", F.lit(0)).cast("double"),
                                                   F.col("premium").cast("double"))))
-    # ranks by premium: counts of agents per (region, premium) are joined back as cumulative counts
-    w_region = Window.partitionBy("region_code").orderBy(F.col("premium").desc())
-    w_company = Window.orderBy(F.col("premium").desc())
-    n = Window.partitionBy()
-    return (df.withColumn("region_rank", F.rank().over(w_region).cast("int"))
-            .withColumn("company_rank", F.rank().over(w_company).cast("int"))
-            .withColumn("_n", F.count(F.lit(1)).over(n))
+    # rank by premium = 1 + agents with a larger premium: counted per distinct premium with bounded
+    # running sums (no company-wide sort), then joined back
+    company = counts_below(df, [], "premium", 0.001).select(
+        F.col("premium").alias("_p"), (F.col("total") - F.col("below") - F.col("at") + 1).alias("company_rank"),
+        F.col("total").alias("_n"))
+    region = counts_below(df, ["region_code"], "premium", 0.001).select(
+        F.col("region_code").alias("_r"), F.col("premium").alias("_rp"),
+        (F.col("total") - F.col("below") - F.col("at") + 1).alias("region_rank"))
+    df = (df.join(company, F.col("premium") == F.col("_p"), "left")
+          .join(region, F.col("region_code").eqNullSafe(F.col("_r")) & (F.col("premium") == F.col("_rp")), "left"))
+    return (df.withColumn("region_rank", F.col("region_rank").cast("int"))
+            .withColumn("company_rank", F.col("company_rank").cast("int"))
             .withColumn("percentile", F.when(F.col("_n") > 1, (F.col("company_rank") - 1) / (F.col("_n") - 1))
                         .otherwise(0.0).cast("double"))
             .select("agent_id", "region_code", "policies", "premium", "product_types", "commission", "retention",
