@@ -80,8 +80,11 @@ def test_history_does_not_depend_on_chunking_for_a_hot_key(spark):
         rows.append((key, email, city, rnd.randint(300, 850), kind, v * 10, ts(1 + v % 27)))
     rows.append(("C3", None, "Rome", 1, "delete", 5000, ts(28)))
     changes = spark.createDataFrame(rows, SCHEMA)
-    one = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=10 ** 9)
-    many = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=7)
-    assert one.count() == many.count() > 50
-    assert one.exceptAll(many).count() == 0
+    one = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=10 ** 9,
+                       max_rows_per_key=None)
+    many = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=7,
+                        max_rows_per_key=None)
+    per_key = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"])
+    assert one.count() == many.count() == per_key.count() > 50
+    assert one.exceptAll(many).count() == 0 and per_key.exceptAll(many).count() == 0
     assert many.groupBy("customer_id").agg(F.count_if("is_current").alias("c")).filter("c > 1").count() == 0
