@@ -125,3 +125,21 @@ def test_counts_below_matches_brute_force_with_a_dominant_group(spark):
             continue
         same = [x for gg, x in rows if gg == g and x is not None]
         assert got[(g, v)] == (sum(1 for x in same if x < v), sum(1 for x in same if x == v), len(same))
+
+
+def test_approximate_quartiles_stay_within_rank_tolerance(spark, mid_base):
+    from actuaria.plans import risk as RK
+    from actuaria.plans.book import Book
+    book = Book(spark, mid_base)
+    frame = RK.risk_frame(book).filter(F.col("annual_premium").isNotNull())
+    approx = {(r.policy_type, r.state_code): (r.p25, r.p75) for r in RK.market_benchmark_approx(spark, mid_base).collect()}
+    groups = frame.select("policy_type", "state_code", "annual_premium").toPandas()
+    for (ptype, state), g in groups.groupby(["policy_type", "state_code"], dropna=False):
+        key = (None if pd.isna(ptype) else ptype, None if pd.isna(state) else state)
+        values = sorted(g.annual_premium.tolist())
+        n = len(values)
+        tol = max(1, int(0.01 * n))
+        for q, got in zip((0.25, 0.75), approx[key]):
+            exact_rank = next(i for i, _ in enumerate(values, 1) if i / n >= q)
+            ranks = [i for i, v in enumerate(values, 1) if v == got]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= tol
