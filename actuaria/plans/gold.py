@@ -13,15 +13,18 @@ from actuaria.plans.reference_sql import current_cte
 
 
 def scores(book: Book) -> DataFrame:
+    """Current customers with zero-filled rollups plus value, churn-rule and cross-sell columns."""
     return M.customer_scores(book.customers, book.policies, book.claims, book.as_of)
 
 
 def customer_360(spark: SparkSession, base: str) -> DataFrame:
+    """Wide customer mart: rollups, value, loss ratio, churn rules, cross-sell and demographics."""
     book = Book(spark, base)
     return M.customer_360(book.customers, book.policies, book.claims, book.states, book.as_of)
 
 
 def customer_policy_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: policy counts by status and type with annual, lifetime and mean premium."""
     return M.customer_policy_rollup(Book(spark, base).policies).select(
         "customer_id", "total_policies", "active_policies", "lapsed_policies", "cancelled_policies",
         "auto_policies", "home_policies", "life_policies", "health_policies", "commercial_policies",
@@ -29,17 +32,20 @@ def customer_policy_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_value(spark: SparkSession, base: str) -> DataFrame:
+    """Per current customer: lifetime premium, paid claims, loss ratio, lifetime value, tier and profit."""
     return scores(Book(spark, base)).select(
         "customer_id", "lifetime_premium", "total_paid", "loss_ratio", "clv", "value_tier", "profit",
         "total_claims")
 
 
 def churn_rule_score(spark: SparkSession, base: str) -> DataFrame:
+    """Per current customer: rule-based churn score, category and retention probability."""
     return scores(Book(spark, base)).select("customer_id", "churn_score", "churn_category",
                                             "retention_probability")
 
 
 def cross_sell(spark: SparkSession, base: str) -> DataFrame:
+    """Per current customer: cross-sell score, missing core products and upsell amount."""
     return scores(Book(spark, base)).select("customer_id", "cross_sell_score", "missing_products", "upsell")
 
 
@@ -49,23 +55,28 @@ def value_churn_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fraud_mart(book: Book) -> DataFrame:
+    """Claim fraud mart with indicators, composite scores, categories and actions."""
     return FR.fraud_mart(book.claims, book.policies)
 
 
 def fraud_detection_mart(spark: SparkSession, base: str) -> DataFrame:
+    """Per current claim: fraud flags, rule score, overall score, category, action and exposure."""
     return fraud_mart(Book(spark, base)).select(
         "claim_id", "customer_id", "flag_count", "rule_score", "overall_score", "category", "action", "exposure")
 
 
 def customer_fraud_history(spark: SparkSession, base: str) -> DataFrame:
+    """On each claim: the customer's claims, SIU referrals, denials and mean overall score."""
     return FR.customer_fraud_history(fraud_mart(Book(spark, base)))
 
 
 def fraud_risk_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per fraud category: claims, share of claims, mean score, exposure and expected recovery."""
     return FR.fraud_risk_summary(fraud_mart(Book(spark, base)))
 
 
 def customer_geography(spark: SparkSession, base: str) -> DataFrame:
+    """Current customers with state name and region from the lookup (fixed map as fallback)."""
     book = Book(spark, base)
     return attach_region(book.customers.select("customer_id", "state_code"), book.states).select(
         "customer_id", "state_code", "state_name", "region")

@@ -20,55 +20,67 @@ ENTITY_TABLES = ["policyholders", "policies", "claims", "payments", "agents"]
 
 
 def mask_pii(spark: SparkSession, base: str) -> DataFrame:
+    """Current customers with personal fields masked by fixed rules."""
     return G.mask_pii(Book(spark, base).customers)
 
 
 def mask_by_role(spark: SparkSession, base: str, role: str = "UNDERWRITER") -> DataFrame:
+    """Current customers with columns clear, partly masked or hidden for a role."""
     return G.mask_by_role(Book(spark, base).customers, role)
 
 
 def resolve_principals(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's effective role and scope from the newest valid grant (GUEST otherwise)."""
     book = Book(spark, base)
     return G.resolve_principals(book.raw("role_grants"), book.as_of)
 
 
 def filter_rows_by_role(spark: SparkSession, base: str, user_id: str = "USR0000000002") -> DataFrame:
+    """Current customers one user may see under the role-based row rules."""
     book = Book(spark, base)
     return G.filter_rows_by_role(book.customers, G.resolve_principals(book.raw("role_grants"), book.as_of), user_id)
 
 
 def discover_frame(book: Book) -> DataFrame:
+    """PII classification of every text column of the entity tables."""
     return Q.union_all([G.discover_pii(t, book.raw(t)) for t in ENTITY_TABLES])
 
 
 def discover_pii(spark: SparkSession, base: str) -> DataFrame:
+    """Classify every text column of the entity tables as a kind of personal data."""
     return discover_frame(Book(spark, base))
 
 
 def pii_inventory_by_table(spark: SparkSession, base: str) -> DataFrame:
+    """Per table: sorted personal-data columns, their count and high-confidence count."""
     return G.pii_inventory_by_table(discover_frame(Book(spark, base)))
 
 
 def subject_access_export(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored field of the access-request subjects' records, in long form."""
     book = Book(spark, base)
     return P.subject_access_export(book.raw("privacy_requests"), book.customers, book.policies, book.claims)
 
 
 def portability_export(spark: SparkSession, base: str) -> DataFrame:
+    """One nested row per current customer with sorted policy and claim arrays."""
     book = Book(spark, base)
     return P.portability_export(book.customers, book.policies, book.claims)
 
 
 def legal_hold_frame(book: Book) -> DataFrame:
+    """Erasure requests with legal-hold counts and decisions (request date kept)."""
     fraud = FR.fraud_mart(book.claims, book.policies)
     return P.legal_hold(book.raw("privacy_requests"), book.policies, book.claims, fraud)
 
 
 def legal_hold(spark: SparkSession, base: str) -> DataFrame:
+    """Decide each erasure request: rejected under legal hold or approved."""
     return legal_hold_frame(Book(spark, base)).drop("request_date")
 
 
 def erase_subjects(spark: SparkSession, base: str) -> DataFrame:
+    """The customer history with every version of approved erasure subjects anonymised."""
     book = Book(spark, base)
     out = P.erase_subjects(customer_history(book), legal_hold_frame(book))
     return out.select("customer_id", "record_version", "first_name", "last_name", "email", "phone", "address_line1",
@@ -76,46 +88,55 @@ def erase_subjects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rectify_subjects(spark: SparkSession, base: str) -> DataFrame:
+    """Change log of the field corrections applied to current customers."""
     book = Book(spark, base)
     _, log = P.rectify_subjects(book.raw("privacy_requests"), book.customers)
     return log
 
 
 def restrict_subjects(spark: SparkSession, base: str) -> DataFrame:
+    """Current customers whose processing is restricted on request."""
     book = Book(spark, base)
     return P.restrict_subjects(book.raw("privacy_requests"), book.customers)
 
 
 def privacy_request_sla(spark: SparkSession, base: str) -> DataFrame:
+    """Days left and SLA status of every open privacy request."""
     book = Book(spark, base)
     return P.privacy_request_sla(book.raw("privacy_requests"), book.as_of)
 
 
 def privacy_request_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly privacy-request volume, outcomes, on-time rate and mean handling days."""
     return P.privacy_request_metrics(Book(spark, base).raw("privacy_requests"))
 
 
 def score_access_log(spark: SparkSession, base: str) -> DataFrame:
+    """Risk score of every data access from sensitivity, time, volume and role."""
     return AU.score_access_log(Book(spark, base).raw("access_log")).select("access_id", "user_id", "sensitive",
                                                                           "risk_score")
 
 
 def suspicious_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Risky data accesses and recent failed logins in one feed."""
     book = Book(spark, base)
     return AU.suspicious_activity(AU.score_access_log(book.raw("access_log")), book.raw("login_events"), book.as_of)
 
 
 def audit_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly totals of data accesses."""
     return AU.audit_summary(Book(spark, base).raw("access_log"))
 
 
 def apply_retention(spark: SparkSession, base: str, days: int = 2555) -> DataFrame:
+    """Rows kept and removed per log under the retention period."""
     book = Book(spark, base)
     return AU.retention_report("access_log", book.raw("access_log"), "access_timestamp", book.as_of, days).unionByName(
         AU.retention_report("login_events", book.raw("login_events"), "auth_timestamp", book.as_of, days))
 
 
 def phi_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Users with excessive recent health-data access or unjustified health-data access."""
     book = Book(spark, base)
     return AU.phi_violations(book.raw("access_log"), book.as_of)
 
@@ -209,10 +230,12 @@ def secure_view(spark: SparkSession, base: str, entity: str = "claims", user_id:
 
 
 def access_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Field x role x access level for the fields and roles seen in the access log."""
     return G.access_matrix(Book(spark, base).raw("access_log"))
 
 
 def phi_compliance_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Headline counts of health-data access from the access log."""
     book = Book(spark, base)
     return G.phi_compliance_metrics(book.raw("access_log"), book.as_of)
 

@@ -9,30 +9,36 @@ from actuaria.plans.book import Book
 
 
 def job_run_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per job: runs, success rate, failures and run-time statistics."""
     return OP.job_run_stats(Book(spark, base).raw("job_runs"))
 
 
 def job_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per job: latest status, health label, recent runs and failures."""
     book = Book(spark, base)
     return OP.job_health(book.raw("job_runs"), book.as_of)
 
 
 def job_run_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Runs per day by status over the last 30 days."""
     book = Book(spark, base)
     return OP.job_run_trend(book.raw("job_runs"), book.as_of)
 
 
 def job_costs(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated compute cost of every finished job run."""
     return OP.job_costs(Book(spark, base).raw("job_runs")).select("run_id", "job_name", "layer", "status", "hours",
                                                                   "cost")
 
 
 def cost_summary(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Compute cost per layer over a recent period, projected to a month."""
     book = Book(spark, base)
     return OP.cost_summary(OP.job_costs(book.raw("job_runs")), book.as_of, days)
 
 
 def cost_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Job cost findings with affected runs and possible savings."""
     return OP.cost_recommendations(OP.job_costs(Book(spark, base).raw("job_runs")))
 
 

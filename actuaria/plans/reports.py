@@ -14,6 +14,7 @@ from actuaria.plans.risk import FORECAST_TOTALS_SQL, RECOMMEND_PREMIUMS_SQL, for
 
 
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row summary of churn risk, severe fraud, forecast and repricing impact."""
     book = Book(spark, base)
     return RP.executive_summary(scores(book), fraud_mart(book), FC.forecast_totals(forecast_frame(book)),
                                 recommendations_frame(book))
@@ -21,30 +22,37 @@ def executive_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def top_churn_risks(spark: SparkSession, base: str, k: int = 10, category: str | None = None,
                     state: str | None = None) -> DataFrame:
+    """The k customers most likely to leave, optionally filtered."""
     return RP.top_churn_risks(scores(Book(spark, base)), k, category, state)
 
 
 def top_fraud_cases(spark: SparkSession, base: str, k: int = 10, severe_only: bool = False) -> DataFrame:
+    """The k claims with the highest overall fraud score."""
     return RP.top_fraud_cases(fraud_mart(Book(spark, base)), k, severe_only)
 
 
 def top_pricing_moves(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k high-priority premium moves with the largest absolute impact."""
     return RP.top_pricing_moves(recommendations_frame(Book(spark, base)), k)
 
 
 def churn_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Customers, mean churn probability and premium at risk per category and segment."""
     return RP.churn_breakdown(scores(Book(spark, base)))
 
 
 def fraud_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Claims, mean score, claimed total and estimated fraud per category and claim type."""
     return RP.fraud_breakdown(fraud_mart(Book(spark, base)))
 
 
 def pricing_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Policies, mean change and total impact per recommendation, priority and type."""
     return RP.pricing_breakdown(recommendations_frame(Book(spark, base)))
 
 
 def retention_targets(spark: SparkSession, base: str) -> DataFrame:
+    """High-value customers at high churn risk, in churn-score order."""
     return RP.retention_targets(scores(Book(spark, base)))
 
 

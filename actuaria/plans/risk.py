@@ -17,16 +17,19 @@ from actuaria.plans.telematics import DRIVER_SCORES_SQL, driver_scores_frame
 
 
 def policy_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Lifecycle fields of current policies."""
     book = Book(spark, base)
     return LC.policy_lifecycle(book.policies, book.as_of)
 
 
 def claim_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Lifecycle fields of current claims."""
     book = Book(spark, base)
     return LC.claim_lifecycle(book.claims, book.as_of)
 
 
 def claim_intake_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Six intake red flags and an enhanced fraud score per current claim."""
     book = Book(spark, base)
     return LC.claim_intake_flags(book.claims, book.policies).select(
         "claim_id", "flag_large", "flag_late", "flag_weekend", "flag_frequent", "flag_new_policy", "flag_round",
@@ -34,6 +37,7 @@ def claim_intake_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def portfolio_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Portfolio profile in long form: top states, segments, policies and claims."""
     book = Book(spark, base)
     return LC.portfolio_profile(book.customers, book.policies, book.claims)
 
@@ -41,21 +45,25 @@ def portfolio_profile(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ intake formulas
 
 def price_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Annual and monthly quote for every current policy treated as a request."""
     return IN.price_quotes(Book(spark, base).policies).select("policy_id", "annual_quote", "monthly_quote")
 
 
 def route_claims(spark: SparkSession, base: str) -> DataFrame:
+    """Adjuster level, resolution days and estimated payout of every open claim."""
     return IN.route_claims(Book(spark, base).claims).select("claim_id", "adjuster_level", "resolution_days",
                                                             "estimated_payout")
 
 
 def screen_claims(spark: SparkSession, base: str) -> DataFrame:
+    """Intake fraud screen of every open claim with reasons and action."""
     book = Book(spark, base)
     return IN.screen_claims(book.claims, book.policies).select("claim_id", "screen_score", "category", "action",
                                                                 "is_high_risk", "reasons")
 
 
 def reprice_renewals(spark: SparkSession, base: str) -> DataFrame:
+    """Renewal price of every active policy with its retention impact."""
     book = Book(spark, base)
     return IN.reprice_renewals(book.policies, book.claims, book.customers, book.as_of).select(
         "policy_id", "current_premium", "recommended", "change_pct", "impact")
@@ -64,40 +72,48 @@ def reprice_renewals(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ pricing
 
 def risk_frame(book: Book) -> DataFrame:
+    """Active policies with claim history, loss ratio and risk score (all columns)."""
     return PR.policy_risk(book.policies, book.claims, book.customers, book.as_of)
 
 
 def policy_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Per active policy: loss ratio and a 0-100 risk score."""
     return risk_frame(Book(spark, base)).select("policy_id", "customer_id", "policy_type", "state_code",
                                                 "annual_premium", "age_days", "claim_count", "loss_ratio",
                                                 "risk_score")
 
 
 def market_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Per policy type and state: premium statistics with exact quartiles."""
     return PR.market_benchmark(risk_frame(Book(spark, base)))
 
 
 def market_benchmark_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Per policy type and state: premium statistics with approximate quartiles."""
     return PR.market_benchmark(risk_frame(Book(spark, base)), approximate=True)
 
 
 def expected_clv_frame(book: Book, churn: DataFrame | None = None) -> DataFrame:
+    """Expected lifetime value per customer, optionally adjusted by churn scores."""
     return PR.expected_clv(risk_frame(book), book.customers, churn, book.as_of)
 
 
 def expected_clv(spark: SparkSession, base: str) -> DataFrame:
+    """Expected customer lifetime value from premium, horizon, loss ratio and retention."""
     return expected_clv_frame(Book(spark, base)).select(
         "customer_id", "premium_sum", "avg_loss_ratio", "years", "retention", "churn_pct", "adjusted_retention",
         "expected_clv")
 
 
 def recommendations_frame(book: Book, churn: DataFrame | None = None) -> DataFrame:
+    """Premium recommendations, optionally using churn scores for retention."""
     risk = risk_frame(book)
     return PR.recommend_premiums(risk, PR.market_benchmark(risk), PR.expected_clv(risk, book.customers, churn,
                                                                                   book.as_of))
 
 
 def recommend_premiums(spark: SparkSession, base: str) -> DataFrame:
+    """Recommended premium, change, impact and priority per active policy."""
     return recommendations_frame(Book(spark, base)).select(
         "policy_id", "customer_id", "current_premium", "recommended", "change_pct", "impact", "recommendation",
         "priority")
@@ -106,66 +122,80 @@ def recommend_premiums(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ underwriting
 
 def underwriting_frame(book: Book) -> DataFrame:
+    """Underwriting scores with tiers, multipliers, decisions and review flags."""
     scores = UW.underwriting_scores(book.customers, book.claims, driver_scores_frame(book), book.as_of)
     return UW.underwriting_decisions(scores)
 
 
 def underwriting_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Six-factor underwriting score per current customer."""
     return underwriting_frame(Book(spark, base)).select(
         "customer_id", "age_score", "credit_score_pts", "income_pts", "claims_3y", "driving_pts", "state_pts",
         "weighted", "overall")
 
 
 def underwriting_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """Tier, multiplier, decision and review flag per customer."""
     return underwriting_frame(Book(spark, base)).select("customer_id", "tier", "multiplier", "decision",
                                                         "needs_review")
 
 
 def underwriting_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per underwriting tier: customers, mean score and multiplier, approvals, reviews."""
     return UW.underwriting_summary(underwriting_frame(Book(spark, base)))
 
 
 # ------------------------------------------------------------------ forecasting
 
 def series_frame(book: Book) -> DataFrame:
+    """Daily claim series of the book."""
     return FC.daily_claim_series(book.claims)
 
 
 def forecast_frame(book: Book, days: int = 90) -> DataFrame:
+    """Claim forecast per type and day from the seasonal baselines."""
     return FC.forecast_claims(FC.seasonal_baselines(series_frame(book)), book.as_of, days)
 
 
 def daily_claim_series(spark: SparkSession, base: str) -> DataFrame:
+    """Daily claim counts and amounts per claim type with calendar flags and trends."""
     return series_frame(Book(spark, base))
 
 
 def seasonal_baselines(spark: SparkSession, base: str) -> DataFrame:
+    """Per claim type: overall, weekday and month baselines with factors."""
     return FC.seasonal_baselines(series_frame(Book(spark, base)))
 
 
 def forecast_claims(spark: SparkSession, base: str) -> DataFrame:
+    """90-day claim count and amount forecast per claim type with a band."""
     return forecast_frame(Book(spark, base))
 
 
 def forecast_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The forecast plus an ALL_TYPES row per date."""
     return FC.forecast_totals(forecast_frame(Book(spark, base)))
 
 
 def forecast_outlook(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Forecast totals per claim type over the next n days."""
     return FC.forecast_outlook(forecast_frame(Book(spark, base)), days)
 
 
 # ------------------------------------------------------------------ models
 
 def churn_feature_frame(book: Book) -> DataFrame:
+    """Churn feature rows with label and status."""
     return ML.churn_features(book.customers, book.policies, book.claims, book.as_of)
 
 
 def churn_features(spark: SparkSession, base: str) -> DataFrame:
+    """Per current customer churn feature row with its label."""
     return churn_feature_frame(Book(spark, base)).drop("customer_status")
 
 
 def churn_scores_frame(book: Book, trees: int = 100, depth: int = 10) -> DataFrame:
+    """Train the churn forest and score active customers."""
     feats = churn_feature_frame(book)
     model = ML.train_churn(feats, trees, depth)
     return ML.score_churn(model, feats)
@@ -187,14 +217,17 @@ def churn_holdout_metrics(spark: SparkSession, base: str, trees: int = 100, dept
 
 
 def fraud_feature_frame(book: Book) -> DataFrame:
+    """Fraud feature rows with label, status, amount and score."""
     return ML.fraud_features(book.claims, book.policies)
 
 
 def fraud_features(spark: SparkSession, base: str) -> DataFrame:
+    """Per current claim fraud feature row with its label."""
     return fraud_feature_frame(Book(spark, base)).drop("claim_status", "claimed_amount", "fraud_score")
 
 
 def fraud_scores_frame(book: Book, trees: int = 100, depth: int = 10) -> DataFrame:
+    """Train the fraud forest (or use the rule fallback) and score open claims."""
     feats = fraud_feature_frame(book)
     model = ML.train_fraud(feats, trees, depth)
     return ML.score_fraud(model, feats)
@@ -207,10 +240,12 @@ def fraud_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fraud_fallback_score(spark: SparkSession, base: str) -> DataFrame:
+    """Rule fallback fraud score per claim."""
     return ML.fraud_fallback_score(fraud_feature_frame(Book(spark, base))).select("claim_id", "fallback_score")
 
 
 def evaluate_fraud_rules(spark: SparkSession, base: str) -> DataFrame:
+    """ROC area and confusion counts of the rule fallback score against the label."""
     scored = ML.fraud_fallback_score(fraud_feature_frame(Book(spark, base)))
     return ML.evaluate_classifier(scored, "fallback_score", "label", 50.0)
 

@@ -24,6 +24,7 @@ def validated_customer_changes(book: Book) -> X.ExpectationResult:
 
 
 def customer_history(book: Book) -> DataFrame:
+    """Validated customer changes turned into the type-2 history."""
     return S.customer_history(validated_customer_changes(book).kept).select(*CUSTOMER_HISTORY_COLUMNS)
 
 
@@ -113,26 +114,32 @@ def stamp_and_conform_bronze(spark: SparkSession, base: str, source: str = "CRM"
 
 
 def customer_quality_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """One-row profile of the current customers."""
     return S.customer_quality_metrics(Book(spark, base).customers)
 
 
 def policy_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Policy counts, premium and coverage per type and status."""
     return S.policy_metrics(Book(spark, base).policies)
 
 
 def claim_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Claim counts, amounts, fraud score and closing time per type and status."""
     return S.claim_metrics(Book(spark, base).claims)
 
 
 def agent_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Active agents per region and type with premium, retention and rating."""
     return S.agent_metrics(Book(spark, base).agents)
 
 
 def payment_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Payment counts, gross, fees, net and late fees per method and status."""
     return S.payment_metrics(Book(spark, base).payments)
 
 
 def enrich_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Age, tenure, masked identifiers, email domain and bands per current customer."""
     book = Book(spark, base)
     return S.enrich_customers(book.customers, book.as_of).select(
         "customer_id", "full_name", "age", "tenure_months", "ssn_last4", "phone_last4", "email_domain",

@@ -10,14 +10,17 @@ from actuaria.plans.reference_sql import current_cte
 
 
 def scored_readings(book: Book) -> DataFrame:
+    """De-duplicated telematics readings with risk points, score and category."""
     return T.score_readings(book.readings)
 
 
 def trips_frame(book: Book) -> DataFrame:
+    """Trip summaries with the vehicle of each trip."""
     return T.trip_summary(scored_readings(book))
 
 
 def driver_scores_frame(book: Book) -> DataFrame:
+    """Usage-based driver scores with the period's hard-brake totals."""
     return T.driver_scores(trips_frame(book), book.as_of)
 
 
@@ -29,44 +32,53 @@ def telematics_risk_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def driving_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alert flag, premium factor and driver action per reading."""
     return T.driving_alerts(scored_readings(Book(spark, base))).select(
         "trip_id", "timestamp", "is_alert", "premium_factor", "action")
 
 
 def trip_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes and miles since the start of the trip for each reading."""
     return T.trip_progress(Book(spark, base).readings)
 
 
 def trip_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row per trip: endpoints, distance, speeds, events and scores."""
     return trips_frame(Book(spark, base)).drop("vehicle_id")
 
 
 def driving_live_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per 5-minute window and risk category: readings, drivers and averages."""
     return T.driving_live_summary(T.driving_alerts(scored_readings(Book(spark, base))))
 
 
 def driver_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Usage-based driver score, grade and multiplier per customer and policy."""
     return driver_scores_frame(Book(spark, base)).select(
         "customer_id", "policy_id", "trips", "miles", "speeding_score", "braking_score", "acceleration_score",
         "cornering_score", "night_score", "mileage_score", "overall_score", "grade", "multiplier")
 
 
 def driver_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """Badges and coaching tips per scored driver."""
     return T.driver_feedback(driver_scores_frame(Book(spark, base)))
 
 
 def pay_per_mile(spark: SparkSession, base: str, month_start: str = "2024-12-01") -> DataFrame:
+    """Month-to-date pay-per-mile bill and savings per customer and policy."""
     book = Book(spark, base)
     return T.pay_per_mile(trips_frame(book), month_start, book.as_of).select(
         "customer_id", "policy_id", "miles", "night_miles", "avg_safety", "bill", "savings")
 
 
 def fleet_summary(spark: SparkSession, base: str) -> DataFrame:
+    """30-day driving totals and a per-device risk list per fleet customer."""
     book = Book(spark, base)
     return T.fleet_summary(trips_frame(book), book.readings, book.policies, book.as_of)
 
 
 def driver_rankings(spark: SparkSession, base: str) -> DataFrame:
+    """National and state rank and percentile of every scored driver."""
     book = Book(spark, base)
     return T.driver_rankings(driver_scores_frame(book), book.customers)
 
