@@ -31,7 +31,8 @@ def start_telematics_scoring(spark: SparkSession, base: str, out_dir: str, check
     scored_path, alert_path = f"{out_dir}/scored", f"{out_dir}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_rows(batch, scored_path, KEY, batch_id)
+        dated = batch.withColumn("reading_date", F.to_date("timestamp"))
+        fresh = new_rows(dated, scored_path, KEY, batch_id, "reading_date").drop("reading_date")
         scored = T.driving_alerts(T.score_readings(fresh)).withColumn("reading_date", F.to_date("timestamp"))
         scored = scored.persist()
         write_batch(scored, scored_path, batch_id, ["reading_date"])
