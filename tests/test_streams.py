@@ -110,3 +110,15 @@ def test_live_summaries_stream_settle_to_batch(spark, small_base, work):
     cols = ["window_start", "severity_level", "events", "urgent_events", "total_claimed"]
     assert tstreamed.count() == tbatch.count()
     assert tstreamed.select(*cols).exceptAll(tbatch.select(*cols)).count() == 0
+
+
+def test_claim_triage_stream_on_odd_rows_equals_batch(spark, data_root, work):
+    odd = os.path.join(data_root, "odd")
+    src = split_source(spark, odd, "claims", str(work / "odd_claims_src"), 5)
+    out, ckpt = str(work / "odd_triage_out"), str(work / "odd_triage_ckpt")
+    start_claims_triage(spark, odd, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
+    cols = ["claim_id", "_commit_version", "severity_points", "severity_score", "severity_level", "is_urgent"]
+    streamed = read_output(spark, f"{out}/all").select(*cols)
+    batch = TRP.claims_triage_stream(spark, odd).select(*cols)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
