@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +26,13 @@ from actuaria.llm.words import mix, shingle_set
 
 # Set sizes of a band differ by this factor at most.
 BAND = 1.4
-# Share of a document's shingles that unrelated documents are expected to hold too.
-COMMON = 0.1
+# Words of 64 bits that hold the parities of a set.
+PARITIES = tuple(f"odd{i}" for i in range(8))
+# Parts of the universe in which the shingles of large sets are counted.
+PARTS = 512
+# Share of a document's shingles that an unrelated document of the band is expected to hold too,
+# and share of all documents that a band is expected to hold.
+COMMON, BAND_SHARE = 0.02, 0.1
 
 
 @dataclass(frozen=True)
@@ -70,7 +76,7 @@ def allocate(band: int, percent: int, documents: int) -> Allocation:
             subsets = math.exp(math.lgamma(segments + 1) - math.lgamma(spare + 2) - math.lgamma(segments - spare)
                                + (spare + 1) * math.log(thin)) if thin else 0.0
             rows = segments + (smallest if deletions else 0) + subsets
-            strangers = documents * segments * COMMON ** max(0.0, mean - deletions) * (mean + 1 if deletions else 1)
+            strangers = BAND_SHARE * documents * segments * COMMON ** max(0.0, mean - deletions) * (mean + 1 if deletions else 1)
             cost = rows + strangers
             if best is None or cost < best[0]:
                 best = cost, Allocation(segments, deletions, spare)
@@ -113,14 +119,28 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each part of the universe holds an odd number of a set's shingles, as bits."""
+    counts = np.bincount((shingles & np.uint64(64 * len(PARITIES) - 1)).astype(np.int64), minlength=64 * len(PARITIES))
+    return np.packbits(counts & 1 > 0).view(np.int64)
+
+
+def _within_reach(percent: int) -> Column:
+    """Whether two sets can be similar: they differ in at least as many shingles as in parities."""
+    differ = reduce(add, (F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_v"))) for p in PARITIES))
+    return differ * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("n_shingles_v"))
+
+
 def _describe(size: int):
-    """A task that returns each text's number of shingles and a 128-bit checksum of the set."""
+    """A task that returns each text's number of shingles, a 128-bit checksum of the set and its parities."""
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), size) for t in batch["text"].cast(pa.binary())]
             sums = [np.array([int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64)) for s in sets], np.uint64) for seed in (1, 2)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                                              *(pa.array(s.view(np.int64)) for s in sums)], ["doc_id", "n_shingles", "key_a", "key_b"])
+            odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, len(PARITIES))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(s.view(np.int64)) for s in sums),
+                 *(pa.array(column) for column in odd.T.copy())], ["doc_id", "n_shingles", "key_a", "key_b", *PARITIES])
 
     return describe
 
@@ -141,6 +161,30 @@ def _index(size: int, percent: int, documents: int):
     return index
 
 
+def _outline(size: int):
+    """A task that appends each text's number of shingles in every part of the universe, up to 255."""
+    def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [np.bincount((shingle_set(t.as_py(), size) & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS)
+                      for t in batch["text"].cast(pa.binary())]
+            yield batch.append_column("counts", pa.array([np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts], pa.binary()))
+
+    return outline
+
+
+def _near(percent: int):
+    """A task that keeps the pairs whose counts differ by no more than similar sets can."""
+    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            u, v = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16)
+                    for c in ("counts_u", "counts_v"))
+            total = np.asarray(batch["n_u"]) + np.asarray(batch["n_v"])
+            keep = np.abs(u - v).sum(axis=1, dtype=np.int64) * (100 + percent) <= (100 - percent) * total
+            yield batch.select(["u", "v"]).filter(pa.array(keep))
+
+    return near
+
+
 def _verify(size: int, percent: int):
     """A task that keeps the pairs whose sets are similar; rows with the same first text follow each other."""
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,41 +217,45 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     documents = max(1, texts.count())
     number = docs.schema["doc_id"].dataType
     sets = saved(texts.mapInArrow(_describe(size), T.StructType([docs.schema["doc_id"], *(
-        T.StructField(c, T.LongType()) for c in ("n_shingles", "key_a", "key_b"))])))
+        T.StructField(c, T.LongType()) for c in ("n_shingles", "key_a", "key_b", *PARITIES))])))
     same_set = ["n_shingles", "key_a", "key_b"]
-    classes = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first")))
-    first = sets.join(classes, same_set).select("doc_id", "first", "n_shingles").distinct()
-
-    # One shuffle by signature serves both the grouping and the way back to the members.
-    index = (texts.where("doc_id is not null").mapInArrow(_index(size, percent, documents), T.StructType(
-        [T.StructField("signature", T.LongType()), T.StructField("doc_id", number)])).repartition("signature"))
-    shared = index.groupBy("signature").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least <> most")
-    members = index.join(shared.select("signature").hint("shuffle_hash"), "signature")
-    members = saved(members.join(first, "doc_id").select("signature", F.col("first").alias("id"), "n_shingles").distinct())
+    classes = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set, *PARITIES).agg(F.min("doc_id").alias("id")))
+    first = sets.join(classes.select(*same_set, "id"), same_set).select("doc_id", "id").distinct()
+    outlines = classes.select("id", "n_shingles", *PARITIES)
+    outlines_v = outlines.select(*(F.col(c).alias("v" if c == "id" else f"{c}_v") for c in outlines.columns))
+
+    index = texts.where("doc_id is not null").mapInArrow(_index(size, percent, documents), T.StructType(
+        [T.StructField("signature", T.LongType()), T.StructField("doc_id", number)]))
+    alike = Window.partitionBy("signature")
+    members = (index.select("*", F.min("doc_id").over(alike).alias("least"), F.max("doc_id").over(alike).alias("most"))
+               .where("least <> most").select("signature", "doc_id"))
+    members = saved(members.join(first, "doc_id").select("signature", "id").distinct())
     centres = members.groupBy("signature").agg(F.min("id").alias("u"))
-    near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    pairs = saved(members.join(centres, "signature").where("u <> id").select("u", F.col("id").alias("v")).distinct())
-
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    involved = saved(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    pairs = members.join(centres, "signature").where("u <> id").select("u", F.col("id").alias("v")).distinct()
+    pairs = saved(pairs.join(outlines.withColumnRenamed("id", "u"), "u").join(outlines_v, "v").where(_within_reach(percent)).select("u", "v"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(involved.select(F.col("doc_id").alias("v"), F.col("text").alias("text_v")), "v")
-                .join(involved.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u")), "u"))
-        return both.select("u", "v", "text_u", "text_v").mapInArrow(_verify(size, percent), T.StructType(
-            [T.StructField("u", number), T.StructField("v", number)]))
-
-    links = saved(verified(pairs))
+        """Counts sort out most pairs of large sets before whole texts travel."""
+        ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+        involved = saved(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+            _outline(size), T.StructType([*texts.schema, T.StructField("counts", T.BinaryType())]))
+            .join(outlines.select(F.col("id").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id"))
+        end = lambda name, *columns: involved.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+        ends = T.StructType([T.StructField("u", number), T.StructField("v", number)])
+        near = saved(pairs.join(end("v", "counts", "n"), "v").join(end("u", "counts", "n"), "u").mapInArrow(_near(percent), ends))
+        return saved(near.join(end("v", "text"), "v").join(end("u", "text"), "u").mapInArrow(_verify(size, percent), ends))
+
+    links = verified(pairs)
     groups = connected_components(links)
     placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ones = placed.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    placed = saved(placed.join(open_ones.select("signature"), "signature"))
-    other = placed.select("signature", F.col("id").alias("v"), F.col("component").alias("component_v"), F.col("n_shingles").alias("n_v"))
-    left = (placed.withColumnRenamed("id", "u").join(other, "signature")
-            .where((F.col("u") < F.col("v")) & (F.col("component") != F.col("component_v")) & near(F.col("n_shingles"), F.col("n_v")))
-            .select("u", "v").distinct().join(pairs, ["u", "v"], "left_anti"))
-    groups = connected_components(links.union(saved(verified(left))))
-    by_set = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
-        *same_set, F.coalesce("component", "first").alias("component_id"))
+    placed = saved(placed.join(open_ones.select("signature"), "signature").join(outlines, "id"))
+    other = placed.select("signature", *(F.col(c).alias("v" if c == "id" else f"{c}_v") for c in placed.columns if c != "signature"))
+    left = (placed.join(other, "signature").where((F.col("id") < F.col("v")) & (F.col("component") != F.col("component_v")))
+            .where(_within_reach(percent)).select(F.col("id").alias("u"), "v").distinct())
+    left = saved(left.join(pairs, ["u", "v"], "left_anti"))
+    groups = connected_components(links.union(verified(left)))
+    by_set = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        *same_set, F.coalesce("component", "id").alias("component_id"))
     return sets.join(by_set, same_set, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
