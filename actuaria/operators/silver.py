@@ -24,60 +24,15 @@ HISTORY_VALUE_COLUMNS = ["first_name", "last_name", "email", "phone", "address_l
                          "annual_income"]
 
 
-def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str], value_cols: Sequence[str],
-                 chunk_versions: int = 3600, max_rows_per_key: int | None = 200_000) -> DataFrame:
-    """Type-2 history from an ordered change log (see :func:`scd2_history_chunked`).
-
-    One small aggregate finds the key with the most changes.  When no key
-    exceeds ``max_rows_per_key`` every key's changes fit one task and the
-    history is built with one ordered pass per key; otherwise (or when
-    ``max_rows_per_key`` is None) the chunked form spreads hot keys over many
-    tasks.  Both give the same rows.
-    """
-    if max_rows_per_key is not None:
-        heaviest = changes.groupBy(key).count().agg(F.max("count").alias("m")).first()["m"] or 0
-        if heaviest <= max_rows_per_key:
-            return scd2_history_per_key(changes, key, tracked, value_cols)
-    return scd2_history_chunked(changes, key, tracked, value_cols, chunk_versions)
-
-
-def scd2_history_per_key(changes: DataFrame, key: str, tracked: Sequence[str],
-                         value_cols: Sequence[str]) -> DataFrame:
-    """Type-2 history with one ordered pass per key (for keys of bounded size)."""
-    w = Window.partitionBy(key).orderBy("_commit_version")
-    is_delete = F.col("_change_type") == "delete"
-    prev = F.lag(F.struct(*[F.col(c).alias(c) for c in tracked])).over(w)
-    differs = None
-    for c in tracked:
-        term = ~F.col(c).eqNullSafe(F.col("_prev")[c])
-        differs = term if differs is None else differs | term
-    staged = (changes.select(key, "_commit_version", "_commit_timestamp", "_change_type",
-                             *sorted(set(tracked) | set(value_cols)))
-              .withColumn("_prev", prev)
-              .withColumn("_opens", ((~is_delete) & (F.col("_prev").isNull() | differs)).cast("int"))
-              .withColumn("record_version", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .filter(F.col("record_version") >= 1))
-    values = F.struct(*[F.col(c) for c in value_cols])
-    versions = (staged.groupBy(key, "record_version")
-                .agg(F.min(F.when(F.col("_opens") == 1, F.col("_commit_timestamp"))).alias("effective_start"),
-                     F.max_by(F.when(~is_delete, values), F.when(~is_delete, F.col("_commit_version"))).alias("_v"),
-                     F.max(F.when(is_delete, F.col("_commit_timestamp"))).alias("_deleted_at")))
-    wv = Window.partitionBy(key).orderBy("record_version")
-    end = F.coalesce(F.lead("effective_start").over(wv), F.col("_deleted_at"))
-    return (versions.withColumn("effective_end", end)
-            .select(key, F.col("record_version").cast("int").alias("record_version"),
-                    "effective_start", "effective_end", F.col("effective_end").isNull().alias("is_current"),
-                    *[F.col("_v." + c).alias(c) for c in value_cols]))
-
-
-def scd2_history_chunked(changes: DataFrame, key: str, tracked: Sequence[str],
-                         value_cols: Sequence[str], chunk_versions: int = 3600) -> DataFrame:
+def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str],
+                 value_cols: Sequence[str], chunk_versions: int = 3600) -> DataFrame:
     """Type-2 history from an ordered change log.
 
     ``changes`` holds non-pre-image rows with ``_commit_version``,
     ``_commit_timestamp`` and ``_change_type``.  In version order per key, a
     row whose tracked values differ (NULL-safe) from the previous row opens a
-    version; other rows overwrite the open version; a delete closes it.
+    version; other rows overwrite the open version; a delete closes it, and
+    a row after a delete opens a new one whatever its values.
     Output: key, record_version, effective_start, effective_end, is_current
     and the version's latest values.
 
@@ -89,7 +44,7 @@ def scd2_history_chunked(changes: DataFrame, key: str, tracked: Sequence[str],
     equi-join on (key, version + 1) rather than an ordered pass per key.
     """
     is_delete = F.col("_change_type") == "delete"
-    tracked_struct = F.struct(*[F.col(c).alias(c) for c in tracked])
+    tracked_struct = F.struct(*[F.col(c).alias(c) for c in tracked], is_delete.alias("_gone"))
     rows = (changes.select(key, "_commit_version", "_commit_timestamp", "_change_type",
                            *sorted(set(tracked) | set(value_cols)))
             .withColumn("_chunk", F.floor(F.col("_commit_version") / chunk_versions))
@@ -107,7 +62,7 @@ def scd2_history_chunked(changes: DataFrame, key: str, tracked: Sequence[str],
     for c in tracked:
         term = ~F.col(c).eqNullSafe(prev[c])
         differs = term if differs is None else differs | term
-    rows = rows.withColumn("_opens", (~is_delete & (prev.isNull() | differs)).cast("int"))
+    rows = rows.withColumn("_opens", (~is_delete & (prev.isNull() | prev["_gone"] | differs)).cast("int"))
     # versions opened before each chunk of a key
     opened = rows.groupBy(key, "_chunk").agg(F.sum("_opens").alias("_n"))
     opened = opened.withColumn("_before", F.coalesce(
@@ -124,7 +79,7 @@ def scd2_history_chunked(changes: DataFrame, key: str, tracked: Sequence[str],
     nxt = versions.select(key, (F.col("record_version") - 1).alias("record_version"),
                           F.col("effective_start").alias("_next_start"))
     out = versions.join(nxt, [key, "record_version"], "left") \
-        .withColumn("effective_end", F.coalesce(F.col("_next_start"), F.col("_deleted_at")))
+        .withColumn("effective_end", F.least("_next_start", "_deleted_at"))
     return out.select(key, F.col("record_version").cast("int").alias("record_version"),
                       "effective_start", "effective_end", F.col("effective_end").isNull().alias("is_current"),
                       *[F.col("_v." + c).alias(c) for c in value_cols])

@@ -1,12 +1,9 @@
 """Trip progress as a stateful stream.
 
-State is kept per trip (bounded by the trip's readings): the readings seen so
-far.  For each micro-batch the trip's start is the earliest reading seen; new
-readings are emitted with minutes and miles since that start, and when a late
-reading moves the start earlier, every reading of the trip is emitted again
-with corrected values.  The final result (latest row per trip and timestamp)
-therefore equals the batch computation.  A trip's state expires once the
-event-time watermark passes its last reading plus ``idle``.
+State is the earliest reading of each trip, its time and mileage, and never
+expires, so a reading counts however late it arrives.  Every new reading is
+written with the trip's start as known by then; the settled table takes the
+earliest start of each trip, which equals the batch computation.
 """
 
 from __future__ import annotations
@@ -18,67 +15,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from actuaria.sources.tables import table_path
 from actuaria.streaming.sinks import write_batch
 from actuaria.streaming.telematics import reading_stream
-from actuaria.sources.tables import table_path
-
-OUTPUT_SCHEMA = ("trip_id string, timestamp timestamp, trip_start timestamp, minutes_elapsed double, "
-                 "miles_elapsed int")
-STATE_SCHEMA = "ts_us array<bigint>, miles array<int>"
-
 
-def _progress(trip_id: str, ts_us: pd.Series, miles: pd.Series) -> pd.DataFrame:
-    start_idx = ts_us.idxmin()
-    start_us = int(ts_us[start_idx])
-    start_mi = miles[start_idx]
-    elapsed = (ts_us - start_us) / 60e6
-    mi = miles.astype("Int64") - (pd.NA if pd.isna(start_mi) else int(start_mi))
-    return pd.DataFrame({"trip_id": trip_id, "timestamp": pd.to_datetime(ts_us, unit="us", utc=True),
-                         "trip_start": pd.to_datetime(start_us, unit="us", utc=True),
-                         "minutes_elapsed": elapsed.astype("float64"), "miles_elapsed": mi.astype("Int32")})
+OUTPUT_SCHEMA = "trip_id string, timestamp timestamp, mileage_total int, trip_start timestamp, start_mileage int"
+STATE_SCHEMA = "trip_start timestamp, start_mileage int"
 
 
-def make_update(idle_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        trip_id = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        old_ts, old_mi = ([], [])
-        if state.exists:
-            old_ts, old_mi = state.get
-            old_ts, old_mi = list(old_ts), list(old_mi)
-        seen = dict(zip(old_ts, old_mi))
-        new = {}
-        for pdf in batches:
-            ts = (pdf["timestamp"].astype("int64") // 1000) if pdf["timestamp"].dtype.kind == "M" else pdf["timestamp"]
-            for t, m in zip(ts.tolist(), pdf["mileage_total"].tolist()):
-                t = int(t)
-                if t not in seen and t not in new:
-                    new[t] = None if pd.isna(m) else int(m)
-        if not new:
-            return
-        old_start = min(seen) if seen else None
-        seen.update(new)
-        all_ts = pd.Series(list(seen.keys()), dtype="int64")
-        all_mi = pd.Series(list(seen.values()), dtype="object")
-        out = _progress(trip_id, all_ts, all_mi)
-        if old_start is not None and min(seen) == old_start:
-            out = out[all_ts.isin(list(new.keys())).values]
-        state.update((list(seen.keys()), [None if v is None else int(v) for v in seen.values()]))
-        state.setTimeoutTimestamp(max(seen) // 1000 + idle_us // 1000)
-        yield out
-    return update
+def update_start(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move the trip's start back if an earlier reading came, and pass the new readings on."""
+    start, mileage = state.get if state.exists else (None, None)
+    readings = pd.concat(batches)
+    first = readings.nsmallest(1, "timestamp")
+    time, miles = first["timestamp"].iloc[0], first["mileage_total"].iloc[0]
+    if start is None or time < pd.Timestamp(start):
+        start, mileage = time.to_pydatetime(), None if pd.isna(miles) else int(miles)
+        state.update((start, mileage))
+    yield readings.assign(trip_id=key[0], trip_start=pd.Timestamp(start), start_mileage=pd.array([mileage] * len(readings), "Int32"))[
+        ["trip_id", "timestamp", "mileage_total", "trip_start", "start_mileage"]]
 
 
 def start_trip_progress(spark: SparkSession, base: str, out_dir: str, checkpoint: str, source: str | None = None,
-                        available_now: bool = True, lateness: str = "3 days", idle: str = "3 days",
-                        files_per_trigger: int = 1000):
-    idle_us = int(pd.Timedelta(idle).total_seconds() * 1e6)
+                        available_now: bool = True, files_per_trigger: int = 1000):
     stream = (reading_stream(spark, source or table_path(base, "telematics_readings"), files_per_trigger)
-              .select("trip_id", "timestamp", "mileage_total").withWatermark("timestamp", lateness))
+              .select("trip_id", "timestamp", "mileage_total"))
     progress = stream.groupBy("trip_id").applyInPandasWithState(
-        make_update(idle_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+        update_start, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
@@ -89,8 +52,11 @@ def start_trip_progress(spark: SparkSession, base: str, out_dir: str, checkpoint
 
 
 def final_progress(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest emitted row per (trip, timestamp): the settled progress table."""
+    """Minutes and miles of every reading since its trip's earliest one; repeated readings count once."""
     rows = spark.read.parquet(out_dir)
-    latest = rows.groupBy("trip_id", "timestamp").agg(
-        F.max_by(F.struct("trip_start", "minutes_elapsed", "miles_elapsed"), F.col("batch_id")).alias("r"))
-    return latest.select("trip_id", "timestamp", "r.*")
+    starts = rows.groupBy("trip_id").agg(F.min("trip_start").alias("trip_start"),
+                                         F.min_by("start_mileage", "trip_start").alias("start_mileage"))
+    minutes = (F.unix_micros("timestamp") - F.unix_micros("trip_start")) / 60e6
+    return (rows.select("trip_id", "timestamp", "mileage_total").dropDuplicates(["trip_id", "timestamp"]).join(starts, "trip_id")
+            .select("trip_id", "timestamp", "trip_start", minutes.alias("minutes_elapsed"),
+                    (F.col("mileage_total") - F.col("start_mileage")).alias("miles_elapsed")))

@@ -80,11 +80,18 @@ def test_history_does_not_depend_on_chunking_for_a_hot_key(spark):
         rows.append((key, email, city, rnd.randint(300, 850), kind, v * 10, ts(1 + v % 27)))
     rows.append(("C3", None, "Rome", 1, "delete", 5000, ts(28)))
     changes = spark.createDataFrame(rows, SCHEMA)
-    one = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=10 ** 9,
-                       max_rows_per_key=None)
-    many = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=7,
-                        max_rows_per_key=None)
+    one = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=10 ** 9)
+    many = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"], chunk_versions=7)
     per_key = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"])
     assert one.count() == many.count() == per_key.count() > 50
     assert one.exceptAll(many).count() == 0 and per_key.exceptAll(many).count() == 0
     assert many.groupBy("customer_id").agg(F.count_if("is_current").alias("c")).filter("c > 1").count() == 0
+
+
+def test_a_customer_inserted_again_after_a_delete_opens_a_version(spark):
+    rows = [("C1", "a@x.io", "Rome", 700, "insert", 1, ts(1)), ("C1", "a@x.io", "Rome", 700, "delete", 2, ts(2)),
+            ("C1", "a@x.io", "Rome", 700, "insert", 3, ts(5))]
+    history = scd2_history(spark.createDataFrame(rows, SCHEMA), "customer_id", ["email", "city"], ["email", "city", "credit"])
+    got = [(r.record_version, r.effective_start.day, r.effective_end and r.effective_end.day) for r in
+           history.orderBy("record_version").collect()]
+    assert got == [(1, 1, 2), (2, 5, None)]

@@ -55,8 +55,7 @@ def test_telematics_stream_equals_batch(spark, small_base, work):
 def test_trip_progress_stream_settles_to_batch(spark, small_base, work):
     src = split_source(spark, small_base, "telematics_readings", str(work / "trip_src"), 3)
     out, ckpt = str(work / "trip_out"), str(work / "trip_ckpt")
-    start_trip_progress(spark, small_base, out, ckpt, source=src, files_per_trigger=1,
-                        lateness="3650 days", idle="3650 days").awaitTermination()
+    start_trip_progress(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
     streamed = final_progress(spark, out)
     batch = TP.trip_progress(spark, small_base)
     cols = ["trip_id", "timestamp", "trip_start", "miles_elapsed"]
