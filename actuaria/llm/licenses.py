@@ -30,6 +30,8 @@ TEMPLATES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "reserved": "No part of this publication may be reproduced without the prior written permission of the publisher",
 }
+# MinHash values held at once, so that a very long text takes its bands in turns.
+HASHES_AT_ONCE = 1 << 20
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -68,13 +70,16 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, siz
         if not len(shingles):
             return []
         met: set[tuple[str, int]] = set()
-        for band in range(bands):
-            least = shingles * _FACTORS[band]
+        together = max(1, HASHES_AT_ONCE // len(shingles))
+        for band in range(0, bands, together):
+            least = shingles * _FACTORS[band:min(bands, band + together), None]
             for step in range(max(level.values()) + 1):
                 if step:
-                    least = np.minimum(least[::2], np.append(least[1::2], [np.uint64(2**64 - 1)] * (len(least) % 2)))
+                    if least.shape[1] % 2:
+                        least = np.pad(least, ((0, 0), (0, 1)), constant_values=np.uint64(2**64 - 1))
+                    least = np.minimum(least[:, ::2], least[:, 1::2])
                 for name in (n for n, at in level.items() if at == step):
-                    for block in np.flatnonzero(least == signs[name][band]).tolist():
+                    for block in np.nonzero(least == signs[name][band:band + together, None])[1].tolist():
                         met |= {(name, block - 1), (name, block)}  # both windows that hold this block
         found = {}
         for name, block in met:
