@@ -281,9 +281,11 @@ def enrich_customers(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                                                F.lower(F.substring_index(email, "@", -1))))
             .withColumn("is_active", R.is_true(F.col("customer_status") == "Active"))
             .withColumn("credit_tier", credit_tier(F.col("credit_score")))
-            .withColumn("income_band", R.ladder_ge(F.col("annual_income"), [
-                (100000, "$100K+"), (75000, "$75K-$100K"), (50000, "$50K-$75K"), (30000, "$30K-$50K")],
-                "Under $30K")))
+            .withColumn("income_band", income_band(F.col("annual_income"))))
+
+
+def income_band(income: F.Column) -> F.Column:
+    return R.ladder_ge(income, [(100000, "$100K+"), (75000, "$75K-$100K"), (50000, "$50K-$75K"), (30000, "$30K-$50K")], "Under $30K")
 
 
 def credit_tier(score: F.Column) -> F.Column:

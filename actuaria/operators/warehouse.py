@@ -193,19 +193,6 @@ def date_key(col: F.Column) -> F.Column:
     return F.date_format(col, "yyyyMMdd").cast("int")
 
 
-def claim_fact(claims: DataFrame, history: DataFrame) -> DataFrame:
-    """Claims keyed to the customer version valid at the loss time (equi-join on
-    customer plus the validity range)."""
-    h = history.select(F.col("customer_id").alias("_hc"), "record_version", "effective_start", "effective_end")
-    cond = ((F.col("customer_id") == F.col("_hc")) & (F.col("effective_start") <= F.col("loss_date"))
-            & (F.col("effective_end").isNull() | (F.col("loss_date") < F.col("effective_end"))))
-    return (claims.join(h, cond, "left")
-            .select("claim_id", "customer_id", F.col("record_version").alias("customer_version"),
-                    date_key(F.col("loss_date")).alias("loss_date_key"),
-                    date_key(F.col("report_date")).alias("report_date_key"),
-                    "claimed_amount", "paid_amount", "reserved_amount"))
-
-
 def agent_hierarchy(agents: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Level, top manager and path from parent pointers, by levels from the roots.
 

@@ -49,3 +49,21 @@ def snapshot_at(feed: DataFrame, key: str, at) -> DataFrame:
     cutoff = F.lit(at).cast("timestamp")
     return (latest_changes(feed, key, F.col("_commit_timestamp") < cutoff)
             .filter(F.col("_change_type") != "delete"))
+
+
+def states_over_time(feed: DataFrame, key: str, first: Column, last: Column, months: int) -> DataFrame:
+    """State of each key at regular times, as known then: one row per key and time ``at``.
+
+    ``first`` is the earliest of these times at which a change counts; the times go on every
+    ``months`` months to ``last``.  Changes are reduced to one row per key and time before they
+    are ordered, so a key with very many changes stays small.  Deleted keys have no row.
+    """
+    others = [c for c in feed.columns if c not in (key, "_commit_version")]
+    steps = (feed.filter(F.col("_change_type") != "update_preimage").withColumn("at", first).filter(F.col("at") <= last)
+             .groupBy(key, "at").agg(F.max(F.struct("_commit_version", *others)).alias("state")))
+    by_time = Window.partitionBy(key).orderBy("at")
+    step = F.expr(f"INTERVAL {months} MONTHS")
+    return (steps.select(key, "at", F.max("state").over(by_time).alias("state"),
+                         F.coalesce(F.lead("at").over(by_time) - step, last).alias("until"))
+            .filter(F.col("state._change_type") != "delete")
+            .select(key, F.explode(F.sequence("at", "until", step)).alias("at"), "state.*"))
