@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from actuaria.sources.sinks import stored
+
 
 def _one_row(frames: list[DataFrame]) -> DataFrame:
     out = None
@@ -86,9 +88,18 @@ def pricing_breakdown(pricing: DataFrame) -> DataFrame:
 
 
 def retention_targets(scores: DataFrame) -> DataFrame:
-    """High-value customers at high churn risk, by churn score (the list is the feature, no cap)."""
+    """High-value customers at high churn risk, by churn score (the list is the feature, no cap).
 
+    The list is dealt to tasks in ranges of its order.  Each range numbers its own rows and
+    adds the sizes of the ranges before it, so no task holds the whole list.
+    """
+    order = [F.col("churn_score").desc(), F.col("customer_id").asc()]
     targets = scores.filter((F.col("value_tier") == "High Value") & (F.col("churn_category") == "High"))
-    w = Window.orderBy(F.col("churn_score").desc(), F.col("customer_id").asc())
-    return targets.select(F.row_number().over(w).cast("int").alias("position"), "customer_id",
-                          F.col("clv").cast("double").alias("clv"), "churn_score")
+    ranges = stored(targets.select("customer_id", F.col("clv").cast("double").alias("clv"), "churn_score")
+                    .repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(before, "_range").select((F.col("_before") + own).cast("int").alias("position"), "customer_id",
+                                                "clv", "churn_score")

@@ -14,6 +14,7 @@ from actuaria.operators import underwriting as UW
 from actuaria.plans.book import Book
 from actuaria.plans.reference_sql import current_cte
 from actuaria.plans.telematics import DRIVER_SCORES_SQL, driver_scores_frame
+from actuaria.sources.sinks import stored
 
 
 def policy_lifecycle(spark: SparkSession, base: str) -> DataFrame:
@@ -106,8 +107,12 @@ def expected_clv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommendations_frame(book: Book, churn: DataFrame | None = None) -> DataFrame:
-    """Premium recommendations, optionally using churn scores for retention."""
-    risk = risk_frame(book)
+    """Premium recommendations, optionally using churn scores for retention.
+
+    The benchmark, the lifetime values and the recommendations all read the risk frame, so it is stored once.
+    """
+    risk = stored(risk_frame(book).select("policy_id", "customer_id", "policy_type", "state_code", "annual_premium",
+                                          "age_days", "claim_count", "loss_ratio", "risk_score"))
     return PR.recommend_premiums(risk, PR.market_benchmark(risk), PR.expected_clv(risk, book.customers, churn,
                                                                                   book.as_of))
 

@@ -7,10 +7,13 @@ that finds the published folder can skip the step.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from actuaria.session import work_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -39,6 +42,16 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a frame that several parts of a job read once under the work folder, and read it back.
+
+    The parts share one computation, and a lost executor costs no more than reading files again.
+    """
+    path = f"{work_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int) -> str:
     """Rewrite a table into at most ``files`` files, range-partitioned on ``keys``
     and sorted within each file, so filters on the leading key touch few files."""
