@@ -216,6 +216,29 @@ def evaluate_classifier(scored: DataFrame, score: str, label: str, threshold: fl
     return _one_row_join(auc, conf)
 
 
+def precision_recall_area(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """Mean precision at the scores of the positives, as a one-row frame; NULL when a class is empty."""
+    per = scored.groupBy(score).agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count(F.lit(1)).alias("_rows"))
+    w = Window.orderBy(F.col(score).desc())
+    reached = per.withColumn("_precision", F.sum("_pos").over(w) / F.sum("_rows").over(w))
+    agg = reached.agg(F.sum(F.col("_pos") * F.col("_precision")).alias("_sum"), F.sum("_pos").alias("_P"),
+                      F.sum("_rows").alias("_R"))
+    return agg.select(F.when((F.col("_P") > 0) & (F.col("_P") < F.col("_R")), F.col("_sum") / F.col("_P")).alias("pr_auc"))
+
+
+def holdout_report(scored: DataFrame, score: str, label: str, above: float) -> DataFrame:
+    """One row on held-out scores: size, positives, both areas, and the confusion counts with their rates.
+
+    Rows scored higher than ``above`` count as predicted positives.  The areas use scores
+    rounded to four digits, which bounds the number of distinct values.
+    """
+    rounded = scored.withColumn("_s", F.round(F.col(score).cast("double"), 4))
+    areas = _one_row_join(exact_auc(rounded, "_s", label), precision_recall_area(rounded, "_s", label))
+    report = _one_row_join(areas, confusion(scored, R.is_true(F.col(score) > above), label))
+    positives = F.col("tp") + F.col("fn")
+    return report.select((positives + F.col("fp") + F.col("tn")).alias("holdout_rows"), positives.alias("positives"), "*")
+
+
 def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
     """Side-by-side join of two one-row frames on a constant key."""
     return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")

@@ -212,13 +212,12 @@ def churn_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def churn_holdout_metrics(spark: SparkSession, base: str, trees: int = 100, depth: int = 10) -> DataFrame:
-    """Hold-out ROC area, accuracy, precision, recall and F1 of the churn forest."""
-    book = Book(spark, base)
-    feats = churn_feature_frame(book)
+    """How well the churn forest ranks and flags the customers kept out of its training."""
+    feats = churn_feature_frame(Book(spark, base))
     model = ML.train_churn(feats, trees, depth)
-    held = feats.filter(ML.holdout_flag("customer_id"))
-    scored = ML.positive_probability(model, held).withColumn("score", 100 * F.col("_p1"))
-    return ML.evaluate_classifier(scored, "score", "label", 50.0)
+    held = feats.filter(ML.holdout_flag("customer_id") & F.col("customer_status").isin("Active", "Cancelled", "Inactive"))
+    scored = stored(ML.positive_probability(model, held).select(F.round(100 * F.col("_p1"), 2).alias("score"), "label"))
+    return ML.holdout_report(scored, "score", "label", 50.0)
 
 
 def fraud_feature_frame(book: Book) -> DataFrame:
@@ -244,6 +243,16 @@ def fraud_model(spark: SparkSession, base: str) -> DataFrame:
                                                         "priority", "action", "estimated_fraud")
 
 
+def fraud_holdout_metrics(spark: SparkSession, base: str, trees: int = 100, depth: int = 10) -> DataFrame:
+    """How well the fraud forest (or the rule fallback) ranks and flags the claims kept out of its training."""
+    feats = fraud_feature_frame(Book(spark, base))
+    model = ML.train_fraud(feats, trees, depth)
+    held = feats.filter(ML.holdout_flag("claim_id"))
+    scored = (ML.fraud_fallback_score(held).select(F.col("fallback_score").alias("score"), "label") if model is None
+              else ML.positive_probability(model, held).select((100 * F.col("_p1")).alias("score"), "label"))
+    return ML.holdout_report(stored(scored), "score", "label", 50.0).drop("pr_auc", "accuracy")
+
+
 def fraud_fallback_score(spark: SparkSession, base: str) -> DataFrame:
     """Rule fallback fraud score per claim."""
     return ML.fraud_fallback_score(fraud_feature_frame(Book(spark, base))).select("claim_id", "fallback_score")

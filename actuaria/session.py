@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -55,15 +54,3 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="actuaria-"))
     return sc.getCheckpointDir().rstrip("/")
-
-
-def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, not yet existing folder under the work folder for one written table."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base) + "/out"
