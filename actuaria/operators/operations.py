@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions import rules as R
 from actuaria.functions.dates import DEFAULT_AS_OF, as_of_ts
+from actuaria.functions.joins import counts_below
 
 # Price per node-hour of job compute.
 NODE_HOUR_RATE = 0.55
@@ -79,16 +80,33 @@ def cost_summary(costs: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataF
             .withColumn("savings_estimate", 0.2 * F.col("monthly_cost")))
 
 
+def interpolated_quantile(df: DataFrame, value: str, share: float) -> DataFrame:
+    """One row with the exact quantile of a column, interpolated between the two nearest values.
+
+    Rows are counted for each distinct value and ranked by bounded running sums, so no task
+    holds all values.  NULLs are ignored; without any value the quantile is NULL.
+    """
+    ranked = counts_below(df, [], value)
+    place = (F.col("total") - 1) * F.lit(share)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("below") <= rank) & (rank < F.col("below") + F.col("at")), F.col(value)))
+
+    ends = ranked.agg(value_at(F.floor(place)).alias("low"), value_at(F.ceil(place)).alias("high"),
+                      F.max(place).alias("place"))
+    part = F.col("place") - F.floor("place")
+    return ends.select((F.col("low") + (F.col("high") - F.col("low")) * part).alias("quantile"))
+
+
 def cost_recommendations(costs: DataFrame) -> DataFrame:
-    p90 = costs.agg(F.percentile(F.col("hours"), 0.9).alias("_p90"))
-    df = costs.withColumn("_k", F.lit(1)).join(p90.withColumn("_k", F.lit(1)), "_k")
+    long_run = F.lit(interpolated_quantile(costs, "hours", 0.9).first()["quantile"]).cast("double")
     issues = [
         ("High", "Failed Jobs Wasting Resources", F.col("status") == "FAILED", 1.0),
-        ("Medium", "Long-Running Jobs", F.col("hours") > F.col("_p90"), 0.25),
+        ("Medium", "Long-Running Jobs", F.col("hours") > long_run, 0.25),
         ("Low", "Short Runs", F.col("hours") * 60 < 10, None),
         ("Low", "Oversized Clusters", F.col("num_workers") > 10, None),
     ]
-    tagged = df.select("cost", F.explode(F.filter(F.array(*[
+    tagged = costs.select("cost", F.explode(F.filter(F.array(*[
         F.when(R.is_true(cond), F.struct(F.lit(p).alias("priority"), F.lit(i).alias("issue"),
                                          F.lit(share).cast("double").alias("share")))
         for p, i, cond, share in issues]), lambda x: x.isNotNull())).alias("m"))
