@@ -21,16 +21,17 @@ SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Struc
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is a head followed by a run of at least `least` bytes of a set.
+    """A secret is a head followed by a run of at least `least` bytes of a set, and by what `tail` matches after it.
 
-    Matches are the leftmost non-overlapping ones with a run of any length; those whose
-    run is too short are then dropped.
+    Matches of head and run are the leftmost non-overlapping ones with a run of any length; those
+    whose run is too short are then dropped.  Unlike them, a tail may go on over several lines.
     """
 
     kind: str
     head: bytes
     run: bytes
     least: int
+    tail: bytes = b""
 
     @property
     def searched(self) -> bytes:
@@ -44,6 +45,22 @@ class Rule:
     def any_length(self) -> re.Pattern[bytes]:
         return re.compile(self.head + b"(?P<run>" + self.run + b"+)")
 
+    @cached_property
+    def rest(self) -> re.Pattern[bytes]:
+        return re.compile(self.tail)
+
+
+# What follows the first line of a private key: all up to its last line, which stands before any other
+# first line.  If that is missing, as in a text cut short: header fields, then long runs of base64, each with
+# at most one short run that ends its line.  Line breaks may be written as \n, and lines quoted or indented.
+_GAP = rb"""[\x20\t"'`,;>#*|-]*"""
+_BREAK = rb"(?:\r?\n|(?:\\+r)?\\+n)"
+KEY_BODY = (
+    rb"(?:(?!-----BEGIN )(?s:.))*?-----END [A-Z ]*PRIVATE KEY-*"
+    rb"|(?:" + _GAP + _BREAK + _GAP + rb"[A-Za-z-]+: [^\r\n\\]*)*"
+    rb"(?:(?:" + _GAP + _BREAK + rb")*" + _GAP + rb"[A-Za-z0-9+/=]{16,}"
+    rb"(?:(?:" + _GAP + _BREAK + rb")?" + _GAP + rb"[A-Za-z0-9+/]+(?:=+|(?=" + _GAP + rb"(?:[\r\n\\]|\Z))))?)*"
+)
 
 BASE_RULES = (
     Rule("assign", rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", rb"[A-Za-z0-9+/_.=-]", 12),
@@ -56,7 +73,7 @@ RULES = (
     Rule("chat", rb"xox[abprs]-", rb"[A-Za-z0-9-]", 20),
     Rule("payment", rb"[rs]k_live_", rb"[A-Za-z0-9]", 24),
     Rule("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", rb"[A-Za-z0-9_-]", 16),
-    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY", rb"-", 5),
+    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY", rb"-", 5, KEY_BODY),
 )
 
 
@@ -86,7 +103,8 @@ def secret_spans(texts: list[bytes], rules: tuple[Rule, ...] = RULES) -> list[li
                 for m in rule.any_length.finditer(data[left:right].tobytes()):
                     if len(m["run"]) >= rule.least:
                         shift = int(left - begins[doc])
-                        found[doc].add((shift + m.start(), i, shift + m.end()))
+                        rest = rule.rest.match(texts[doc], shift + m.end()) if rule.tail else None
+                        found[doc].add((shift + m.start(), i, rest.end() if rest else shift + m.end()))
     return [[(rules[i].kind, start, end) for start, i, end in sorted(spans)] for spans in found]
 
 
