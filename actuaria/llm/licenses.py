@@ -28,7 +28,8 @@ TEMPLATES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "reserved": "No part of this publication may be reproduced without the prior written permission of the publisher",
+    "reserved": "All rights reserved",
+    "reserved-copying": "No part of this publication may be reproduced without the prior written permission of the publisher",
 }
 # MinHash values held at once, so that a very long text takes its bands in turns.
 HASHES_AT_ONCE = 1 << 20
@@ -40,10 +41,13 @@ def bands_needed(similarity: float, certainty: float) -> int:
     return math.ceil(math.log(1 - certainty) / math.log(1 - similarity))
 
 
-def _shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
-    data = (text or "").encode()
+def _numbered(text: str, size: int) -> list[np.ndarray]:
+    """For each word with a digit in it, the shingles that hold this word."""
+    data = text.encode()
     words, starts, ends = word_hashes(data, alnum=True)
-    return sequence_hashes(words, range(size)), starts, ends, data
+    shingles = sequence_hashes(words, range(size))
+    return [shingles[max(0, i - size + 1):i + 1] for i, (a, b) in enumerate(zip(starts, ends, strict=True))
+            if any(c.isdigit() for c in data[a:b].decode())]
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, size: int = 5, containment: float = 0.8,
@@ -53,25 +57,42 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, siz
     Returns doc_id, license, start and end (code points, end exclusive) and containment, the
     share of the template's distinct `size`-word shingles found there.  Windows of a power of two
     shingles overlap by half, so one window holds any copy of a template; the number of MinHash
-    bands lets it meet its template with probability `certainty` at least.  Null, empty and
-    shorter texts hold none, and a template of fewer than `size` words is an error.
+    bands lets it meet its template with probability `certainty` at least.  Words with digits tell
+    versions of a license apart, so all of a template's must be there.  A template of fewer than
+    `size` words is a single shingle, found wherever all its words stand in a row; one without
+    words is an error.  Null and empty texts hold none.
     Repeated rows are scanned each on their own; other columns are ignored.
     """
-    wanted = {name: np.unique(_shingles(text, size)[0]) for name, text in templates.items()}
-    if short := [name for name, shingles in wanted.items() if not len(shingles)]:
-        raise ValueError(f"templates need {size} words: {short}")
+    spelled = {name: word_hashes(text.encode(), alnum=True)[0] for name, text in templates.items()}
+    if wordless := [name for name, words in spelled.items() if not len(words)]:
+        raise ValueError(f"templates without words: {wordless}")
+    phrases = {name: (len(words), sequence_hashes(words, range(len(words)))[0]) for name, words in spelled.items() if len(words) < size}
+    ordered = {name: sequence_hashes(words, range(size)) for name, words in spelled.items() if len(words) >= size}
+    wanted = {name: np.unique(shingles) for name, shingles in ordered.items()}
+    numbered = {name: _numbered(templates[name], size) for name in wanted}
     # A window is twice a template's length rounded up to a power of two: under four times the template.
     bands = bands_needed(containment / 4, certainty)
-    level = {name: (len(_shingles(text, size)[0]) - 1).bit_length() for name, text in templates.items()}
+    level = {name: (len(shingles) - 1).bit_length() for name, shingles in ordered.items()}
     signs = {name: np.array([(shingles * f).min() for f in _FACTORS[:bands]]) for name, shingles in wanted.items()}
 
     def places(text: str | None) -> list[dict]:
-        shingles, starts, ends, data = _shingles(text, size)
-        if not len(shingles):
-            return []
+        data = (text or "").encode()
+        words, starts, ends = word_hashes(data, alnum=True)
+        found = {}
+
+        def place(name: str, first: int, last: int, share: float) -> None:
+            start = len(data[:starts[first]].decode())
+            end = start + len(data[starts[first]:ends[last]].decode())
+            found[name, start, end] = {"license": name, "start": start, "end": end, "containment": share}
+
+        runs = {length: sequence_hashes(words, range(length)) for length in {length for length, _ in phrases.values()}}
+        for name, (length, phrase) in phrases.items():
+            for first in np.flatnonzero(runs[length] == phrase).tolist():
+                place(name, first, first + length - 1, 1.0)
+        shingles = sequence_hashes(words, range(size))
         met: set[tuple[str, int]] = set()
-        together = max(1, HASHES_AT_ONCE // len(shingles))
-        for band in range(0, bands, together):
+        together = max(1, HASHES_AT_ONCE // max(1, len(shingles)))
+        for band in range(0, bands if len(shingles) and level else 0, together):
             least = shingles * _FACTORS[band:min(bands, band + together), None]
             for step in range(max(level.values()) + 1):
                 if step:
@@ -81,15 +102,12 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, siz
                 for name in (n for n, at in level.items() if at == step):
                     for block in np.nonzero(least == signs[name][band:band + together, None])[1].tolist():
                         met |= {(name, block - 1), (name, block)}  # both windows that hold this block
-        found = {}
         for name, block in met:
             low, high = max(0, block) << level[name], (block + 2) << level[name]
             here = np.flatnonzero(np.isin(shingles[low:high], wanted[name])) + low
             share = len(np.unique(shingles[here])) / len(wanted[name])
-            if share >= containment:
-                start = len(data[:starts[here[0]]].decode())
-                end = start + len(data[starts[here[0]]:ends[here[-1] + size - 1]].decode())
-                found[name, start, end] = {"license": name, "start": start, "end": end, "containment": share}
+            if share >= containment and all(np.isin(holders, shingles[here]).any() for holders in numbered[name]):
+                place(name, here[0], here[-1] + size - 1, share)
         # A place that lies within another of the same template is the same copy seen by two windows.
         return [p for k, p in sorted(found.items()) if not any(
             o != k and o[0] == k[0] and o[1] <= k[1] and k[2] <= o[2] for o in found)]
