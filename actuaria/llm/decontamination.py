@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 from actuaria.llm.storage import saved
 from actuaria.llm.words import sequence_hashes, word_hashes
 
-# Word positions that a seed compares; the ones between may have been substituted.
-MASKS = ((0, 1, 2, 3, 5), (0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+# Word positions that a seed compares; the ones between may have been substituted.  Wherever a quarter of a
+# passage's words are substituted, one of these fits as long as eight words stay equal.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 3, 4, 5, 6), (0, 1, 3, 6, 7), (0, 1, 6, 8, 9))
 # Hashes of the benchmark's seeds are summed up in so many bits, whatever its size.
 FILTER_BITS = 1 << 23
 
@@ -26,19 +27,24 @@ def _seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([np.arange(len(h)) for h in hashes])
 
 
-def overlap(doc: np.ndarray, item: np.ndarray, shifts: Iterable[int], penalty: int = 3) -> tuple[int, int, int]:
-    """Best stretch of equal words along the given alignments: matches, first and last doc word.
+def overlap(doc: np.ndarray, item: np.ndarray, shifts: Iterable[int], equal_for_each: int = 3) -> tuple[int, int, int]:
+    """Stretch with the most equal words along the given alignments: their number, first and last doc word.
 
-    A substituted word costs `penalty` matches, so a stretch ends where it stops paying.
+    A stretch begins and ends with equal words and has `equal_for_each` of them at least for each substituted one.
     """
     best = (0, 0, 0)
     for shift in shifts:
         low, high = max(0, shift), min(len(doc), len(item) + shift)
         equal = doc[low:high] == item[low - shift:high - shift]
-        total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -penalty))])
-        end = int((total - np.minimum.accumulate(total)).argmax())
-        start = end - int(total[end::-1].argmin())
-        best = max(best, (int(equal[start:end].sum()), low + start, low + end - 1))
+        total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -equal_for_each))])
+        # The earliest start from which the balance up to each end isn't negative.
+        starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+        count = np.concatenate([[0], np.cumsum(equal)])
+        words = count - count[starts]
+        end = int(words.argmax())
+        if words[end]:
+            inside = np.flatnonzero(equal[starts[end]:end]) + low + int(starts[end])
+            best = max(best, (len(inside), int(inside[0]), int(inside[-1])))
     return best
 
 
