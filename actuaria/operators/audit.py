@@ -53,11 +53,12 @@ def retention_split(log: DataFrame, ts_col: str, as_of=DEFAULT_AS_OF, days: int
     return kept, cutoff
 
 
-def retention_report(name: str, log: DataFrame, ts_col: str, as_of=DEFAULT_AS_OF, days: int = 2555) -> DataFrame:
+def retention_report(name: str, log: DataFrame, retained: DataFrame, ts_col: str, as_of=DEFAULT_AS_OF, days: int = 2555) -> DataFrame:
+    """Rows that a rewritten log holds, and rows of the log that it no longer holds."""
     _, cutoff = retention_split(log, ts_col, as_of, days)
-    removed = F.col(ts_col).isNotNull() & (F.col(ts_col) < cutoff)
-    return log.agg(F.count_if(~removed).alias("kept_rows"), F.count_if(removed).alias("removed_rows")).select(
-        F.lit(name).alias("table_name"), cutoff.alias("cutoff"), "kept_rows", "removed_rows")
+    return (log.agg(F.count(F.lit(1)).alias("all_rows")).crossJoin(retained.agg(F.count(F.lit(1)).alias("kept_rows")))
+            .select(F.lit(name).alias("table_name"), cutoff.alias("cutoff"), "kept_rows",
+                    (F.col("all_rows") - F.col("kept_rows")).alias("removed_rows")))
 
 
 def phi_violations(log: DataFrame, as_of=DEFAULT_AS_OF, max_accesses: int = 100, max_records: int = 10000) -> DataFrame:
@@ -76,8 +77,8 @@ def phi_violations(log: DataFrame, as_of=DEFAULT_AS_OF, max_accesses: int = 100,
                                                      F.col("record_total").cast("bigint"))
 
 
-def rewrite_retained(log: DataFrame, ts_col: str, path: str, as_of=DEFAULT_AS_OF, days: int = 2555) -> str:
-    """Write the kept rows of a log to a new folder (the log is never changed in place)."""
+def rewrite_retained(log: DataFrame, ts_col: str, path: str, as_of=DEFAULT_AS_OF, days: int = 2555) -> DataFrame:
+    """Write the kept rows of a log to a new folder and read them back (the log is never changed in place)."""
     kept, _ = retention_split(log, ts_col, as_of, days)
-    kept.write.mode("overwrite").parquet(path)
-    return path
+    kept.write.parquet(path)
+    return log.sparkSession.read.schema(log.schema).parquet(path)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +13,17 @@ from actuaria.plans import gold, silver
 from actuaria.operators import fraud as FR
 from actuaria.operators import governance as G
 from actuaria.operators import privacy as P
+from actuaria.functions.dates import as_of_ts
 from actuaria.functions.text import CARD_PATTERN, LOOSE_EMAIL_PATTERN, PHONE_PATTERN, SSN_PATTERN
 from actuaria.operators import quality as Q
 from actuaria.plans.book import Book
 from actuaria.plans.reference_sql import current_cte
 from actuaria.plans.silver import customer_history
+from actuaria.session import work_dir
+from actuaria.sources.sinks import stored
 
+# Time column of each log that the retention period applies to.
+RETAINED_LOGS = {"access_log": "access_timestamp", "login_events": "auth_timestamp"}
 ENTITY_TABLES = ["policyholders", "policies", "claims", "payments", "agents"]
 
 
@@ -129,10 +137,22 @@ def audit_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, base: str, days: int = 2555) -> DataFrame:
-    """Rows kept and removed per log under the retention period."""
+    """Write each log without the rows past the retention period; rows kept and removed per log.
+
+    A new folder ``retention-<run>`` under the work folder takes the logs.  The table
+    ``retention_audit`` beside it gains one row for each log.
+    """
     book = Book(spark, base)
-    return AU.retention_report("access_log", book.raw("access_log"), "access_timestamp", book.as_of, days).unionByName(
-        AU.retention_report("login_events", book.raw("login_events"), "auth_timestamp", book.as_of, days))
+    run = uuid.uuid4().hex
+    reports = []
+    for name, ts_col in RETAINED_LOGS.items():
+        log = book.raw(name)
+        retained = AU.rewrite_retained(log, ts_col, f"{work_dir(spark)}/retention-{run}/{name}", book.as_of, days)
+        reports.append(AU.retention_report(name, log, retained, ts_col, book.as_of, days))
+    report = stored(reduce(DataFrame.unionByName, reports))
+    (report.select(F.lit(run).alias("run_id"), "*", as_of_ts(book.as_of).alias("performed_at"))
+     .write.mode("append").parquet(f"{work_dir(spark)}/retention_audit"))
+    return report
 
 
 def phi_violations(spark: SparkSession, base: str) -> DataFrame:

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from actuaria.functions.dates import as_of_ts
 from actuaria.operators import fraud as FR
+from actuaria.operators import marts as M
 from actuaria.operators import privacy as P
 from actuaria.plans.book import Book
 from actuaria.session import work_dir
 from actuaria.sources.sinks import stored
 
+# Columns of the customer mart that come from a person's name, contacts, address or birth date.
+MART_IDENTIFIERS = ["full_name", "email", "state_code", "state_name", "region", "age", "age_bracket"]
+
 
 def process_privacy_requests(spark: SparkSession, base: str) -> DataFrame:
     """Every privacy request with its status before and after all open ones are worked through.
 
     A new folder ``privacy-<run>`` under the work folder takes the access and portability exports, the
-    customers with corrections, restrictions and erasures applied, and the updated requests.  The
-    table ``privacy_audit`` beside it gains one row for each request that the run closed.
+    customers with corrections, restrictions and erasures applied, the customer mart made from them
+    without identifiers of erased subjects, and the updated requests.  The table ``privacy_audit`` beside it gains one row for each request that the run closed.
     """
     book = Book(spark, base)
     run = uuid.uuid4().hex
@@ -36,6 +40,9 @@ def process_privacy_requests(spark: SparkSession, base: str) -> DataFrame:
     own = (t.join(movers, "customer_id", "left_semi") for t in (book.customers, book.policies, book.claims))
     P.portability_export(*own).write.parquet(f"{folder}/portability_export")
     P.apply_requests(carried_out, decisions, book.customers).write.parquet(f"{folder}/customers")
+    mart = M.customer_360(spark.read.parquet(f"{folder}/customers"), book.policies, book.claims, book.states, book.as_of)
+    erasures = decisions.join(completed, "request_id", "left_semi")
+    P.erase_in_mart(mart, erasures, MART_IDENTIFIERS).write.parquet(f"{folder}/customer_360")
     changed = outcome.select("request_id", F.col("new_status").alias("status"), "completion_date", "rejection_reason")
     (requests.drop("status", "completion_date", "rejection_reason").join(changed, "request_id")
      .write.parquet(f"{folder}/requests"))

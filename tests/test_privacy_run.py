@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from actuaria.operators import models as ML
 from actuaria.operators import privacy as P
-from actuaria.plans.privacy_run import process_privacy_requests
+from actuaria.plans.governance import apply_retention
+from actuaria.plans.privacy_run import MART_IDENTIFIERS, process_privacy_requests
 from actuaria.session import work_dir
 
 
@@ -49,6 +50,21 @@ def test_run_writes_what_it_decided(spark, small_base):
     customers = spark.read.parquet(f"{folder}/customers")
     known = {r.customer_id for r in customers.select("customer_id").collect()}
     assert {r.customer_id for r in customers.filter("is_anonymized").collect()} == erased & known
+    mart = {r.customer_id: r for r in spark.read.parquet(f"{folder}/customer_360").collect()}
+    assert mart.keys() == known and erased & known
+    assert {i for i, r in mart.items() if all(r[c] is None for c in MART_IDENTIFIERS)} == erased & known
+
+
+def test_retention_writes_logs_without_expired_rows(spark, small_base):
+    rows = {r.table_name: r for r in apply_retention(spark, small_base, days=200).collect()}
+    audit = spark.read.parquet(f"{work_dir(spark)}/retention_audit").filter(F.col("cutoff") == rows["access_log"].cutoff)
+    run = audit.first().run_id
+    assert {(r.table_name, r.kept_rows, r.removed_rows) for r in audit.filter(F.col("run_id") == run).collect()} == {
+        (r.table_name, r.kept_rows, r.removed_rows) for r in rows.values()}
+    for name, column in (("access_log", "access_timestamp"), ("login_events", "auth_timestamp")):
+        retained = spark.read.parquet(f"{work_dir(spark)}/retention-{run}/{name}")
+        assert retained.count() == rows[name].kept_rows > 0 and rows[name].removed_rows > 0
+        assert retained.filter(F.col(column) < rows[name].cutoff).isEmpty()
 
 
 def test_holdout_report_on_hand_worked_scores(spark):
