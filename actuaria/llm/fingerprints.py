@@ -1,6 +1,6 @@
 """Similarity digests of texts from their most improbable stretches of bytes.
 
-Every window of 64 bytes has an entropy, and the rarer its level is in the corpus, the less likely two
+Every window of 32 bytes has an entropy, and the rarer its level is in the corpus, the less likely two
 texts share such a window by chance.  Windows that are the rarest of their surroundings go into Bloom
 filters, each chained to the next once it is full, and filters are compared by the bits they have in common.
 """
@@ -19,13 +19,13 @@ from pyspark.sql import types as T
 from actuaria.llm.blocks import byte_blocks, text_array
 from actuaria.llm.words import mix
 
-WINDOW = 64
-# A level is the sum of c * log2(c) over the counts c of a window's bytes: 0 if all differ, 384 if all are equal.
-LEVELS = 64 * 6 + 1
+WINDOW = 32
+# A level is the sum of c * log2(c) over the counts c of a window's bytes: 0 if all differ, 160 if all are equal.
+LEVELS = WINDOW * 5 + 1
 # Windows of less than one bit a byte, such as ruled lines, say little about a text.
-LAST_LEVEL = 64 * 5
-# A window is taken if it is the rarest in this many of the 64 runs of 64 windows that hold it.
-LEAST_WINS = 16
+LAST_LEVEL = WINDOW * 4
+# A window is taken if it is the rarest in this many of the 32 runs of 32 windows that hold it.
+LEAST_WINS = 8
 FILTER_BITS, FILTER_FEATURES, BITS_EACH = 2048, 160, 5
 FILTER_BYTES = FILTER_BITS // 8
 # Blocks small enough for the processor's cache.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actuaria.llm import decontamination, jaccard, language, licenses, packing, quality, secrets, sharding, toxicity, vectors
+from actuaria.llm import (decontamination, filter_audit, infilling, jaccard, language, licenses, packing, quality, secrets, sharding, toxicity,
+                          vectors)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -79,3 +80,15 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 85 percent or more."""
     return jaccard.group_near_copies(_table(spark, base, "documents"), size=4, percent=85)
+
+
+def infilling_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with checksums of the output and of the text restored from it."""
+    texts = infilling.restore_documents(infilling.rearrange_documents(_table(spark, base, "documents"), seed=42))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five document filters remove in each source, at every step of every order."""
+    return filter_audit.audit_filters(_table(spark, base, "documents"), _table(spark, base, "labels"), part="source")
