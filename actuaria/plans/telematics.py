@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from actuaria.operators import telematics as T
 from actuaria.plans.book import Book
 from actuaria.plans.reference_sql import current_cte
+from actuaria.session import work_dir
+from actuaria.streaming.sinks import read_output
+from actuaria.streaming.telematics import start_telematics_scoring
+from actuaria.streaming.trip_progress import final_progress, start_trip_progress
 
 
 def scored_readings(book: Book) -> DataFrame:
@@ -24,9 +30,14 @@ def driver_scores_frame(book: Book) -> DataFrame:
     return T.driver_scores(trips_frame(book), book.as_of)
 
 
-def telematics_risk_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Batch twin of the telematics scoring stream (same projection)."""
-    return scored_readings(Book(spark, base)).select(
+def telematics_risk_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stream all readings there are through risk scoring, and return what the sink of scored rows holds.
+
+    With the ``out_dir`` of an earlier run, only new files are read.
+    """
+    out = out_dir or f"{work_dir(spark)}/telematics-risk-{uuid.uuid4().hex}"
+    start_telematics_scoring(spark, base, out, f"{out}/checkpoint").awaitTermination()
+    return read_output(spark, f"{out}/scored").select(
         "device_id", "timestamp", "customer_id", "trip_id", "risk_points", "risk_score", "risk_category",
         "is_speeding", "is_hard_braking")
 
@@ -37,9 +48,14 @@ def driving_alerts(spark: SparkSession, base: str) -> DataFrame:
         "trip_id", "timestamp", "is_alert", "premium_factor", "action")
 
 
-def trip_progress(spark: SparkSession, base: str) -> DataFrame:
-    """Minutes and miles since the start of the trip for each reading."""
-    return T.trip_progress(Book(spark, base).readings)
+def trip_progress(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stream all readings there are; minutes and miles since the start of the trip for each.
+
+    With the ``out_dir`` of an earlier run, only new files are read.
+    """
+    out = out_dir or f"{work_dir(spark)}/trip-progress-{uuid.uuid4().hex}"
+    start_trip_progress(spark, base, out, f"{out}/checkpoint").awaitTermination()
+    return final_progress(spark, out)
 
 
 def trip_summary(spark: SparkSession, base: str) -> DataFrame:

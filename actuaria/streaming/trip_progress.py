@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from actuaria.sources.tables import table_path
-from actuaria.streaming.sinks import write_batch
+from actuaria.streaming.sinks import read_output, write_together
 from actuaria.streaming.telematics import reading_stream
 
 OUTPUT_SCHEMA = "trip_id string, timestamp timestamp, mileage_total int, trip_start timestamp, start_mileage int"
@@ -44,7 +44,7 @@ def start_trip_progress(spark: SparkSession, base: str, out_dir: str, checkpoint
         update_start, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        write_together({"readings": batch}, out_dir, batch_id)
 
     writer = progress.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -53,7 +53,7 @@ def start_trip_progress(spark: SparkSession, base: str, out_dir: str, checkpoint
 
 def final_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     """Minutes and miles of every reading since its trip's earliest one; repeated readings count once."""
-    rows = spark.read.parquet(out_dir)
+    rows = read_output(spark, f"{out_dir}/readings")
     starts = rows.groupBy("trip_id").agg(F.min("trip_start").alias("trip_start"),
                                          F.min_by("start_mileage", "trip_start").alias("start_mileage"))
     minutes = (F.unix_micros("timestamp") - F.unix_micros("trip_start")) / 60e6

@@ -5,8 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from actuaria.operators import telematics as T
 from actuaria.plans import telematics as TP
 from actuaria.plans import triage as TRP
+from actuaria.plans.book import Book
+from actuaria.streaming import sinks
 from actuaria.streaming.claims_triage import start_claims_triage
 from actuaria.streaming.sinks import read_output
 from actuaria.streaming.telematics import start_telematics_scoring
@@ -34,7 +37,7 @@ def test_claim_triage_stream_equals_batch_after_restart(spark, small_base, work)
     q.awaitTermination()
     streamed = read_output(spark, f"{out}/all").select("claim_id", "_commit_version", "severity_points",
                                                         "severity_score", "severity_level", "is_urgent")
-    batch = TRP.claims_triage_stream(spark, small_base)
+    batch = TRP.triaged_events(Book(spark, small_base)).select(*streamed.columns)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     urgent = read_output(spark, f"{out}/urgent")
@@ -47,7 +50,7 @@ def test_telematics_stream_equals_batch(spark, small_base, work):
     start_telematics_scoring(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
     cols = ["trip_id", "timestamp", "risk_points", "risk_score", "risk_category", "is_speeding", "is_hard_braking"]
     streamed = read_output(spark, f"{out}/scored").select(*cols)
-    batch = TP.telematics_risk_stream(spark, small_base).select(*cols)
+    batch = TP.scored_readings(Book(spark, small_base)).select(*cols)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
 
@@ -57,7 +60,7 @@ def test_trip_progress_stream_settles_to_batch(spark, small_base, work):
     out, ckpt = str(work / "trip_out"), str(work / "trip_ckpt")
     start_trip_progress(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
     streamed = final_progress(spark, out)
-    batch = TP.trip_progress(spark, small_base)
+    batch = T.trip_progress(Book(spark, small_base).readings)
     cols = ["trip_id", "timestamp", "trip_start", "miles_elapsed"]
     assert streamed.count() == batch.count()
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
@@ -118,6 +121,47 @@ def test_claim_triage_stream_on_odd_rows_equals_batch(spark, data_root, work):
     start_claims_triage(spark, odd, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
     cols = ["claim_id", "_commit_version", "severity_points", "severity_score", "severity_level", "is_urgent"]
     streamed = read_output(spark, f"{out}/all").select(*cols)
-    batch = TRP.claims_triage_stream(spark, odd).select(*cols)
+    batch = TRP.triaged_events(Book(spark, odd)).select(*cols)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_registered_jobs_read_only_new_files_on_restart(spark, small_base, tmp_path):
+    base = tmp_path / "base"
+    for name in ("claims", "policies", "telematics_readings"):
+        split_source(spark, small_base, name, str(base / f"{name}.parquet"), 2)
+    for job in (TRP.claims_triage_stream, TP.telematics_risk_stream, TP.trip_progress):
+        out = str(tmp_path / job.__name__)
+        first = job(spark, str(base), out).count()
+        assert job(spark, str(base), out).count() == first > 0
+        assert len(list((tmp_path / job.__name__ / "commits").glob("batch_id=*"))) == 1
+
+
+def test_a_stop_between_the_sinks_leaves_no_half_batch(spark, small_base, tmp_path, monkeypatch):
+    src, out, ckpt = split_source(spark, small_base, "claims", str(tmp_path / "src"), 3), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stopped, write = [], sinks.write_together
+
+    def stop_once(frames, out_dir, batch_id, partition_by=None):
+        if batch_id == 1 and not stopped:
+            stopped.append(batch_id)
+            frames["all"].write.partitionBy("commit_date").parquet(f"{out_dir}/all/batch_id=1/attempt=try-stopped")
+            raise RuntimeError("made-up stop before the urgent rows are written")
+        return write(frames, out_dir, batch_id, partition_by)
+
+    monkeypatch.setattr("actuaria.streaming.claims_triage.write_together", stop_once)
+    with pytest.raises(Exception, match="made-up stop"):
+        start_claims_triage(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
+    before = read_output(spark, f"{out}/all")
+    assert before.filter("is_urgent").count() == read_output(spark, f"{out}/urgent").count()
+    start_claims_triage(spark, small_base, out, ckpt, source=src, files_per_trigger=1).awaitTermination()
+    streamed, batch = read_output(spark, f"{out}/all"), TRP.triaged_events(Book(spark, small_base))
+    keys = ["claim_id", "_commit_version", "severity_score"]
+    assert streamed.count() == batch.count() and streamed.select(*keys).exceptAll(batch.select(*keys)).count() == 0
+    assert streamed.filter("is_urgent").count() == read_output(spark, f"{out}/urgent").count()
+
+
+def test_a_committed_batch_is_not_written_again(spark, tmp_path):
+    rows = spark.range(5)
+    assert sinks.write_together({"a": rows, "b": rows.limit(2)}, str(tmp_path), 0)
+    assert not sinks.write_together({"a": rows, "b": rows}, str(tmp_path), 0)
+    assert read_output(spark, f"{tmp_path}/a").count() == 5 and read_output(spark, f"{tmp_path}/b").count() == 2
