@@ -6,7 +6,7 @@ means run over a small, bounded frame per claim type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions import rules as R
@@ -48,8 +48,8 @@ def seasonal_baselines(series: DataFrame) -> DataFrame:
                     "avg_amount", "avg_trend", "factor"))
 
 
-def forecast_claims(baselines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
-    """Per claim type and horizon h: seasonal mean with weekday and month factors plus trend."""
+def _expected(baselines: DataFrame, start: Column, days: int) -> DataFrame:
+    """Unrounded forecast of each of ``days`` days from ``start`` on: seasonal mean with weekday and month factors plus trend."""
     allrows = baselines.filter(F.col("grain") == "all").select(
         "claim_type", "avg_count", "std_count", "avg_amount", "avg_trend")
     wd = baselines.filter(F.col("grain") == "weekday").select(
@@ -57,7 +57,7 @@ def forecast_claims(baselines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -
     mo = baselines.filter(F.col("grain") == "month").select(
         "claim_type", F.col("bucket").alias("_mo"), F.col("factor").alias("_mf"))
     grid = (allrows.withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-            .withColumn("forecast_date", F.date_add(as_of_date(as_of), F.col("days_ahead")))
+            .withColumn("forecast_date", F.date_add(start, F.col("days_ahead")))
             .withColumn("_wd", F.dayofweek("forecast_date"))
             .withColumn("_mo", F.month("forecast_date")))
     # baselines hold at most 20 rows per claim type
@@ -65,12 +65,37 @@ def forecast_claims(baselines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -
     pred = F.greatest(F.lit(0.0), F.col("avg_count") * F.coalesce("_wf", F.lit(1.0)) * F.coalesce("_mf", F.lit(1.0))
                       + F.col("avg_trend") * F.col("days_ahead") / 30)
     band = 1.96 * F.coalesce(F.col("std_count"), F.lit(0.0))
-    return (df.withColumn("_p", pred)
-            .select("forecast_date", "claim_type", F.col("days_ahead").cast("int").alias("days_ahead"),
-                    R.round_half_up(F.col("_p"), 2).alias("predicted"),
-                    R.round_half_up(F.greatest(F.lit(0.0), F.col("_p") - band), 2).alias("lower"),
-                    R.round_half_up(F.col("_p") + band, 2).alias("upper"),
-                    R.round_half_up(F.col("_p") * F.col("avg_amount"), 2).alias("predicted_amount")))
+    return df.withColumn("_p", pred).select(
+        "forecast_date", "claim_type", F.col("days_ahead").cast("int").alias("days_ahead"), F.col("_p").alias("predicted"),
+        F.greatest(F.lit(0.0), F.col("_p") - band).alias("lower"), (F.col("_p") + band).alias("upper"),
+        (F.col("_p") * F.col("avg_amount")).alias("predicted_amount"))
+
+
+def forecast_claims(baselines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Per claim type and horizon h: the expected count and amount with a band, rounded to cents."""
+    expected = _expected(baselines, as_of_date(as_of), days)
+    return expected.select("forecast_date", "claim_type", "days_ahead", *(
+        R.round_half_up(F.col(c), 2).alias(c) for c in ("predicted", "lower", "upper", "predicted_amount")))
+
+
+def backtest_forecast(series: DataFrame, first: str, last: str, every_days: int = 7, days: int = 90) -> DataFrame:
+    """How well forecasts made in the past fit: errors and band coverage per claim type and 30 days ahead.
+
+    A forecast is made at every origin from ``first`` to ``last``, from the days before it alone.  All origins are
+    forecast together: each day of the series is passed on to the later origins, and origin and type are one key.
+    """
+    origins = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr(f"INTERVAL {int(every_days)} DAYS"))
+    known = (series.withColumn("origin", F.explode(F.filter(origins, lambda origin: origin > F.col("report_day"))))
+             .withColumn("claim_type", F.struct("origin", "claim_type")))
+    forecast = _expected(seasonal_baselines(known), F.col("claim_type.origin"), days).withColumn("claim_type", F.col("claim_type.claim_type"))
+    actual = series.select(F.col("report_day").alias("forecast_date"), "claim_type", "claim_count")
+    pairs = (forecast.join(actual, ["forecast_date", "claim_type"], "left")
+             .withColumn("actual", F.coalesce("claim_count", F.lit(0)).cast("double"))
+             .withColumn("error", F.abs(F.col("predicted") - F.col("actual"))))
+    covered = F.col("actual").between(F.col("lower"), F.col("upper")).cast("double")
+    return (pairs.groupBy("claim_type", (F.floor(F.col("days_ahead") / 30) + 1).cast("int").alias("horizon_month"))
+            .agg(F.count("*").alias("forecasts"), F.avg("actual").alias("mean_actual"), F.avg("predicted").alias("mean_predicted"),
+                 F.avg("error").alias("mae"), F.try_divide(F.sum("error"), F.sum("actual")).alias("wape"), F.avg(covered).alias("coverage")))
 
 
 def forecast_totals(forecast: DataFrame) -> DataFrame:

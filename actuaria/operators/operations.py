@@ -117,36 +117,76 @@ def cost_recommendations(costs: DataFrame) -> DataFrame:
                     (F.col("_share") * F.col("_cost")).alias("potential_savings")))
 
 
+# Events in the order in which a cluster passes them; at one moment, a stop comes before a start.
+LIFE_CYCLE = ["TERMINATING", "TERMINATED", "CREATING", "STARTING", "RUNNING", "RESIZING"]
+STOPPED, STARTED, RUNS = 0, 1, 2
+
+
+def cluster_uptime(events: DataFrame) -> DataFrame:
+    """Stretches of time in which a cluster was up with one number of workers.
+
+    ``events`` has cluster_id, event_time, event_type and num_workers; events sent twice count once.  The first
+    event of a start opens a stretch, the first of a stop ends it, and a new number of workers begins another.  A
+    cluster that starts again without a stop in between, or never stops, counts as up until its last event before.
+    An unknown number of workers is the last known one, or 0.
+
+    A busy cluster is split by day: only its state at the end of each day is passed on to later days.
+    """
+    key, order = ["cluster_id", "day"], ["event_time", "place"]
+    place = F.array_position(F.lit(LIFE_CYCLE), F.col("event_type")).cast("int")
+    events = (events.select("cluster_id", "event_time", place.alias("place"), "num_workers").where("place > 0 and event_time is not null")
+              .distinct().withColumn("day", F.to_date("event_time"))
+              .withColumn("phase", F.when(F.col("place") <= 2, STOPPED).when(F.col("place") <= 4, STARTED).otherwise(RUNS)))
+    by_day, within = Window.partitionBy("cluster_id").orderBy("day"), Window.partitionBy(*key).orderBy(*order, "num_workers")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    day_ends = events.groupBy(*key).agg(F.max(F.struct(*order, "phase")).alias("last"), F.max(
+        F.when(F.col("num_workers").isNotNull(), F.struct(*order, "num_workers"))).alias("sized"))
+    day_ends = day_ends.select(*key, F.lag("last").over(by_day).alias("last"), F.last("sized.num_workers", True).over(earlier).alias("size"),
+                               F.max("last.event_time").over(Window.partitionBy("cluster_id")).alias("last_seen"))
+    steps = (events.join(day_ends, key)
+             .withColumn("was", F.coalesce(F.lag("phase").over(within), "last.phase", F.lit(STOPPED)))
+             .withColumn("seen", F.coalesce(F.lag("event_time").over(within), "last.event_time"))
+             .withColumn("workers", F.coalesce(F.last("num_workers", True).over(within), "size", F.lit(0)))
+             .withColumn("had", F.coalesce(F.lag("workers").over(within), "size", F.lit(0))))
+    lost_stop = (F.col("phase") == STARTED) & (F.col("was") == RUNS)
+    up, was_up = F.col("phase") > STOPPED, F.col("was") > STOPPED
+    # Each change ends the stretch before it: at its own time, or when the cluster was last seen if the stop was lost.
+    changes = (steps.where((up != was_up) | (up & ((F.col("workers") != F.col("had")) | lost_stop)))
+               .withColumn("ends", F.when(lost_stop, F.col("seen")).otherwise(F.col("event_time"))))
+    first_ends = changes.groupBy(*key).agg(F.min_by("ends", F.struct(*order)).alias("ends"))
+    first_ends = first_ends.select(*key, F.lead("ends").over(by_day).alias("later"))
+    end = F.coalesce(F.lead("ends").over(within), "later", "last_seen")
+    return (changes.join(first_ends, key).withColumn("end_time", end).where(up & (F.col("end_time") > F.col("event_time")))
+            .select("cluster_id", F.col("event_time").alias("start_time"), "end_time", F.col("workers").alias("num_workers")))
+
+
+def _hours(start: str, end: str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / 3.6e9
+
+
 def cluster_uptime_cost(events: DataFrame, rate: float = NODE_HOUR_RATE) -> DataFrame:
-    """Pair start and stop events per cluster into uptime intervals and price them.
+    """The uptime of every cluster with its hours, and its cost at one rate for each worker and the head node."""
+    hours = _hours("start_time", "end_time")
+    return cluster_uptime(events).select("cluster_id", "start_time", "end_time", hours.alias("hours"), "num_workers",
+                                         (hours * (F.col("num_workers") + 1) * rate).alias("cost"))
+
+
+def usage_costs(costs: DataFrame, uptime: DataFrame) -> DataFrame:
+    """Hours and cost per month of every job (from `job_costs`) and every cluster (from `cluster_uptime`).
 
-    ``events`` has cluster_id, event_time, event_type (CREATING/STARTING/RUNNING
-    open an interval, TERMINATING/TERMINATED close it) and num_workers.  The
-    first opening event after a close starts an interval; the next closing
-    event ends it; an interval never closed is ignored.
+    A cluster's uptime is cut at month ends.  An hour costs 0.30 for each worker's machine and 0.50 for each node's
+    platform use.  The two kinds of rows are views of partly the same machines, so they aren't to be added up.
     """
-    opening = F.col("event_type").isin("CREATING", "STARTING", "RUNNING")
-    closing = F.col("event_type").isin("TERMINATING", "TERMINATED")
-    w = Window.partitionBy("cluster_id").orderBy("event_time", "event_type")
-    ev = (events.filter(opening | closing).withColumn("_open", opening)
-          .withColumn("_prev_open", F.lag("_open").over(w)))
-    changes = ev.filter(F.col("_prev_open").isNull() | (F.col("_open") != F.col("_prev_open")))
-    paired = (changes.withColumn("_end", F.lead("event_time").over(w))
-              .filter(F.col("_open") & F.col("_end").isNotNull()))
-    hours = (F.unix_micros("_end") - F.unix_micros("event_time")) / 3.6e9
-    return paired.select("cluster_id", F.col("event_time").alias("start_time"), F.col("_end").alias("end_time"),
-                         hours.alias("hours"), "num_workers",
-                         (hours * (F.coalesce("num_workers", F.lit(0)) + 1) * rate).alias("cost"))
-
-
-def cluster_events_from_runs(runs: DataFrame) -> DataFrame:
-    """Start and stop events of job clusters derived from finished runs."""
-    done = runs.filter(F.col("duration_seconds").isNotNull() & F.col("cluster_id").isNotNull())
-    start = done.select("cluster_id", F.col("start_time").alias("event_time"), F.lit("RUNNING").alias("event_type"),
-                        "num_workers")
-    stop = done.select("cluster_id", (F.col("start_time") + F.make_dt_interval(secs=F.col("duration_seconds")))
-                       .alias("event_time"), F.lit("TERMINATED").alias("event_type"), "num_workers")
-    return start.unionByName(stop)
+    month = lambda time: F.to_date(F.date_trunc("month", time))
+    jobs = costs.groupBy(month("start_time").alias("month"), F.lit("job").alias("resource_type"), F.col("job_name").alias("resource")).agg(
+        F.sum("hours").alias("hours"), F.sum(F.coalesce("cost", F.lit(0.0))).alias("cost"))
+    cut = (uptime.withColumn("month", F.explode(F.sequence(month("start_time"), month("end_time"), F.expr("INTERVAL 1 MONTH"))))
+           .withColumn("begins", F.greatest("start_time", F.col("month").cast("timestamp")))
+           .withColumn("ends", F.least("end_time", F.add_months("month", 1).cast("timestamp"))).where("ends > begins"))
+    price = 0.30 * F.col("num_workers") + 0.50 * (F.col("num_workers") + 1)
+    clusters = cut.groupBy("month", F.lit("cluster").alias("resource_type"), F.col("cluster_id").alias("resource")).agg(
+        F.sum(_hours("begins", "ends")).alias("hours"), F.sum(_hours("begins", "ends") * price).alias("cost"))
+    return jobs.unionByName(clusters)
 
 
 def metric_summary(metrics: DataFrame) -> DataFrame:

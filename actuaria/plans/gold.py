@@ -75,6 +75,11 @@ def fraud_risk_summary(spark: SparkSession, base: str) -> DataFrame:
     return FR.fraud_risk_summary(fraud_mart(Book(spark, base)))
 
 
+def fraud_rings(spark: SparkSession, base: str) -> DataFrame:
+    """Every claim with its ring of customers who share repair shops, and the ring's network score."""
+    return FR.fraud_rings(Book(spark, base).claims)
+
+
 def customer_geography(spark: SparkSession, base: str) -> DataFrame:
     """Current customers with state name and region from the lookup (fixed map as fallback)."""
     book = Book(spark, base)
@@ -240,6 +245,21 @@ SELECT c.customer_id, c.state_code, s.state_name,
 FROM c LEFT JOIN state_lookup s ON s.state_code = c.code
 """
 
+FRAUD_RINGS_SQL = f"""
+WITH RECURSIVE {current_cte("claims", "claim_id")},
+visits AS (SELECT DISTINCT repair_shop_id AS shop, customer_id AS c FROM cur_claims WHERE repair_shop_id IS NOT NULL AND customer_id IS NOT NULL),
+shops AS (SELECT shop FROM visits GROUP BY shop HAVING count(*) <= 5),
+links AS (SELECT DISTINCT a.c AS u, b.c AS v FROM visits a JOIN visits b USING (shop) JOIN shops USING (shop)),
+reach AS (SELECT DISTINCT customer_id AS c, customer_id AS ring FROM cur_claims WHERE customer_id IS NOT NULL
+          UNION SELECT v, ring FROM reach JOIN links ON u = c),
+rings AS (SELECT c AS customer_id, min(ring) AS ring_id FROM reach GROUP BY c),
+totals AS (SELECT ring_id, count(DISTINCT customer_id) AS ring_customers, count(*) AS ring_claims,
+                  count(*) FILTER (siu_referral) AS referred FROM cur_claims JOIN rings USING (customer_id) GROUP BY ring_id)
+SELECT claim_id, customer_id, ring_id, coalesce(ring_customers, 0) AS ring_customers, coalesce(ring_claims, 0) AS ring_claims,
+       CASE WHEN ring_customers > 1 THEN 10 + 20 * referred / ring_claims ELSE 10.0 END::DOUBLE AS network_score
+FROM cur_claims LEFT JOIN rings USING (customer_id) LEFT JOIN totals USING (ring_id)
+"""
+
 FRAUD_RISK_SUMMARY_SQL = f"""
 WITH m AS ({FRAUD_DETECTION_MART_SQL})
 SELECT category, count(*) AS claim_count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct,

@@ -43,8 +43,14 @@ def cost_recommendations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cluster_uptime_cost(spark: SparkSession, base: str) -> DataFrame:
-    """Uptime intervals of job clusters, from the start and end of their runs, priced by node count."""
-    return OP.cluster_uptime_cost(OP.cluster_events_from_runs(Book(spark, base).raw("job_runs")))
+    """Uptime of every cluster from its start and stop events, priced by node count."""
+    return OP.cluster_uptime_cost(Book(spark, base).raw("cluster_events"))
+
+
+def usage_costs(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated platform cost per month for every job and every cluster."""
+    book = Book(spark, base)
+    return OP.usage_costs(OP.job_costs(book.raw("job_runs")), OP.cluster_uptime(book.raw("cluster_events")))
 
 
 def metric_summary(spark: SparkSession, base: str) -> DataFrame:

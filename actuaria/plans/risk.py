@@ -177,6 +177,11 @@ def forecast_claims(spark: SparkSession, base: str) -> DataFrame:
     return forecast_frame(Book(spark, base))
 
 
+def forecast_backtest(spark: SparkSession, base: str, first: str = "2024-01-01", last: str = "2024-09-30") -> DataFrame:
+    """Error and band coverage of the claim forecast, made every week from ``first`` to ``last``."""
+    return FC.backtest_forecast(series_frame(Book(spark, base)), first, last)
+
+
 def forecast_totals(spark: SparkSession, base: str) -> DataFrame:
     """The forecast plus an ALL_TYPES row per date."""
     return FC.forecast_totals(forecast_frame(Book(spark, base)))
@@ -468,6 +473,25 @@ SELECT forecast_date::DATE AS forecast_date, claim_type, days_ahead::INT AS days
 FROM p
 """
 
+FORECAST_BACKTEST_SQL = f"""
+WITH s AS ({DAILY_CLAIM_SERIES_SQL}),
+o AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-09-30', INTERVAL 7 DAY))::DATE AS origin),
+k AS (SELECT * FROM s JOIN o ON report_day < origin),
+a AS (SELECT origin, claim_type, avg(claim_count) AS mean, coalesce(stddev_samp(claim_count), 0) AS dev, avg(trend) AS trend
+      FROM k GROUP BY ALL),
+w AS (SELECT origin, claim_type, day_of_week, avg(claim_count) AS mean FROM k GROUP BY ALL),
+m AS (SELECT origin, claim_type, month, avg(claim_count) AS mean FROM k GROUP BY ALL),
+d AS (SELECT a.*, h, origin + h::INT AS day FROM a, range(0, 90) x(h)),
+p AS (SELECT d.claim_type, h, day, dev, greatest(0.0, d.mean * coalesce(w.mean / d.mean, 1) * coalesce(m.mean / d.mean, 1) + d.trend * h / 30) AS p
+      FROM d LEFT JOIN w ON w.origin = d.origin AND w.claim_type = d.claim_type AND w.day_of_week = dayofweek(day) + 1
+             LEFT JOIN m ON m.origin = d.origin AND m.claim_type = d.claim_type AND m.month = month(day)),
+e AS (SELECT p.*, coalesce(s.claim_count, 0) AS n FROM p LEFT JOIN s ON s.claim_type = p.claim_type AND s.report_day = day)
+SELECT claim_type, (h // 30 + 1)::INT AS horizon_month, count(*) AS forecasts, avg(n) AS mean_actual, avg(p) AS mean_predicted,
+       avg(abs(p - n)) AS mae, sum(abs(p - n)) / nullif(sum(n), 0) AS wape,
+       avg((n BETWEEN greatest(0.0, p - 1.96 * dev) AND p + 1.96 * dev)::INT) AS coverage
+FROM e GROUP BY ALL
+"""
+
 FORECAST_TOTALS_SQL = f"""
 WITH f AS ({FORECAST_CLAIMS_SQL})
 SELECT * FROM f

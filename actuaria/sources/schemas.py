@@ -84,6 +84,7 @@ DDL = {
         "run_id BIGINT, job_name STRING, life_cycle_state STRING, result_state STRING, "
         "start_time TIMESTAMP, duration_seconds DOUBLE, num_workers INT, cluster_id STRING"
     ),
+    "cluster_events": "event_id BIGINT, cluster_id STRING, event_time TIMESTAMP, event_type STRING, num_workers INT",
 }
 
 

@@ -30,6 +30,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A pattern that matches only ``path``: a stream reads a table of a single file by pattern, not by its plain path."""
+    return f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
+
+
 def table_exists(spark: SparkSession, base: str, name: str) -> bool:
     """True when the table's files exist (local paths are checked directly)."""
     path = table_path(base, name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from actuaria.operators import telematics as T
 from actuaria.sources.schemas import schema_of
-from actuaria.sources.tables import table_path
+from actuaria.sources.tables import stream_path, table_path
 from actuaria.streaming.sinks import write_together
 
 KEY = ["trip_id", "timestamp"]
@@ -21,7 +21,7 @@ KEY = ["trip_id", "timestamp"]
 
 def reading_stream(spark: SparkSession, source: str, files_per_trigger: int = 1000) -> DataFrame:
     return (spark.readStream.schema(schema_of("telematics_readings"))
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(stream_path(source)))
 
 
 def start_telematics_scoring(spark: SparkSession, base: str, out_dir: str, checkpoint: str,
