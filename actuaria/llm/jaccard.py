@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from hashlib import blake2b
 from itertools import combinations
 from operator import add
 
@@ -28,6 +29,8 @@ from actuaria.llm.words import mix, shingle_set
 BAND = 1.4
 # Words of 64 bits that hold the parities of a set.
 PARITIES = tuple(f"odd{i}" for i in range(8))
+# Texts whose signatures are held at once.
+ROWS_AT_ONCE = 256
 # Parts of the universe in which the shingles of large sets are counted.
 PARTS = 512
 # Share of a document's shingles that an unrelated document of the band is expected to hold too,
@@ -76,7 +79,8 @@ def allocate(band: int, percent: int, documents: int) -> Allocation:
             subsets = math.exp(math.lgamma(segments + 1) - math.lgamma(spare + 2) - math.lgamma(segments - spare)
                                + (spare + 1) * math.log(thin)) if thin else 0.0
             rows = segments + (smallest if deletions else 0) + subsets
-            strangers = BAND_SHARE * documents * segments * COMMON ** max(0.0, mean - deletions) * (mean + 1 if deletions else 1)
+            strangers = BAND_SHARE * documents * (segments * COMMON ** max(0.0, mean - deletions) * (mean + 1 if deletions else 1)
+                                                  + subsets * thin ** (spare + 1))
             cost = rows + strangers
             if best is None or cost < best[0]:
                 best = cost, Allocation(segments, deletions, spare)
@@ -135,28 +139,34 @@ def _describe(size: int):
     """A task that returns each text's number of shingles, a 128-bit checksum of the set and its parities."""
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), size) for t in batch["text"].cast(pa.binary())]
-            sums = [np.array([int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64)) for s in sets], np.uint64) for seed in (1, 2)]
-            odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, len(PARITIES))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(s.view(np.int64)) for s in sums),
-                 *(pa.array(column) for column in odd.T.copy())], ["doc_id", "n_shingles", "key_a", "key_b", *PARITIES])
+            found = np.zeros((len(batch), 3 + len(PARITIES)), np.int64)
+            for row, text in enumerate(batch["text"].cast(pa.binary())):
+                shingles = shingle_set(text.as_py(), size)
+                sums = np.array([mix(shingles ^ np.uint64(seed)).sum(dtype=np.uint64) for seed in (1, 2)], np.uint64)
+                found[row] = [len(shingles), *sums.view(np.int64), *parities(shingles)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(column) for column in found.T.copy())],
+                                             ["doc_id", "n_shingles", "key_a", "key_b", *PARITIES])
 
     return describe
 
 
 def _index(size: int, percent: int, documents: int):
-    """A task that returns the signatures of each text."""
+    """A task that returns the signatures of each text; of copies within a task's rows, only the first has them."""
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            rows, found = [], []
-            for row, text in enumerate(batch["text"].cast(pa.binary())):
-                if len(shingles := shingle_set(text.as_py(), size)):
-                    found.append(signatures(shingles, percent, documents))
-                    rows.append(np.full(len(found[-1]), row))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), batch["doc_id"].take(
-                    pa.array(np.concatenate(rows)))], ["signature", "doc_id"])
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part, rows, found = batch.slice(at, ROWS_AT_ONCE), [], []
+                for row, text in enumerate(part["text"].cast(pa.binary())):
+                    shingles = shingle_set(text.as_py(), size)
+                    digest = blake2b(shingles.tobytes(), digest_size=16).digest()
+                    if len(shingles) and digest not in seen:
+                        seen.add(digest)
+                        found.append(signatures(shingles, percent, documents))
+                        rows.append(np.full(len(found[-1]), row))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), part["doc_id"].take(
+                        pa.array(np.concatenate(rows)))], ["signature", "doc_id"])
 
     return index
 
@@ -165,9 +175,11 @@ def _outline(size: int):
     """A task that appends each text's number of shingles in every part of the universe, up to 255."""
     def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [np.bincount((shingle_set(t.as_py(), size) & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS)
-                      for t in batch["text"].cast(pa.binary())]
-            yield batch.append_column("counts", pa.array([np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts], pa.binary()))
+            counts = []
+            for text in batch["text"].cast(pa.binary()):
+                parts = (shingle_set(text.as_py(), size) & np.uint64(PARTS - 1)).astype(np.int64)
+                counts.append(np.minimum(np.bincount(parts, minlength=PARTS), 255).astype(np.uint8).tobytes())
+            yield batch.append_column("counts", pa.array(counts, pa.binary()))
 
     return outline
 
@@ -210,8 +222,9 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     null or without words link with nothing, nor do rows with a null id.  Ids must not be shared by
     different texts; repeated rows are fine.  Other columns are ignored.
 
-    Copies with equal sets are compared once.  Of the others that share a signature, each is first
-    compared with the smallest id there; only pairs that this leaves in different groups follow.
+    Copies with equal sets are compared once.  Each of the others is first compared with the smallest id that it
+    shares a signature with, then with the smallest id of each of its signatures, and at last with all ids there;
+    each time, only pairs that are still in different groups follow.
     """
     texts = docs.select("doc_id", "text")
     documents = max(1, texts.count())
@@ -231,8 +244,9 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                .where("least <> most").select("signature", "doc_id"))
     members = saved(members.join(first, "doc_id").select("signature", "id").distinct())
     centres = members.groupBy("signature").agg(F.min("id").alias("u"))
-    pairs = members.join(centres, "signature").where("u <> id").select("u", F.col("id").alias("v")).distinct()
-    pairs = saved(pairs.join(outlines.withColumnRenamed("id", "u"), "u").join(outlines_v, "v").where(_within_reach(percent)).select("u", "v"))
+
+    def within_reach(pairs: DataFrame) -> DataFrame:
+        return pairs.join(outlines.withColumnRenamed("id", "u"), "u").join(outlines_v, "v").where(_within_reach(percent)).select("u", "v")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Counts sort out most pairs of large sets before whole texts travel."""
@@ -245,11 +259,21 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         near = saved(pairs.join(end("v", "counts", "n"), "v").join(end("u", "counts", "n"), "u").mapInArrow(_near(percent), ends))
         return saved(near.join(end("v", "text"), "v").join(end("u", "text"), "u").mapInArrow(_verify(size, percent), ends))
 
+    def still_open(links: DataFrame) -> DataFrame:
+        """Members of the signatures that groups still share, with their groups."""
+        groups = connected_components(links).withColumnRenamed("node", "id")
+        placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        shared = placed.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+        return saved(placed.join(shared.select("signature"), "signature"))
+
+    pairs = saved(within_reach(members.join(centres, "signature").groupBy(F.col("id").alias("v")).agg(F.min("u").alias("u")).where("u <> v")))
     links = verified(pairs)
-    groups = connected_components(links)
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_ones = placed.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    placed = saved(placed.join(open_ones.select("signature"), "signature").join(outlines, "id"))
+    placed = still_open(links)
+    first_there = placed.groupBy("signature").agg(F.min(F.struct(F.col("id").alias("u"), F.col("component").alias("component_u"))).alias("f"))
+    more = placed.join(first_there, "signature").where("component <> f.component_u").select("f.u", F.col("id").alias("v")).distinct()
+    more = saved(within_reach(more).join(pairs, ["u", "v"], "left_anti"))
+    pairs, links = pairs.union(more), saved(links.union(verified(more)))
+    placed = still_open(links).join(outlines, "id")
     other = placed.select("signature", *(F.col(c).alias("v" if c == "id" else f"{c}_v") for c in placed.columns if c != "signature"))
     left = (placed.join(other, "signature").where((F.col("id") < F.col("v")) & (F.col("component") != F.col("component_v")))
             .where(_within_reach(percent)).select(F.col("id").alias("u"), "v").distinct())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,6 @@ from actuaria.llm.words import mix
 
 UNKNOWN = "und"
 CELLS, PROBES = 1 << 21, 3
-_LETTER = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -111,7 +109,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             out = []
             for text in batch["text"]:
                 text = text.as_py()
-                if not filters.languages or text is None or not _LETTER.search(text):
+                if not filters.languages or text is None or not any(map(str.isalpha, text)):
                     out.append((UNKNOWN, 0.0, 0.0))
                     continue
                 shares = filters.shares(text, false_hits)

@@ -47,7 +47,7 @@ class QualityModel:
     def score(self, x: np.ndarray) -> np.ndarray:
         a, b, c, d = self.weights
         z = np.maximum(0, (x - self.mean) / self.scale @ a + b) @ c + d
-        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        return np.where(np.isneginf(z), 0.0, 1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
 def fit_non_negative_risk(good: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 32, steps: int = 3000,
@@ -90,20 +90,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Quali
     """Fit from documents that `labels.quality` marks 1, and from documents without regard to labels.
 
     About `sample` documents of each kind are used.  The share of good text, the class prior, is
-    estimated from all labels.  Rows with a null label teach nothing; without good documents this fails.
+    estimated from all labels.  Rows with a null label teach nothing; without any good documents, every text scores 0.
     """
     marked = labels.select("doc_id", "quality").where("quality is not null")
-    prior = marked.agg(F.avg("quality")).first()[0]
-    if not prior:
-        raise ValueError("there are no documents marked as good")
+    prior = marked.agg(F.avg("quality")).first()[0] or 0.0
     good = hashed_sample(marked.where("quality = 1"), "doc_id", sample).select("doc_id").distinct()
     texts = docs.select("doc_id", "text")
 
     def matrix(rows: DataFrame) -> np.ndarray:
         return np.array([r[0] for r in rows.mapInArrow(_describe, "x array<float>").collect()])
 
-    return fit_non_negative_risk(matrix(texts.join(good, "doc_id", "left_semi").select("text")),
-                                 matrix(hashed_sample(texts, "doc_id", sample).select("text")), min(prior, 0.99))
+    known, unlabelled = matrix(texts.join(good, "doc_id", "left_semi").select("text")), matrix(hashed_sample(texts, "doc_id", sample).select("text"))
+    if not len(known) or not len(unlabelled):
+        width = len(features(None))
+        return QualityModel(np.zeros(width), np.ones(width), (np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.full(1, -np.inf)))
+    return fit_non_negative_risk(known, unlabelled, min(prior, 0.99))
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
