@@ -29,9 +29,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    leaks = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a passage of the benchmark.
+
+    Those without an id are told apart by a hash of their text; null and empty texts and repeated rows stay.
+    """
+    known = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    leaks = decontamination.find_benchmark_passages(docs.select(known.alias("doc_id"), "text"), spark.read.parquet(f"{base}/benchmark.parquet"))
+    return (docs.withColumn("found_as", known).join(leaks.select(F.col("doc_id").alias("found_as")).distinct(), "found_as", "left_anti")
+            .select(*docs.columns))
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
