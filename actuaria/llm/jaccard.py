@@ -33,9 +33,11 @@ PARITIES = tuple(f"odd{i}" for i in range(8))
 ROWS_AT_ONCE = 256
 # Parts of the universe in which the shingles of large sets are counted.
 PARTS = 512
-# Share of a document's shingles that an unrelated document of the band is expected to hold too,
-# and share of all documents that a band is expected to hold.
-COMMON, BAND_SHARE = 0.02, 0.1
+# Cost of meeting an unrelated document at a signature, measured by that of storing a signature; sizes and
+# parities tell most of them apart.
+STRANGER = 0.01
+# Shingles below this hash are counted over all documents to learn how common shingles are.
+COUNTED = 1 << 54
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,19 @@ def band_of(size: int) -> int:
     return band
 
 
+@dataclass(frozen=True)
+class Frequencies:
+    """What the cost of an index depends on: documents of each band, and how likely an unrelated one holds a shingle."""
+
+    bands: tuple[int, ...]
+    common: float
+
+    def in_band(self, band: int) -> int:
+        return self.bands[band] if band < len(self.bands) else 0
+
+
 @lru_cache(4096)
-def allocate(band: int, percent: int, documents: int) -> Allocation:
+def allocate(band: int, percent: int, frequencies: Frequencies) -> Allocation:
     """The cheapest index of a band: signatures to store plus unrelated candidates expected to meet."""
     top = band_top(band)
     smallest = max(1, -(-(band_top(band - 1) + 1) * percent // 100)) if band > 1 else 1
@@ -72,22 +85,25 @@ def allocate(band: int, percent: int, documents: int) -> Allocation:
     best = None
     for deletions in (False, True):
         needed = (differ // 2 if deletions else differ) + 1
-        for spare in range(60):
+        for spare in [*range(60), *range(60, needed, 20)]:
             segments = needed + spare
             mean = smallest / segments
             thin = min(1.0, math.exp(-mean) * (1 + mean if deletions else 1)) if segments > 1 else 0.0
-            subsets = math.exp(math.lgamma(segments + 1) - math.lgamma(spare + 2) - math.lgamma(segments - spare)
-                               + (spare + 1) * math.log(thin)) if thin else 0.0
-            rows = segments + (smallest if deletions else 0) + subsets
-            strangers = BAND_SHARE * documents * (segments * COMMON ** max(0.0, mean - deletions) * (mean + 1 if deletions else 1)
-                                                  + subsets * thin ** (spare + 1))
-            cost = rows + strangers
+            # Logarithm of how many subsets of thin segments a set is expected to have; none are with spare ones to be sure.
+            expected = segments * thin
+            subsets = (math.lgamma(segments + 1) - math.lgamma(spare + 2) - math.lgamma(segments - spare)
+                       + (spare + 1) * math.log(thin)) if thin and spare < expected + 7 * expected ** 0.5 else -math.inf
+            rows = segments + (smallest if deletions else 0) + math.exp(min(subsets, 99))
+            strangers = frequencies.in_band(band) * (
+                segments * frequencies.common ** max(0.0, mean - deletions) * (mean + 1 if deletions else 1)
+                + math.exp(min(99, subsets + (spare + 1) * math.log(thin))) if thin else 0.0)
+            cost = rows + STRANGER * strangers
             if best is None or cost < best[0]:
                 best = cost, Allocation(segments, deletions, spare)
     return best[1]
 
 
-def signatures(shingles: np.ndarray, percent: int, documents: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, percent: int, frequencies: Frequencies) -> np.ndarray:
     """Hashes of the segment subsets under which a set is indexed, in every band where it may have a partner.
 
     A pair belongs to the band of its larger set.  Segments that agree only in being empty say
@@ -98,7 +114,7 @@ def signatures(shingles: np.ndarray, percent: int, documents: int) -> np.ndarray
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
     out = []
     for band in range(band_of(n), band_of(max(n, 100 * n // percent)) + 1):
-        plan = allocate(band, percent, documents)
+        plan = allocate(band, percent, frequencies)
         edges = (np.arange(1, plan.segments, dtype=float) * (2.0 ** 64 / plan.segments)).astype(np.uint64)
         bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
         sizes = np.diff(bounds)
@@ -136,21 +152,33 @@ def _within_reach(percent: int) -> Column:
 
 
 def _describe(size: int):
-    """A task that returns each text's number of shingles, a 128-bit checksum of the set and its parities."""
+    """A task that returns each text's number of shingles, a 128-bit checksum of the set, its parities and the shingles to count."""
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.zeros((len(batch), 3 + len(PARITIES)), np.int64)
+            found, counted = np.zeros((len(batch), 3 + len(PARITIES)), np.int64), []
             for row, text in enumerate(batch["text"].cast(pa.binary())):
                 shingles = shingle_set(text.as_py(), size)
                 sums = np.array([mix(shingles ^ np.uint64(seed)).sum(dtype=np.uint64) for seed in (1, 2)], np.uint64)
                 found[row] = [len(shingles), *sums.view(np.int64), *parities(shingles)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(column) for column in found.T.copy())],
-                                             ["doc_id", "n_shingles", "key_a", "key_b", *PARITIES])
+                counted.append(shingles[:np.searchsorted(shingles, np.uint64(COUNTED))].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(column) for column in found.T.copy()), pa.array(
+                counted, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key_a", "key_b", *PARITIES, "counted"])
 
     return describe
 
 
-def _index(size: int, percent: int, documents: int):
+def _frequencies(classes: DataFrame) -> Frequencies:
+    """Measured over all distinct sets: how many each band has, and in what share of them a set's shingle stands."""
+    tops = F.lit([band_top(band) for band in range(1, 90)])
+    bands = {r["band"]: r["n"] for r in classes.groupBy((F.size(F.filter(tops, lambda top: top < F.col("n_shingles"))) + 1).alias("band"))
+             .agg(F.count("*").alias("n")).collect()}
+    counts = classes.select(F.explode("counted").alias("shingle")).groupBy("shingle").agg(F.count("*").cast("double").alias("n"))
+    pairs = counts.agg(F.sum(F.expr("n * (n - 1)")), F.sum("n")).first()
+    share = (pairs[0] or 0.0) / ((pairs[1] or 1.0) * max(1, sum(bands.values())))
+    return Frequencies(tuple(bands.get(band, 0) for band in range(max(bands, default=0) + 1)), max(share, 1e-9))
+
+
+def _index(size: int, percent: int, frequencies: Frequencies):
     """A task that returns the signatures of each text; of copies within a task's rows, only the first has them."""
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -162,7 +190,7 @@ def _index(size: int, percent: int, documents: int):
                     digest = blake2b(shingles.tobytes(), digest_size=16).digest()
                     if len(shingles) and digest not in seen:
                         seen.add(digest)
-                        found.append(signatures(shingles, percent, documents))
+                        found.append(signatures(shingles, percent, frequencies))
                         rows.append(np.full(len(found[-1]), row))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), part["doc_id"].take(
@@ -227,17 +255,17 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     each time, only pairs that are still in different groups follow.
     """
     texts = docs.select("doc_id", "text")
-    documents = max(1, texts.count())
     number = docs.schema["doc_id"].dataType
     sets = saved(texts.mapInArrow(_describe(size), T.StructType([docs.schema["doc_id"], *(
-        T.StructField(c, T.LongType()) for c in ("n_shingles", "key_a", "key_b", *PARITIES))])))
+        T.StructField(c, T.LongType()) for c in ("n_shingles", "key_a", "key_b", *PARITIES)), T.StructField("counted", T.ArrayType(T.LongType()))])))
     same_set = ["n_shingles", "key_a", "key_b"]
-    classes = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set, *PARITIES).agg(F.min("doc_id").alias("id")))
+    classes = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set, *PARITIES).agg(
+        F.min("doc_id").alias("id"), F.any_value("counted").alias("counted")))
     first = sets.join(classes.select(*same_set, "id"), same_set).select("doc_id", "id").distinct()
     outlines = classes.select("id", "n_shingles", *PARITIES)
     outlines_v = outlines.select(*(F.col(c).alias("v" if c == "id" else f"{c}_v") for c in outlines.columns))
 
-    index = texts.where("doc_id is not null").mapInArrow(_index(size, percent, documents), T.StructType(
+    index = texts.where("doc_id is not null").mapInArrow(_index(size, percent, _frequencies(classes)), T.StructType(
         [T.StructField("signature", T.LongType()), T.StructField("doc_id", number)]))
     alike = Window.partitionBy("signature")
     members = (index.select("*", F.min("doc_id").over(alike).alias("least"), F.max("doc_id").over(alike).alias("most"))
