@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actuaria.llm.samples import hashed_sample
+from actuaria.llm.storage import saved
 
 SYMBOLS = 32
 # The last symbol stands before every word, so that beginnings differ from the same letters further on.
@@ -80,9 +81,8 @@ def sequences(letters: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndar
         yield at, (wide[at] << 15) + (wide[at + a] << 10) + (wide[at + b] << 5) + wide[at + c], weight
 
 
-def sentence_margins(text: str | None, table: np.ndarray) -> np.ndarray:
+def sentence_margins(letters: np.ndarray, starts: np.ndarray, sentences: np.ndarray, table: np.ndarray) -> np.ndarray:
     """For every sentence, the sum of what `table` holds for the letter sequences of its words."""
-    letters, starts, sentences = spelled_sentences(text)
     total = np.zeros(len(letters), np.float32)
     for at, codes, weight in sequences(letters, starts):
         total[at] += weight * table[codes]
@@ -105,7 +105,7 @@ class ToxicityModel:
 
     def margin(self, text: str | None) -> float:
         """Margin of the most toxic sentence, or 0, which is that of a text without known sequences."""
-        return float(sentence_margins(text, self.table).max(initial=0.0))
+        return float(sentence_margins(*spelled_sentences(text), self.table).max(initial=0.0))
 
 
 @dataclass(frozen=True)
@@ -184,7 +184,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16000, landma
     Rows with a null label teach nothing; without toxic or clean examples every score is the share of toxic labels.
     """
     marked = hashed_sample(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id", sample)
-    texts = docs.select("doc_id", "text").join(marked, "doc_id").select("text", F.col("toxic").cast("long").alias("toxic"))
+    texts = saved(docs.select("doc_id", "text").join(marked, "doc_id").select("text", F.col("toxic").cast("long").alias("toxic")))
     base = marked.agg(F.avg("toxic")).first()[0] or 0.0
     n, hits = F.col("n"), F.col("hits")
     counted = texts.mapInArrow(_beginnings, "mark binary, toxic long").groupBy("mark").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
@@ -232,7 +232,7 @@ def _examples(table: np.ndarray, marks: Landmarks):
             for text in batch["text"]:
                 letters, starts, sentences = spelled_sentences(text.as_py())
                 if len(sentences):
-                    worst = int(sentence_margins(text.as_py(), table).argmax())
+                    worst = int(sentence_margins(letters, starts, sentences, table).argmax())
                     own = starts[sentences[worst]:(np.append(sentences, len(starts) - 1))[worst + 1] + 1]
                     letters, starts = letters[own[0]:own[-1]], own - own[0]
                 found.append(marks.kernels(letters, starts).astype(np.float32).tobytes())

@@ -41,7 +41,7 @@ def test_margins_equal_a_plain_loop_over_letter_sequences():
                         code = code * 32 + symbols[p]
                     total += toxicity.DECAY ** (places[-1] - places[0] - 3) * table[code]
         expected.append(total)
-    assert np.allclose(toxicity.sentence_margins(text, table), expected, atol=1e-4)
+    assert np.allclose(toxicity.sentence_margins(*toxicity.spelled_sentences(text), table), expected, atol=1e-4)
 
 
 def test_long_sentences_are_judged_in_pieces():
