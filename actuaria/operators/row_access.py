@@ -150,6 +150,54 @@ def claims_for_group(claims: DataFrame, group: str, agent_id: str | None = None)
         *map(amount, ("claimed_amount", "reserved_amount", "paid_amount")), "deductible_amount", fraud("siu_referral"), fraud("fraud_score"))
 
 
+def _shown_to(rows: DataFrame, entity: str, key: str, viewers: Iterable[Principal], rule) -> DataFrame:
+    """Each row once for every viewer that sees it; `rule` gives a viewer's row filter, amount and restricted field."""
+    shown = []
+    for viewer in viewers:
+        visible, amount, restricted = rule(viewer)
+        shown.append(F.when(visible, F.struct(F.lit(viewer.role).alias("viewer"), amount.cast("decimal(15,2)").alias("amount"),
+                                              restricted.cast("decimal(15,4)").alias("restricted"))))
+    seen = rows.select(F.col(key).alias("record_id"), F.explode(F.array_compact(F.array(*shown))).alias("seen"))
+    return seen.select("seen.viewer", F.lit(entity).alias("entity"), "record_id", "seen.amount", "seen.restricted")
+
+
+def entity_extracts(customers: DataFrame, policies: DataFrame, payments: DataFrame, agents: DataFrame,
+                    viewers: Iterable[Principal]) -> DataFrame:
+    """Customers, policies, payments and agents as each viewer may see them: one main amount and one restricted field.
+
+    Every table is read once for all viewers.  A missing id opens nothing, and a restricted field is NULL for
+    viewers without a right to it.
+    """
+    viewers, nothing = list(viewers), F.lit(None)
+
+    def own(viewer: Principal, *columns: str) -> Column:
+        """Whether an agent is named in one of the columns; the other viewers need not be."""
+        if viewer.role != "AGENT":
+            return F.lit(True)
+        return F.coalesce(*(F.when(F.col(c) == F.lit(viewer.agent_id), True) for c in columns), F.lit(False))
+
+    def customer(viewer):
+        scored = viewer.role in ("EXECUTIVE", "UNDERWRITER", "CLAIMS_MANAGER")
+        return own(viewer, "assigned_agent_id"), F.col("annual_income"), F.col("credit_score") if scored else nothing
+
+    def policy(viewer):
+        premium = F.round("annual_premium", -2) if viewer.role == "DATA_SCIENTIST" else F.col("annual_premium")
+        rate = F.col("commission_rate") if viewer.role in ("EXECUTIVE", "FINANCE", "AGENT") else nothing
+        return own(viewer, "writing_agent_id", "servicing_agent_id") & F.lit(viewer.role != "CLAIMS_MANAGER"), premium, rate
+
+    def payment(viewer):
+        return F.lit(viewer.role in ("EXECUTIVE", "FINANCE", "CLAIMS_MANAGER")), F.col("payment_amount"), nothing
+
+    def agent(viewer):
+        visible = own(viewer, "agent_id", "reports_to_agent_id") & F.lit(viewer.role in ("EXECUTIVE", "FINANCE", "AGENT"))
+        return visible, F.col("ytd_premium_volume"), F.when(own(viewer, "agent_id"), F.col("commission_rate"))
+
+    return (_shown_to(customers, "customers", "customer_id", viewers, customer)
+            .union(_shown_to(policies, "policies", "policy_id", viewers, policy))
+            .union(_shown_to(payments, "payments", "payment_id", viewers, payment))
+            .union(_shown_to(agents, "agents", "agent_id", viewers, agent)))
+
+
 def pii_by_sensitivity(discovered: DataFrame) -> DataFrame:
     """Columns with personal data per sensitivity level, naming those about health."""
     health = (F.col("table_name") == "claims") & (F.col("column_name") == "claim_description")
