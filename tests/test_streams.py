@@ -165,3 +165,26 @@ def test_a_committed_batch_is_not_written_again(spark, tmp_path):
     assert sinks.write_together({"a": rows, "b": rows.limit(2)}, str(tmp_path), 0)
     assert not sinks.write_together({"a": rows, "b": rows}, str(tmp_path), 0)
     assert read_output(spark, f"{tmp_path}/a").count() == 5 and read_output(spark, f"{tmp_path}/b").count() == 2
+
+
+def test_a_day_gets_one_file_however_many_tasks_hold_its_rows(spark, small_base, tmp_path):
+    out = tmp_path / "out"
+    start_claims_triage(spark, small_base, str(out), str(tmp_path / "ckpt")).awaitTermination()
+    files = list((out / "all").rglob("part-*.parquet"))
+    assert len(files) == len({f.parent for f in files}) > 1
+    rows = spark.range(400).repartition(8).withColumn("day", F.col("id") % 5)
+    sinks.write_together({"a": rows}, str(tmp_path / "plain"), 0, {"a": ["day"]})
+    assert len(list((tmp_path / "plain" / "a").rglob("part-*.parquet"))) == 5
+    assert read_output(spark, f"{tmp_path}/plain/a").count() == 400
+
+
+def test_derived_plans_are_adaptive_only_for_the_batch(spark):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with pytest.raises(ValueError), sinks.adaptive(spark.range(1)):
+            assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+            raise ValueError
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
