@@ -8,45 +8,38 @@ earliest start of each trip, which equals the batch computation.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from actuaria.sources.tables import table_path
 from actuaria.streaming.sinks import read_output, write_together
 from actuaria.streaming.telematics import reading_stream
 
-OUTPUT_SCHEMA = "trip_id string, timestamp timestamp, mileage_total int, trip_start timestamp, start_mileage int"
-STATE_SCHEMA = "trip_start timestamp, start_mileage int"
+
+def readings_and_starts(readings: DataFrame) -> DataFrame:
+    """New readings, and one more row for each of their trips with the trip's start over all readings so far."""
+    starts = readings.groupBy("trip_id").agg(F.min("timestamp").alias("trip_start"),
+                                             F.min_by("mileage_total", "timestamp").alias("start_mileage"))
+    return (readings.withColumn("is_reading", F.lit(True))
+            .unionByName(starts.withColumn("is_reading", F.lit(False)), allowMissingColumns=True))
 
 
-def update_start(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move the trip's start back if an earlier reading came, and pass the new readings on."""
-    start, mileage = state.get if state.exists else (None, None)
-    readings = pd.concat(batches)
-    first = readings.nsmallest(1, "timestamp")
-    time, miles = first["timestamp"].iloc[0], first["mileage_total"].iloc[0]
-    if start is None or time < pd.Timestamp(start):
-        start, mileage = time.to_pydatetime(), None if pd.isna(miles) else int(miles)
-        state.update((start, mileage))
-    yield readings.assign(trip_id=key[0], trip_start=pd.Timestamp(start), start_mileage=pd.array([mileage] * len(readings), "Int32"))[
-        ["trip_id", "timestamp", "mileage_total", "trip_start", "start_mileage"]]
+def with_starts(rows: DataFrame) -> DataFrame:
+    """The readings of `readings_and_starts`, each with its trip's start."""
+    trip = Window.partitionBy("trip_id")
+    return (rows.withColumns({c: F.max(c).over(trip) for c in ("trip_start", "start_mileage")}).where("is_reading")
+            .select("trip_id", "timestamp", "mileage_total", "trip_start", "start_mileage"))
 
 
 def start_trip_progress(spark: SparkSession, base: str, out_dir: str, checkpoint: str, source: str | None = None,
                         available_now: bool = True, files_per_trigger: int = 1000):
-    stream = (reading_stream(spark, source or table_path(base, "telematics_readings"), files_per_trigger)
-              .select("trip_id", "timestamp", "mileage_total"))
-    progress = stream.groupBy("trip_id").applyInPandasWithState(
-        update_start, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    readings = (reading_stream(spark, source or table_path(base, "telematics_readings"), files_per_trigger)
+                .select("trip_id", "timestamp", "mileage_total"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_together({"readings": batch}, out_dir, batch_id)
+        write_together({"readings": with_starts(batch)}, out_dir, batch_id)
 
-    writer = progress.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = readings_and_starts(readings).writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 

@@ -69,6 +69,27 @@ def test_trip_progress_stream_settles_to_batch(spark, small_base, work):
     assert diff.count() == 0
 
 
+def test_trip_starts_move_back_with_late_readings_without_python_per_trip(spark, tmp_path, capfd):
+    """Made-up readings: the second file holds an earlier reading of trip A, a repeated one of B, and a trip without mileage."""
+    src, schema = str(tmp_path / "src"), "trip_id string, minute int, mileage_total int"
+    for rows in ([("A", 10, 105), ("A", 12, 107), ("B", 3, 50)], [("A", 4, 101), ("B", 3, 50), ("B", 9, 58), ("C", 1, None)]):
+        (spark.createDataFrame(rows, schema).coalesce(1).select("trip_id", F.timestamp_seconds(F.col("minute") * 60).alias("timestamp"), "mileage_total")
+         .write.mode("append").parquet(src))
+        stream = start_trip_progress(spark, "unused", str(tmp_path / "out"), str(tmp_path / "ckpt"), source=src)
+        stream.awaitTermination()
+    capfd.readouterr()
+    stream.explain()
+    plan = capfd.readouterr().out
+    assert "StateStoreSave" in plan and "InPandas" not in plan
+    minute = lambda c: (F.unix_seconds(c) / 60).cast("int")
+    written = read_output(spark, str(tmp_path / "out" / "readings")).select(
+        "trip_id", minute("timestamp"), minute("trip_start"), "start_mileage").collect()
+    assert sorted(map(tuple, written), key=str) == sorted([
+        ("A", 10, 10, 105), ("A", 12, 10, 105), ("B", 3, 3, 50), ("A", 4, 4, 101), ("B", 3, 3, 50), ("B", 9, 3, 50), ("C", 1, 1, None)], key=str)
+    settled = final_progress(spark, str(tmp_path / "out")).select("trip_id", minute("timestamp"), "minutes_elapsed", "miles_elapsed").collect()
+    assert sorted(map(tuple, settled)) == [("A", 4, 0, 0), ("A", 10, 6, 4), ("A", 12, 8, 6), ("B", 3, 0, 0), ("B", 9, 6, 8), ("C", 1, 0, None)]
+
+
 def test_customer_history_stream_settles_to_batch(spark, small_base, work):
     from actuaria.plans.silver import customers_bronze_to_silver
     from actuaria.streaming.rebuild import settled, start_customer_history
