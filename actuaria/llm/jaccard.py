@@ -1,15 +1,17 @@
 """Near-copy documents by the Jaccard similarity of their word shingles, found without loss.
 
-The universe of shingle hashes is cut into segments.  Two sets that are similar enough differ in
-so few shingles that some segment holds the same subset of both, or subsets one deletion apart.
-Documents that share such a subset are candidates, and their whole sets decide.
+Short sets: the universe of shingle hashes is cut into segments.  Two sets that are similar enough
+differ in so few shingles that some segment holds the same subset of both, or subsets one deletion
+apart.  Long sets: two similar ones share one of their rarest shingles, as many as they may differ in
+and one more.  Documents that share such a subset or shingle are candidates, and their whole sets decide.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 from hashlib import blake2b
 from itertools import combinations
@@ -17,6 +19,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,10 @@ PARTS = 512
 # Cost of meeting an unrelated document at a signature, measured by that of storing a signature; sizes and
 # parities tell most of them apart.
 STRANGER = 0.01
+# Sets of bands that reach beyond this size are indexed by their rarest shingles, not by segments.
+SHORT = 30
+# Counters of shingles, and slices in which they are added up; shingles with the same last bits share a counter.
+COUNTERS, SLICES = 1 << 22, 64
 # Shingles below this hash are counted over all documents to learn how common shingles are.
 COUNTED = 1 << 54
 
@@ -67,10 +74,14 @@ def band_of(size: int) -> int:
 
 @dataclass(frozen=True)
 class Frequencies:
-    """What the cost of an index depends on: documents of each band, and how likely an unrelated one holds a shingle."""
+    """What the cost of an index depends on: documents of each band, and how likely an unrelated one holds a shingle.
+
+    `counters` tells rare shingles from common ones.  Any values there, or none, give an index without loss.
+    """
 
     bands: tuple[int, ...]
     common: float
+    counters: Broadcast | None = field(default=None, compare=False)
 
     def in_band(self, band: int) -> int:
         return self.bands[band] if band < len(self.bands) else 0
@@ -103,8 +114,21 @@ def allocate(band: int, percent: int, frequencies: Frequencies) -> Allocation:
     return best[1]
 
 
+def rarest(shingles: np.ndarray, percent: int, frequencies: Frequencies) -> np.ndarray:
+    """The rarest shingles of a set, so many that no similar set can lack them all.
+
+    Shingles are ordered by their counters, then by hash.  The first one that two similar sets share
+    stands among these in both.
+    """
+    order = shingles >> np.uint64(16)
+    if frequencies.counters is not None:
+        order |= frequencies.counters.value[shingles & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(48)
+    last = len(shingles) * (100 - percent) // 100
+    return shingles[order <= np.partition(order, last)[last]]
+
+
 def signatures(shingles: np.ndarray, percent: int, frequencies: Frequencies) -> np.ndarray:
-    """Hashes of the segment subsets under which a set is indexed, in every band where it may have a partner.
+    """Hashes of the segment subsets or rarest shingles under which a set is indexed, in every band where it may have a partner.
 
     A pair belongs to the band of its larger set.  Segments that agree only in being empty say
     nothing; sets with more of them than there are spare ones are indexed by which these are.
@@ -112,8 +136,12 @@ def signatures(shingles: np.ndarray, percent: int, frequencies: Frequencies) ->
     n = len(shingles)
     values = mix(shingles + np.uint64(0x5851F42D4C957F2D))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
-    out = []
-    for band in range(band_of(n), band_of(max(n, 100 * n // percent)) + 1):
+    out, last = [], band_of(max(n, 100 * n // percent))
+    if band_top(last) > SHORT:
+        out.append(mix(rarest(shingles, percent, frequencies)))
+    for band in range(band_of(n), last + 1):
+        if band_top(band) > SHORT:
+            break
         plan = allocate(band, percent, frequencies)
         edges = (np.arange(1, plan.segments, dtype=float) * (2.0 ** 64 / plan.segments)).astype(np.uint64)
         bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
@@ -146,8 +174,9 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 
 
 def _within_reach(percent: int) -> Column:
-    """Whether two sets can be similar: they differ in at least as many shingles as in parities."""
+    """Whether two sets can be similar: they differ in at least as many shingles as in parities, and as their sizes do."""
     differ = reduce(add, (F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_v"))) for p in PARITIES))
+    differ = F.greatest(differ, F.abs(F.col("n_shingles") - F.col("n_shingles_v")))
     return differ * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("n_shingles_v"))
 
 
@@ -167,7 +196,50 @@ def _describe(size: int):
     return describe
 
 
-def _frequencies(classes: DataFrame) -> Frequencies:
+def _count(size: int):
+    """A task that counts the sets that hold each shingle, and returns its counters in compressed slices."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                found = [shingle_set(text.as_py(), size) for text in batch["text"].slice(at, ROWS_AT_ONCE).cast(pa.binary())]
+                kinds, times = np.unique(np.concatenate(found) & np.uint64(COUNTERS - 1), return_counts=True)
+                counters[kinds] += times.astype(np.uint32)
+        if counters.any():
+            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(
+                [zlib.compress(part.tobytes(), 1) for part in np.split(counters, SLICES)])], ["slice", "counters"])
+
+    return count
+
+
+def _add_up(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum of each slice's counters, up to 65535; rows of the same slice follow each other."""
+    def summed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([last], pa.int32()), pa.array(
+            [np.minimum(total, 65535).astype(np.uint16).tobytes()])], ["slice", "counters"])
+
+    last, total = None, None
+    for batch in slices:
+        for part, counters in zip(batch["slice"].to_pylist(), batch["counters"], strict=True):
+            if part != last:
+                if last is not None:
+                    yield summed()
+                last, total = part, np.zeros(COUNTERS // SLICES, np.uint64)
+            total += np.frombuffer(zlib.decompress(counters.as_py()), np.uint32)
+    if last is not None:
+        yield summed()
+
+
+def _counters(texts: DataFrame, size: int) -> Broadcast:
+    """How many texts hold each shingle, or one that shares its counter; of the same size for any number of texts."""
+    kind = "slice int, counters binary"
+    slices = texts.mapInArrow(_count(size), kind).repartition(SLICES, "slice").sortWithinPartitions("slice").mapInArrow(_add_up, kind)
+    found = {r["slice"]: np.frombuffer(r["counters"], np.uint16) for r in slices.collect()}
+    nothing = np.zeros(COUNTERS // SLICES, np.uint16)
+    return texts.sparkSession.sparkContext.broadcast(np.concatenate([found.get(i, nothing) for i in range(SLICES)]))
+
+
+def _frequencies(classes: DataFrame, counters: Broadcast) -> Frequencies:
     """Measured over all distinct sets: how many each band has, and in what share of them a set's shingle stands."""
     tops = F.lit([band_top(band) for band in range(1, 90)])
     bands = {r["band"]: r["n"] for r in classes.groupBy((F.size(F.filter(tops, lambda top: top < F.col("n_shingles"))) + 1).alias("band"))
@@ -175,7 +247,7 @@ def _frequencies(classes: DataFrame) -> Frequencies:
     counts = classes.select(F.explode("counted").alias("shingle")).groupBy("shingle").agg(F.count("*").cast("double").alias("n"))
     pairs = counts.agg(F.sum(F.expr("n * (n - 1)")), F.sum("n")).first()
     share = (pairs[0] or 0.0) / ((pairs[1] or 1.0) * max(1, sum(bands.values())))
-    return Frequencies(tuple(bands.get(band, 0) for band in range(max(bands, default=0) + 1)), max(share, 1e-9))
+    return Frequencies(tuple(bands.get(band, 0) for band in range(max(bands, default=0) + 1)), max(share, 1e-9), counters)
 
 
 def _index(size: int, percent: int, frequencies: Frequencies):
@@ -265,7 +337,7 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     outlines = classes.select("id", "n_shingles", *PARITIES)
     outlines_v = outlines.select(*(F.col(c).alias("v" if c == "id" else f"{c}_v") for c in outlines.columns))
 
-    index = texts.where("doc_id is not null").mapInArrow(_index(size, percent, _frequencies(classes)), T.StructType(
+    index = texts.where("doc_id is not null").mapInArrow(_index(size, percent, _frequencies(classes, _counters(texts, size))), T.StructType(
         [T.StructField("signature", T.LongType()), T.StructField("doc_id", number)]))
     alike = Window.partitionBy("signature")
     members = (index.select("*", F.min("doc_id").over(alike).alias("least"), F.max("doc_id").over(alike).alias("most"))
