@@ -8,7 +8,7 @@ from re import _parser
 
 import numpy as np
 
-LANES, BLOCK_BYTES = 2048, 1 << 23
+LANES, STEPS, BLOCK_BYTES = 2048, 256, 1 << 22
 
 
 class _Fragments:
@@ -134,7 +134,7 @@ class Automaton:
         """Positions of bytes that end a match, and the bit set of patterns ending there.
 
         The bytes are cut at resets into lanes that advance together, one table lookup
-        for each step; lanes of unlike length run in separate groups.
+        for each step.  Only the states of the last STEPS steps are held, however long a lane is.
         """
         width = self.table.shape[1]
         table, accepting = (self.table * width).astype(np.int32).ravel(), np.repeat(self.accepts > 0, width)
@@ -142,25 +142,27 @@ class Automaton:
         wanted = np.arange(1, LANES) * (len(data) // LANES + 1)
         cuts = np.unique(np.concatenate([[0], cuts[np.searchsorted(cuts, wanted[wanted < (cuts[-1] if len(cuts) else 0)])],
                                          [len(data)]]))
-        starts, lengths = cuts[:-1], np.diff(cuts)
-        order = np.argsort(-lengths)
-        classes = self.classes[data]
+        order = np.argsort(-np.diff(cuts))
+        starts, ends = cuts[:-1][order], cuts[1:][order]
+        lengths = ends - starts
+        now = np.full(len(starts), self.start * width, np.int32)
         at, masks = [], []
-        while len(order):
-            steps = int(lengths[order[0]])
-            lanes, order = np.split(order, [max(1, 2 * BLOCK_BYTES // max(1, steps))])
-            grid = np.zeros((len(lanes), steps), np.uint8)
-            for row, lane in enumerate(lanes):
-                grid[row, :lengths[lane]] = classes[starts[lane]:starts[lane] + lengths[lane]]
+        for first in range(0, int(lengths.max(initial=0)), STEPS):
+            lanes = np.count_nonzero(lengths > first)
+            steps = min(STEPS, int(lengths[0]) - first)
+            grid = np.zeros((lanes, steps), np.uint8)
+            for row, (start, end) in enumerate(zip((starts[:lanes] + first).tolist(), ends[:lanes].tolist(), strict=True)):
+                part = data[start:min(end, start + steps)]
+                grid[row, :len(part)] = self.classes[part]
             grid = np.ascontiguousarray(grid.T)
             states = np.empty(grid.shape, np.int32)
-            now = np.full(len(lanes), self.start * width, np.int32)
+            now = now[:lanes]
             for step in range(steps):
                 now = table[now + grid[step]]
                 states[step] = now
             step, lane = np.nonzero(accepting[states])
-            inside = step < lengths[lanes[lane]]
+            inside = first + step < lengths[lane]
             step, lane = step[inside], lane[inside]
-            at.append(starts[lanes[lane]] + step)
+            at.append(starts[lane] + first + step)
             masks.append(self.accepts[states[step, lane] // width])
         return np.concatenate(at or [np.zeros(0, int)]), np.concatenate(masks or [np.zeros(0, np.uint64)])
