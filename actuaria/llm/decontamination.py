@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from actuaria.llm.key_filter import possible, summarize
 from actuaria.llm.storage import saved
 from actuaria.llm.words import sequence_hashes, word_hashes
 
 # Word positions that a seed compares; the ones between may have been substituted.  Wherever a quarter of a
 # passage's words are substituted, one of these fits as long as eight words stay equal.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 3, 4, 5, 6), (0, 1, 3, 6, 7), (0, 1, 6, 8, 9))
-# Hashes of the benchmark's seeds are summed up in so many bits, whatever its size.
-FILTER_BITS = 1 << 23
 
 
 def _seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +65,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words:
         for text in texts.cast(pa.binary()):
             h, at = _seeds(text.as_py())
             if wanted is not None:
-                bit = h % np.uint64(FILTER_BITS)
-                keep = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                keep = possible(wanted, h)
                 h, at = h[keep], at[keep]
             counts.append(counts[-1] + len(h))
             hashes.append(h.view(np.int64))
@@ -82,16 +80,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words:
 
     item_seeds = (items.mapInArrow(of_items, T.StructType([*items.schema, T.StructField("seeds", T.ArrayType(seed))]))
                   .select("item_id", "item_text", F.inline("seeds")).withColumnRenamed("at", "item_at"))
-    bit = F.col("hash").bitwiseAND(FILTER_BITS - 1)
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in (item_seeds.select(F.shiftright(bit, 3).alias("byte"), F.expr("shiftleft(1, cast(hash & 7 as int))").alias("bit"))
-                .groupBy("byte").agg(F.bit_or("bit").alias("bits")).collect()):
-        bits[row["byte"]] = row["bits"]
+    of_benchmark = summarize(item_seeds.select("hash"))
 
     def of_docs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                seeds = seeds_of(batch["text"], bits)
+                seeds = seeds_of(batch["text"], of_benchmark.value)
                 hit = pa.array(np.diff(seeds.offsets) > 0)
                 yield batch.append_column("seeds", seeds).filter(hit)
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actuaria.llm.components import connected_components
+from actuaria.llm.key_filter import possible, split_by_keys, summarize
 from actuaria.llm.storage import saved
 from actuaria.llm.words import mix, shingle_set
 
@@ -271,15 +272,16 @@ def _index(size: int, percent: int, frequencies: Frequencies):
     return index
 
 
-def _outline(size: int):
-    """A task that appends each text's number of shingles in every part of the universe, up to 255."""
+def _outline(size: int, wanted: Broadcast):
+    """A task that returns a wanted text's number of shingles in every part of the universe, up to 255."""
     def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = pa.array(possible(wanted.value, batch["hash"].to_numpy().view(np.uint64)))
             counts = []
-            for text in batch["text"].cast(pa.binary()):
+            for text in batch["text"].take(rows).cast(pa.binary()):
                 parts = (shingle_set(text.as_py(), size) & np.uint64(PARTS - 1)).astype(np.int64)
                 counts.append(np.minimum(np.bincount(parts, minlength=PARTS), 255).astype(np.uint8).tobytes())
-            yield batch.append_column("counts", pa.array(counts, pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), pa.array(counts, pa.binary())], ["doc_id", "counts"])
 
     return outline
 
@@ -349,15 +351,16 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return pairs.join(outlines.withColumnRenamed("id", "u"), "u").join(outlines_v, "v").where(_within_reach(percent)).select("u", "v")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Counts sort out most pairs of large sets before whole texts travel."""
-        ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-        involved = saved(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-            _outline(size), T.StructType([*texts.schema, T.StructField("counts", T.BinaryType())]))
-            .join(outlines.select(F.col("id").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id"))
-        end = lambda name, *columns: involved.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+        """Counts sort out most pairs of large sets; only texts of the others travel."""
+        ids = lambda rows: rows.select(F.explode(F.array("u", "v")).alias("doc_id"))
+        end = lambda rows, name: rows.select(*(F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in rows.columns))
         ends = T.StructType([T.StructField("u", number), T.StructField("v", number)])
-        near = saved(pairs.join(end("v", "counts", "n"), "v").join(end("u", "counts", "n"), "u").mapInArrow(_near(percent), ends))
-        return saved(near.join(end("v", "text"), "v").join(end("u", "text"), "u").mapInArrow(_verify(size, percent), ends))
+        counts = saved(texts.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(
+            _outline(size, summarize(ids(pairs).select(F.xxhash64("doc_id")))), T.StructType([docs.schema["doc_id"], T.StructField("counts", T.BinaryType())]))
+            .dropDuplicates(["doc_id"]).join(outlines.select(F.col("id").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id"))
+        near = saved(pairs.join(end(counts, "v"), "v").join(end(counts, "u"), "u").mapInArrow(_near(percent), ends))
+        whole = saved(split_by_keys(texts, "doc_id", ids(near))[1].dropDuplicates(["doc_id"]))
+        return saved(near.join(end(whole, "v"), "v").join(end(whole, "u"), "u").mapInArrow(_verify(size, percent), ends))
 
     def still_open(links: DataFrame) -> DataFrame:
         """Members of the signatures that groups still share, with their groups."""

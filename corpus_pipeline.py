@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actuaria.llm import decontamination, jaccard, language, packing, secrets
+from actuaria.llm.key_filter import split_by_keys
 from actuaria.llm.storage import saved
 
 # Text of which less than this share of n-grams is known in any language is rejected.
@@ -23,9 +24,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
     Repeated rows of it go too; documents without an id stay.
     """
-    groups = jaccard.group_near_copies(docs, size=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    groups = jaccard.group_near_copies(docs, size=5, percent=80).where("doc_id is not null")
+    ids = saved(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("component_id").alias("first")).where("rows > 1 or first <> doc_id"))
+    single, others = split_by_keys(docs, "doc_id", ids)
+    copies = ids.where("first <> doc_id")
+    return single.union(others.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+                        ).union(others.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -35,8 +39,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataF
     """
     known = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     leaks = decontamination.find_benchmark_passages(docs.select(known.alias("doc_id"), "text"), spark.read.parquet(f"{base}/benchmark.parquet"))
-    return (docs.withColumn("found_as", known).join(leaks.select(F.col("doc_id").alias("found_as")).distinct(), "found_as", "left_anti")
-            .select(*docs.columns))
+    leaks = saved(leaks.select(F.col("doc_id").alias("found_as")).distinct())
+    clean, others = split_by_keys(docs.withColumn("found_as", known), "found_as", leaks)
+    return clean.union(others.join(leaks, "found_as", "left_anti").select(*clean.columns)).select(*docs.columns)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
