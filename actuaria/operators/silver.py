erase_published_data: build the customer history with one join

Symptom: erase_published_data wrote 448 MB of shuffle data for 25 MB of input tables.
Fix: Each chunk of changes now passes its last row, the versions it opened and the start of the next version to its neighbours in one small table, which is joined with the changes once; both sides read the same shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 838 s, shuffle 4.56 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.80 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 277 -> 206 MB; at 6 GB of input CPU 3922 -> 2022 s, shuffle 27.54 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 4.66 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 377 -> 352 MB; with hot keys, at 1 GB of input CPU 1434 -> 753 s, shuffle 4.53 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.81 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 277 -> 206 MB.

@@ -6,9 +6,10 @@ batch read and a micro-batch of a stream.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions import rules as R
@@ -38,51 +39,61 @@ def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str],
 
     Ordered work is bounded even when one key owns a large share of changes:
     rows are ordered only within (key, chunk of ``chunk_versions`` commit
-    versions); the value carried from the previous chunk and the count of
-    versions opened before a chunk come from a per-(key, chunk) table (one
-    row per chunk); a version's end is the next version's start, found by an
-    equi-join on (key, version + 1) rather than an ordered pass per key.
+    versions).  Whether a chunk's first row opens a version, how many were
+    opened before it and when the next one starts come from a per-(key, chunk)
+    table (one row per chunk).  Changes without a commit version come before all
+    others: they count as versions but have no row.
     """
-    is_delete = F.col("_change_type") == "delete"
-    tracked_struct = F.struct(*[F.col(c).alias(c) for c in tracked], is_delete.alias("_gone"))
-    rows = (changes.select(key, "_commit_version", "_commit_timestamp", "_change_type",
-                           *sorted(set(tracked) | set(value_cols)))
-            .withColumn("_chunk", F.floor(F.col("_commit_version") / chunk_versions))
-            .withColumn("_t", tracked_struct))
+    before_all = F.lit(-(1 << 63))
+    rows = (changes.where(F.col(key).isNotNull())
+            .select(key, "_commit_version", "_commit_timestamp", "_change_type", *sorted(set(tracked) | set(value_cols)))
+            .withColumn("_chunk", F.coalesce(F.floor(F.col("_commit_version") / chunk_versions), before_all)))
+    # both the chunks and the rows joined with them take whole rows, so one shuffle serves both
+    whole = F.struct(*[c for c in rows.columns if c not in (key, "_chunk")])
+    compared = ["_change_type", *tracked]
+
+    def opens(now: dict[str, Column], before: dict[str, Column]) -> Column:
+        differs = reduce(Column.__or__, [~now[c].eqNullSafe(before[c]) for c in tracked])
+        return (now["_change_type"] != "delete") & ((before["_change_type"] == "delete") | differs)
+
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_commit_version")
-    rows = (rows.withColumn("_prev_local", F.lag("_t").over(in_chunk))
-            .withColumn("_first", F.row_number().over(in_chunk) == 1))
-    # last tracked values of each chunk, passed on to the next chunk of the key (one row per chunk)
-    chunks = rows.groupBy(key, "_chunk").agg(F.max_by("_t", "_commit_version").alias("_last_t"))
+    rows = rows.withColumns({"_first": F.row_number().over(in_chunk) == 1} | {f"_before_{c}": F.lag(c).over(in_chunk) for c in compared})
+    later = ~F.col("_first") & opens({c: F.col(c) for c in compared}, {c: F.col(f"_before_{c}") for c in compared})
+    rows = rows.withColumn("_opens", later.cast("int")).drop(*[f"_before_{c}" for c in compared])
+    rows = (rows.withColumn("_opened", F.sum("_opens").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_last", F.lead("_chunk").over(in_chunk).isNull())
+            .withColumn("_next_start", F.lead(F.when(F.col("_opens") == 1, F.col("_commit_timestamp"))).over(in_chunk)))
+
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
-    chunks = chunks.withColumn("_carry", F.lag("_last_t").over(by_chunk)).drop("_last_t")
-    rows = rows.join(chunks, [key, "_chunk"], "left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_local"))
-    differs = None
-    for c in tracked:
-        term = ~F.col(c).eqNullSafe(prev[c])
-        differs = term if differs is None else differs | term
-    rows = rows.withColumn("_opens", (~is_delete & (prev.isNull() | prev["_gone"] | differs)).cast("int"))
-    # versions opened before each chunk of a key
-    opened = rows.groupBy(key, "_chunk").agg(F.sum("_opens").alias("_n"))
-    opened = opened.withColumn("_before", F.coalesce(
-        F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    running = F.sum("_opens").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
-    staged = (rows.join(opened, [key, "_chunk"], "left")
-              .withColumn("record_version", F.col("_before") + running)
-              .filter(F.col("record_version") >= 1))
+    # a chunk of a single row, as most are, has no tail
+    chunks = rows.groupBy(key, "_chunk").agg(
+        F.first(F.when(F.col("_first"), whole), ignorenulls=True).alias("_head"),
+        F.max_by(F.when(~F.col("_first"), whole), "_commit_version").alias("_tail"), F.sum("_opens").alias("_n"))
+    chunks = chunks.withColumns({f"_before{c}": F.lag(c).over(by_chunk) for c in ("_head", "_tail", "_chunk")})
+    head = F.col("_head")
+    carry = F.when(F.col("_before_chunk") > before_all, F.coalesce("_before_tail", "_before_head"))
+    head_opens = (head["_change_type"] != "delete") & (carry.isNull() | opens({c: head[c] for c in compared}, {c: carry[c] for c in compared}))
+    chunks = chunks.select(key, "_chunk", "_n", head_opens.cast("int").alias("_head_opens"), head["_commit_timestamp"].alias("_head_at"))
+    chunks = chunks.select(
+        key, "_chunk", "_head_opens",
+        F.coalesce(F.sum(F.col("_n") + F.col("_head_opens")).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead(F.when(F.col("_head_opens") == 1, F.col("_head_at"))).over(by_chunk).alias("_next_head"))
+
+    is_delete = F.col("_change_type") == "delete"
+    staged = (rows.join(chunks, [key, "_chunk"])
+              .withColumn("record_version", F.col("_before") + F.col("_head_opens") + F.col("_opened"))
+              .filter(F.col("_commit_version").isNotNull() & (F.col("record_version") >= 1)))
     values = F.struct(*[F.col(c) for c in value_cols])
+    started = F.when(F.col("_first"), F.col("_head_opens")).otherwise(F.col("_opens")) == 1
     versions = (staged.groupBy(key, "record_version")
-                .agg(F.min(F.when(F.col("_opens") == 1, F.col("_commit_timestamp"))).alias("effective_start"),
+                .agg(F.min(F.when(started, F.col("_commit_timestamp"))).alias("effective_start"),
                      F.max_by(F.when(~is_delete, values), F.when(~is_delete, F.col("_commit_version"))).alias("_v"),
-                     F.max(F.when(is_delete, F.col("_commit_timestamp"))).alias("_deleted_at")))
-    nxt = versions.select(key, (F.col("record_version") - 1).alias("record_version"),
-                          F.col("effective_start").alias("_next_start"))
-    out = versions.join(nxt, [key, "record_version"], "left") \
-        .withColumn("effective_end", F.least("_next_start", "_deleted_at"))
-    return out.select(key, F.col("record_version").cast("int").alias("record_version"),
-                      "effective_start", "effective_end", F.col("effective_end").isNull().alias("is_current"),
-                      *[F.col("_v." + c).alias(c) for c in value_cols])
+                     F.max(F.when(is_delete, F.col("_commit_timestamp"))).alias("_deleted_at"),
+                     F.min(F.when(F.col("_last"), F.col("_next_head")).otherwise(F.col("_next_start"))).alias("_next_start"))
+                .withColumn("effective_end", F.least("_next_start", "_deleted_at")))
+    return versions.select(key, F.col("record_version").cast("int").alias("record_version"),
+                           "effective_start", "effective_end", F.col("effective_end").isNull().alias("is_current"),
+                           *[F.col("_v." + c).alias(c) for c in value_cols])
 
 
 def customer_history(validated_changes: DataFrame) -> DataFrame:

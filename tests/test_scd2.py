@@ -95,3 +95,18 @@ def test_a_customer_inserted_again_after_a_delete_opens_a_version(spark):
     got = [(r.record_version, r.effective_start.day, r.effective_end and r.effective_end.day) for r in
            history.orderBy("record_version").collect()]
     assert got == [(1, 1, 2), (2, 5, None)]
+
+
+def test_rows_without_a_version_count_but_are_not_kept(spark):
+    rows = [("C1", "a@x.io", "Rome", 700, "insert", None, ts(1)), ("C1", "a@x.io", "Rome", 700, "update_postimage", 2, ts(2)),
+            ("C1", "b@x.io", "Rome", 700, "update_postimage", 9000, None), ("C1", "c@x.io", "Rome", 700, "update_postimage", 9001, ts(4)),
+            (None, "a@x.io", "Rome", 700, "insert", 1, ts(1))]
+    history = scd2_history(spark.createDataFrame(rows, SCHEMA), "customer_id", ["email", "city"], ["email", "city", "credit"])
+    got = [(r.customer_id, r.record_version, r.email, r.effective_start, r.effective_end) for r in history.orderBy("record_version").collect()]
+    assert got == [("C1", 2, "a@x.io", ts(2), None), ("C1", 3, "b@x.io", None, ts(4)), ("C1", 4, "c@x.io", ts(4), None)]
+
+
+def test_history_joins_the_changes_once(spark):
+    changes = spark.createDataFrame([("C1", "a@x.io", "Rome", 700, "insert", 1, ts(1))], SCHEMA)
+    plan = scd2_history(changes, "customer_id", ["email", "city"], ["email", "city", "credit"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("LogicalRDD") == 2
