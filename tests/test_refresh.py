@@ -19,6 +19,20 @@ def test_prediction_refresh_continues_after_a_failed_step(spark, small_base, mon
     assert got["claim_forecast"][0] == "SUCCESS" and got["premium_recommendations"][0] == "SUCCESS"
 
 
+def test_models_are_trained_on_stored_features(spark, small_base, monkeypatch):
+    plans = []
+
+    def stop(features):
+        plans.append(features._jdf.queryExecution().optimizedPlan().toString())
+        raise RuntimeError("made-up stop before the training")
+
+    monkeypatch.setattr(refresh.ML, "train_churn", stop)
+    monkeypatch.setattr(refresh.ML, "train_fraud", stop)
+    monkeypatch.setattr(refresh, "run_folder", lambda spark, job, b, as_of: f"{refresh.work_dir(spark)}/{job}/{uuid.uuid4().hex}")
+    refresh.prediction_refresh(spark, small_base)
+    assert len(plans) == 2 and not any(step in plan for plan in plans for step in ("Join", "Aggregate", "Window"))
+
+
 def test_nightly_refresh_is_repeatable(spark, small_base):
     first = sorted(refresh.nightly_refresh(spark, small_base).collect())
     again = sorted(refresh.nightly_refresh(spark, small_base).collect())
