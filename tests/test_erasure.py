@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from actuaria.operators import privacy as P
+from actuaria.operators import silver as S
 from actuaria.plans import erasure
 from actuaria.sources.buckets import BucketedTable
 
@@ -27,6 +28,19 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
     assert table.change(spark.createDataFrame([("7",)], "id string"), {"name": F.lit("gone")}) == [] and table.read().count() == 0
 
 
+def test_the_history_is_built_once_and_never_taken_from_erased_rows(spark, small_base, tmp_path, monkeypatch):
+    built, build = [], S.customer_history
+    monkeypatch.setattr(S, "customer_history", lambda changes: built.append(1) or build(changes))
+    folder = tmp_path / "published"
+    first = sorted(erasure.erase_published_data(spark, small_base, str(folder)).collect())
+    assert len(built) == 1
+    (folder / "dim_customer").rename(folder / "dim_customer_before")
+    assert sorted(erasure.erase_published_data(spark, small_base, str(folder)).collect()) == first
+    assert len(built) == 2
+    again, before = (BucketedTable(spark, str(folder / name), "customer_id").read() for name in ("dim_customer", "dim_customer_before"))
+    assert again.count() == before.count() and again.exceptAll(before).count() == 0
+
+
 def test_no_identifier_of_an_erased_customer_is_left(spark, small_base, tmp_path):
     folder = str(tmp_path / "published")
     first = sorted(erasure.erase_published_data(spark, small_base, folder).collect())
